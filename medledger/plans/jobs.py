@@ -8,20 +8,45 @@ state write it under the session's shared working folder
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medledger.operators import codesets
-from medledger.plans import bronze, gold, silver
-from medledger.session import work_root
+from pyspark.sql import types as T
+
+from medledger.operators import codesets, quality
+from medledger.plans import audits, bronze, gold, mart, silver
+from medledger.session import pin_utc, work_root
+from medledger.sources import ingest
 from medledger.sources.state import VersionedTable
 from medledger.sources.tables import RawTables
 
 # Publish time of the gold tables: the last monthly load, 2024-04-01 02:00 UTC.
 PUBLISH_AS_OF = "2024-04-01 02:00:00"
 
+# Target types of the claim columns in silver; the raw claim lines are all text.
+CLAIM_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("claimid", "transactionid", "patientid", "encounterid",
+                                               "providerid", "deptid")]
+    + [T.StructField(c, T.DateType()) for c in ("servicedate", "claimdate")]
+    + [T.StructField("payorid", T.StringType())]
+    + [T.StructField(c, T.DoubleType()) for c in ("claimamount", "paidamount")]
+    + [T.StructField(c, T.StringType()) for c in ("claimstatus", "payortype")]
+    + [T.StructField(c, T.DoubleType()) for c in ("deductible", "coinsurance", "copay")]
+    + [T.StructField(c, T.DateType()) for c in ("insertdate", "modifieddate")]
+)
+
+
+def job(fn):
+    """Mark a job: its session is pinned to UTC before the plan is built."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, root: str, *args, **kwargs):
+        pin_utc(spark)
+        return fn(spark, root, *args, **kwargs)
+    return run
+
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared working folder."""
@@ -73,47 +98,56 @@ def silver_departments_df(raw: RawTables) -> DataFrame:
     return silver.silver_departments(raw.emr_departments)
 
 
+@job
 def silver_patients(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return silver.silver_patients(raw.emr_patients_a, raw.emr_patients_b,
                                   store_for(spark, "silver_patients"))
 
 
+@job
 def silver_encounters(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return silver.silver_encounters(raw.emr_encounters, store_for(spark, "silver_encounters"))
 
 
+@job
 def silver_transactions(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return silver.silver_transactions(raw.emr_transactions, store_for(spark, "silver_transactions"))
 
 
+@job
 def silver_claims(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return silver.silver_claims(raw.claim_files, store_for(spark, "silver_claims"))
 
 
+@job
 def silver_cpt_codes(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return silver.silver_cpt_codes(raw.cpt_files, store_for(spark, "silver_cpt_codes"))
 
 
+@job
 def silver_npi(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return silver.silver_npi(raw.npi_index, raw.npi_details, store_for(spark, "silver_npi"))
 
 
+@job
 def silver_icd_codes(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return gold.publish(store_for(spark, "silver_icd_codes"), silver_icd_df(raw))
 
 
+@job
 def silver_providers(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return gold.publish(store_for(spark, "silver_providers"), silver_providers_df(raw))
 
 
+@job
 def silver_departments(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return gold.publish(store_for(spark, "silver_departments"), silver_departments_df(raw))
@@ -139,38 +173,45 @@ def dims_df(raw: RawTables, as_of=PUBLISH_AS_OF) -> dict:
     }
 
 
+@job
 def gold_fact_transactions(spark: SparkSession, root: str) -> DataFrame:
     return gold.publish(store_for(spark, "gold_fact_transactions"), fact_df(RawTables(spark, root)))
 
 
+@job
 def gold_dim_patients(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return gold.publish(store_for(spark, "gold_dim_patients"), gold.dim_patients(silver_patients_df(raw)))
 
 
+@job
 def gold_dim_providers(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return gold.publish(store_for(spark, "gold_dim_providers"), gold.dim_providers(silver_providers_df(raw)))
 
 
+@job
 def gold_dim_departments(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return gold.publish(store_for(spark, "gold_dim_departments"),
                         gold.dim_departments(silver_departments_df(raw)))
 
 
+@job
 def gold_dim_cpt_codes(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return gold.publish(store_for(spark, "gold_dim_cpt_codes"),
                         gold.dim_cpt_codes(silver_cpt_df(raw), PUBLISH_AS_OF))
 
 
+@job
 def gold_dim_icd_codes(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return gold.publish(store_for(spark, "gold_dim_icd_codes"),
                         gold.dim_icd_codes(silver_icd_df(raw), PUBLISH_AS_OF))
 
 
+@job
 def gold_dim_npi(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return gold.publish(store_for(spark, "gold_dim_npi"), gold.dim_npi(silver_npi_df(raw), PUBLISH_AS_OF))
@@ -181,30 +222,268 @@ def gold_dim_npi(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+@job
 def bronze_claims(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return bronze.bronze_claims(raw.claim_files, run_folder(spark, "bronze_claims"))
 
 
+@job
 def bronze_cpt_codes(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return bronze.bronze_cpt_codes(raw.cpt_files, run_folder(spark, "bronze_cpt_codes"))
 
 
+@job
 def bronze_icd_codes(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return bronze.bronze_icd_codes(raw.icd_nodes, run_folder(spark, "bronze_icd_codes"))
 
 
+@job
 def bronze_npi(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return bronze.bronze_npi(raw.npi_index, raw.npi_details, run_folder(spark, "bronze_npi"))
 
 
+@job
 def registry_search(spark: SparkSession, root: str, state: str = "OR", city: str = "Fernhaven",
                     limit: int = 20) -> DataFrame:
     return codesets.registry_search(RawTables(spark, root).npi_index, state, city, limit)
 
 
+@job
 def icd_code_paths(spark: SparkSession, root: str) -> DataFrame:
     return codesets.icd_code_paths(RawTables(spark, root).icd_nodes)
+
+
+# --------------------------------------------------------------------------
+# ingestion
+# --------------------------------------------------------------------------
+
+# EMR source tables per configured table name; patients differ per site.
+PATIENT_TABLE_BY_SITE = {"hos-a": "emr_patients_a", "hos-b": "emr_patients_b"}
+
+
+def emr_reader(raw: RawTables):
+    """Map a configured (site, table) to its source rows; None when the site has no such table."""
+    def read(site: str, table: str):
+        if table == "patients":
+            name = PATIENT_TABLE_BY_SITE.get(site)
+            return None if name is None else raw.table(name)
+        if table in ("encounters", "transactions", "providers", "departments"):
+            return raw.table(f"emr_{table}")
+        return None
+    return read
+
+
+@job
+def active_load_plan(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.active_load_plan(RawTables(spark, root).load_config)
+
+
+@job
+def ingest_from_config(spark: SparkSession, root: str, as_of: str = PUBLISH_AS_OF) -> DataFrame:
+    """One configured ingestion on an empty load log; returns the log."""
+    raw = RawTables(spark, root)
+    folder = run_folder(spark, "ingest")
+    log = ingest.LoadLog(spark, f"{folder}/audit/load_logs")
+    return ingest.ingest_from_config(raw.load_config, emr_reader(raw), f"{folder}/bronze", log, as_of)
+
+
+@job
+def incremental_rerun_log(spark: SparkSession, root: str,
+                          runs=("2024-03-01 02:00:00", "2024-04-01 02:00:00")) -> DataFrame:
+    """Configured ingestion run twice on one log: the second copies only changed rows."""
+    raw = RawTables(spark, root)
+    folder = run_folder(spark, "ingest")
+    log = ingest.LoadLog(spark, f"{folder}/audit/load_logs")
+    for t in runs:
+        ingest.ingest_from_config(raw.load_config, emr_reader(raw), f"{folder}/bronze", log, t)
+    return log.read()
+
+
+@job
+def ingest_full(spark: SparkSession, root: str, site: str = "hos-a", table: str = "providers") -> DataFrame:
+    """A full load run twice: bronze holds the site's rows once."""
+    raw = RawTables(spark, root)
+    folder = run_folder(spark, "ingest")
+    log = ingest.LoadLog(spark, f"{folder}/audit/load_logs")
+    target = VersionedTable(spark, f"{folder}/bronze/{site.replace('-', '')}/{table}")
+    source = emr_reader(raw)(site, table)
+    ingest.ingest_full(source, site, target, log, f"dbo.{table}", PUBLISH_AS_OF)
+    return ingest.ingest_full(source, site, target, log, f"dbo.{table}", PUBLISH_AS_OF)
+
+
+@job
+def ingest_incremental(spark: SparkSession, root: str, site: str = "hos-b", table: str = "transactions",
+                       watermark: str = "modifieddate",
+                       runs=("2024-03-01 02:00:00", "2024-04-01 02:00:00")) -> DataFrame:
+    """Incremental loads on one log; returns the rows the last run copied."""
+    raw = RawTables(spark, root)
+    folder = run_folder(spark, "ingest")
+    log = ingest.LoadLog(spark, f"{folder}/audit/load_logs")
+    target = VersionedTable(spark, f"{folder}/bronze/{site.replace('-', '')}/{table}")
+    source = emr_reader(raw)(site, table)
+    copied = None
+    for t in runs:
+        copied = ingest.ingest_incremental(source, site, watermark, target, log, f"dbo.{table}", t)
+    return copied
+
+
+@job
+def load_watermarks(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return ingest.load_watermarks(raw.load_config, emr_reader(raw))
+
+
+@job
+def partitioned_bronze_write(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze transactions partitioned by load date; the last load is written twice."""
+    rows = RawTables(spark, root).emr_transactions.withColumn("load_date", F.to_date("loaded_at"))
+    table = VersionedTable(spark, f"{run_folder(spark, 'bronze_transactions')}/transactions")
+    ingest.partitioned_write(table, rows, "load_date")
+    last = rows.agg(F.max("load_date").alias("d"))
+    again = rows.join(last, rows["load_date"] == last["d"], "left_semi")
+    return ingest.partitioned_write(table, again, "load_date")
+
+
+@job
+def schema_validate(spark: SparkSession, root: str) -> DataFrame:
+    return quality.schema_validate(RawTables(spark, root).claim_files, CLAIM_SCHEMA)
+
+
+# --------------------------------------------------------------------------
+# mart
+# --------------------------------------------------------------------------
+
+
+@job
+def star_join(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return mart.star_join(fact_df(raw), dims_df(raw))
+
+
+@job
+def payment_fact(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return mart.payment_fact(fact_df(raw), silver_claims_df(raw))
+
+
+@job
+def patient_transactions(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return mart.patient_transactions(fact_df(raw), gold.dim_patients(silver_patients_df(raw)))
+
+
+@job
+def provider_performance(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return mart.provider_performance(fact_df(raw), gold.dim_providers(silver_providers_df(raw)),
+                                     gold.dim_departments(silver_departments_df(raw)))
+
+
+@job
+def claim_payments(spark: SparkSession, root: str) -> DataFrame:
+    return mart.claim_payments(silver_claims_df(RawTables(spark, root)))
+
+
+@job
+def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return mart.monthly_revenue(fact_df(RawTables(spark, root)))
+
+
+@job
+def receivables_aging(spark: SparkSession, root: str, report_date: str = "2024-04-01") -> DataFrame:
+    return mart.receivables_aging(fact_df(RawTables(spark, root)), report_date)
+
+
+@job
+def department_revenue(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return mart.department_revenue(fact_df(raw), gold.dim_departments(silver_departments_df(raw)))
+
+
+@job
+def payor_denial_rates(spark: SparkSession, root: str) -> DataFrame:
+    return mart.payor_denial_rates(silver_claims_df(RawTables(spark, root)))
+
+
+@job
+def claim_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return mart.claim_reconciliation(fact_df(raw), silver_claims_df(raw))
+
+
+@job
+def unclaimed_transactions(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return mart.unclaimed_transactions(fact_df(raw), silver_claims_df(raw))
+
+
+@job
+def approx_distinct_patients(spark: SparkSession, root: str) -> DataFrame:
+    return mart.approx_distinct_patients(fact_df(RawTables(spark, root)))
+
+
+@job
+def claim_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return mart.claim_amount_quantiles(silver_claims_df(RawTables(spark, root)))
+
+
+# --------------------------------------------------------------------------
+# audits
+# --------------------------------------------------------------------------
+
+
+@job
+def history_as_of(spark: SparkSession, root: str, instant: str = "2024-02-15 00:00:00") -> DataFrame:
+    return audits.history_as_of(silver_patients_df(RawTables(spark, root)), instant)
+
+
+@job
+def change_report(spark: SparkSession, root: str) -> DataFrame:
+    return audits.change_report(silver_transactions_df(RawTables(spark, root)), "transactionid_key")
+
+
+@job
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return audits.late_arrivals(RawTables(spark, root).emr_transactions)
+
+
+@job
+def cross_site_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return audits.cross_site_id_collisions(raw.emr_patients_a, raw.emr_patients_b)
+
+
+@job
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    return audits.quarantine_report(RawTables(spark, root))
+
+
+@job
+def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    return audits.quarantine_rows(RawTables(spark, root).emr_transactions)
+
+
+@job
+def orphan_fact_keys(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return audits.orphan_fact_keys(fact_df(raw), dims_df(raw))
+
+
+@job
+def duplicate_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
+    return audits.duplicate_dimension_keys(dims_df(RawTables(spark, root)))
+
+
+@job
+def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    return audits.duplicate_rows_report(RawTables(spark, root))
+
+
+@job
+def provider_npi_match(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return audits.provider_npi_match(raw.emr_providers, raw.npi_index, raw.npi_details)

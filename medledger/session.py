@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for audit stamps and dates,
@@ -44,8 +46,19 @@ def work_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local session runs on one machine, so a folder of its own is shared by all tasks.
+        root = tempfile.mkdtemp(prefix="medledger-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
     return root.rstrip("/")
+
+
+def pin_utc(spark: SparkSession) -> SparkSession:
+    """Audit stamps, load times and dates are UTC; the session zone must agree."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark

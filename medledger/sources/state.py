@@ -121,6 +121,11 @@ class VersionedTable:
         m = self.latest()
         return None if m is None else self._read(m, "closed")
 
+    def read_part(self, manifest: dict) -> DataFrame:
+        """Only the rows written by the run that committed ``manifest``."""
+        schema = T.StructType.fromJson(json.loads(manifest["schema"]))
+        return self._part(manifest["current"], ["current"], schema)
+
     # -- writes ------------------------------------------------------------
     def commit(self, rows: DataFrame, as_of=None, segment=None, mode: str = "replace") -> dict:
         """Write a new state in one job and switch to it.
