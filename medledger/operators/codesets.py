@@ -100,7 +100,7 @@ def icd_code_paths(nodes: DataFrame) -> DataFrame:
     return walked.select(
         F.col("code").alias("icd_code"),
         F.col("depth").cast("int").alias("depth"),
-        F.element_at("ancestor_codes", -1).alias("parent_code"),
+        F.try_element_at("ancestor_codes", F.lit(-1)).alias("parent_code"),
         "ancestor_codes",
     )
 
@@ -125,7 +125,7 @@ def basic_field(key: str) -> Column:
     """A value of the ``basic`` key/value list: '' when the key is absent, NULL when its value is."""
     hits = F.filter(F.col("basic"), lambda e: e.getField("key") == F.lit(key))
     return F.when(F.coalesce(F.size(hits), F.lit(0)) == 0, F.lit("")) \
-            .otherwise(F.element_at(hits, -1).getField("value"))
+            .otherwise(F.try_element_at(hits, F.lit(-1)).getField("value"))
 
 
 def registry_flatten(records: DataFrame) -> DataFrame:

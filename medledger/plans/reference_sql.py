@@ -43,4 +43,4 @@ def reference_sql(name: str) -> str:
     if not order:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_text(d)}\n)" for d in order)
-    return f"WITH {ctes}\n{body}"
+    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
