@@ -55,7 +55,11 @@ def rename_columns(df: DataFrame, names: dict) -> DataFrame:
 
 def conform_patients(site_a: DataFrame, site_b: DataFrame) -> DataFrame:
     """Both sites' patient extracts in the common model, keyed and flagged."""
-    rows = union_by_name([site_a, rename_columns(site_b, PATIENT_SITE_B_NAMES)])
+    return conform_patient_rows(union_by_name([site_a, rename_columns(site_b, PATIENT_SITE_B_NAMES)]))
+
+
+def conform_patient_rows(rows: DataFrame) -> DataFrame:
+    """Patient rows already in the common column names, keyed and flagged."""
     return rows.select(
         source_key("patientid").alias("patient_key"),
         F.col("patientid").alias("src_patientid"),

@@ -487,3 +487,50 @@ def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
 def provider_npi_match(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return audits.provider_npi_match(raw.emr_providers, raw.npi_index, raw.npi_details)
+
+
+# --------------------------------------------------------------------------
+# compatibility modes and the end-to-end run
+# --------------------------------------------------------------------------
+
+
+@job
+def silver_claims_restamp(spark: SparkSession, root: str) -> DataFrame:
+    """Claim history built with the original merge, which restamps closed versions."""
+    return silver.silver_claims_restamp(RawTables(spark, root).claim_files)
+
+
+@job
+def silver_compat_mode(spark: SparkSession, root: str) -> DataFrame:
+    """All silver histories built with the original merge's quirks, summarised per table.
+
+    ``<>`` change tests miss changes to or from NULL, copay-only claim
+    changes are ignored, procedure codes are integers and NULL-key rows are
+    inserted again on every load (twice for patients).
+    """
+    raw = RawTables(spark, root)
+    tables = {
+        "patients": (silver.silver_patients_compat(raw.emr_patients_a, raw.emr_patients_b), "patient_key"),
+        "encounters": (silver.silver_encounters_compat(raw.emr_encounters), "encounter_key"),
+        "transactions": (silver.silver_transactions_compat(raw.emr_transactions), "transactionid_key"),
+        "claims": (silver.silver_claims_compat(raw.claim_files), "claimid_key"),
+    }
+    parts = []
+    for name, (df, key) in tables.items():
+        parts.append(df.agg(F.lit(name).alias("table_name"),
+                            F.count(F.lit(1)).alias("versions"),
+                            F.count_if(F.col("is_current")).alias("current_rows"),
+                            F.count_if(F.col(key).isNull()).alias("null_key_rows"),
+                            F.count_distinct(key).alias("keys")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+@job
+def full_refresh_run(spark: SparkSession, root: str, as_of: str = PUBLISH_AS_OF) -> DataFrame:
+    """Ingest, land, conform and publish everything for one ``as_of``; returns the run report."""
+    from medledger.plans.pipeline import full_refresh
+
+    return full_refresh(spark, RawTables(spark, root), run_folder(spark, "refresh"), emr_reader, as_of)

@@ -53,8 +53,16 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     # -- manifests -------------------------------------------------------
+    def _exists(self, path: str) -> bool:
+        """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
     def latest(self) -> dict | None:
         """The newest committed manifest, or None for a table never written."""
+        if not self._exists(f"{self.root}/_manifests"):
+            return None
         try:
             m = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/_manifests/*")
         except AnalysisException:
