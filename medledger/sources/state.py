@@ -51,6 +51,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict | None = None
 
     # -- manifests -------------------------------------------------------
     def _exists(self, path: str) -> bool:
@@ -60,7 +61,13 @@ class VersionedTable:
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
     def latest(self) -> dict | None:
-        """The newest committed manifest, or None for a table never written."""
+        """The newest committed manifest, or None for a table never written.
+
+        A table has one writer; the manifest this object committed last is
+        remembered, so only a table first opened here is listed from storage.
+        """
+        if self._known is not None:
+            return self._known
         if not self._exists(f"{self.root}/_manifests"):
             return None
         try:
@@ -68,7 +75,8 @@ class VersionedTable:
         except AnalysisException:
             return None
         rows = m.orderBy(m.seq.desc()).limit(1).collect()
-        return rows[0].asDict() if rows else None
+        self._known = rows[0].asDict() if rows else None
+        return self._known
 
     def last_as_of(self) -> str | None:
         m = self.latest()
@@ -204,4 +212,5 @@ class VersionedTable:
         (self.spark.createDataFrame([manifest], MANIFEST_SCHEMA)
          .coalesce(1).write.mode("errorifexists")
          .json(f"{self.root}/_manifests/{seq:08d}-{run}"))
+        self._known = manifest
         return manifest
