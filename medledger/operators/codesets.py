@@ -9,7 +9,7 @@ rows per level are spread over the cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 ICD_ROOT_SUFFIX = "/icd/r10/root"
@@ -48,10 +48,13 @@ def tree_walk(nodes: DataFrame, root_suffix: str = ICD_ROOT_SUFFIX, max_depth: i
     depth = 0
     while True:
         level = frontier.join(node_cols, ["fetched_at", "url"], "left")
-        level = level.withColumn("_cycle", F.array_contains("path", F.col("url"))).checkpoint()
-        stats = level.agg(F.count(F.lit(1)).alias("rows"),
-                          F.count_if(F.col("_node").isNull()).alias("missing"),
-                          F.count_if(F.col("_cycle")).alias("cycles")).first()
+        level = level.withColumn("_cycle", F.array_contains("path", F.col("url")))
+        # the checks are counted while the level is written, so a level costs one job
+        obs = Observation()
+        level = level.observe(obs, F.count(F.lit(1)).alias("rows"),
+                              F.count_if(F.col("_node").isNull()).alias("missing"),
+                              F.count_if(F.col("_cycle")).alias("cycles")).checkpoint()
+        stats = obs.get
         if stats["rows"] == 0:
             break
         if stats["missing"]:

@@ -103,6 +103,22 @@ def differs(left: Column | None, right_cols, left_cols, null_safe: bool = True)
     return reduce(lambda a, b: a | b, tests)
 
 
+def detect_changes(history: DataFrame, batch: DataFrame, key: str, tracked, null_safe: bool = True) -> DataFrame:
+    """Pair each batch row with the current version of its key.
+
+    Returns the batch rows with ``has_current`` (a current version exists)
+    and ``changed`` (some tracked column differs from it). With
+    ``null_safe`` false a change to or from NULL is not seen, as with ``<>``.
+    """
+    tracked = list(tracked)
+    cur = history.filter(F.col("is_current") if "is_current" in history.columns else F.lit(True))
+    h = cur.select(F.col(key).alias("_h_key"), *[F.col(c).alias(f"_h_{c}") for c in tracked])
+    j = batch.join(h, batch[key] == F.col("_h_key"), "left")
+    has = F.col("_h_key").isNotNull()
+    changed = has & differs(None, [F.col(c) for c in tracked], [F.col(f"_h_{c}") for c in tracked], null_safe)
+    return j.select(*[batch[c] for c in batch.columns], has.alias("has_current"), changed.alias("changed"))
+
+
 def _stamp(value, stamp_type: str) -> Column:
     c = value if isinstance(value, Column) else F.lit(value)
     return c.cast(stamp_type)

@@ -30,15 +30,17 @@ LOAD_LOG_SCHEMA = T.StructType([
 Reader = Callable[[str, str], "DataFrame | None"]
 
 
-def active_load_plan(config: DataFrame) -> DataFrame:
+def active_load_plan(config: DataFrame, keep_tablename: bool = False) -> DataFrame:
     """Active configured tables with their load type, watermark and bronze target."""
     source_table = F.expr("substr(tablename, instr(tablename, '.') + 1)")
+    extra = ["tablename"] if keep_tablename else []
     return config.filter(F.col("is_active") == 1).select(
         "datasource",
         source_table.alias("source_table"),
         "loadtype",
         "watermark",
         F.concat(F.col("targetpath"), F.lit("/"), source_table).alias("target"),
+        *extra,
     )
 
 
@@ -125,11 +127,11 @@ def ingest_from_config(config: DataFrame, readers: Reader, bronze_root: str, log
     driver; each copy is a distributed job.
     """
     spark = config.sparkSession
-    for p in active_load_plan(config).orderBy("datasource", "source_table").collect():
+    for p in active_load_plan(config, True).orderBy("datasource", "source_table").collect():
         source = readers(p["datasource"], p["source_table"])
         if source is None:
             continue
-        table = f"dbo.{p['source_table']}"
+        table = p["tablename"]
         target = VersionedTable(spark, f"{bronze_root}/{p['target']}")
         if (p["loadtype"] or "").lower() == "full":
             ingest_full(source, p["datasource"], target, log, table, as_of)
@@ -141,7 +143,7 @@ def ingest_from_config(config: DataFrame, readers: Reader, bronze_root: str, log
 def load_watermarks(config: DataFrame, readers: Reader) -> DataFrame:
     """Per active incremental source: highest watermark, rows lacking one and all rows."""
     frames = []
-    plan = active_load_plan(config).filter(F.lower("loadtype") == "incremental")
+    plan = active_load_plan(config, True).filter(F.lower("loadtype") == "incremental")
     for p in plan.orderBy("datasource", "source_table").collect():
         source = readers(p["datasource"], p["source_table"])
         if source is None:
@@ -150,7 +152,7 @@ def load_watermarks(config: DataFrame, readers: Reader) -> DataFrame:
         col = F.col(resolve_column(rows, p["watermark"]))
         frames.append(rows.agg(
             F.lit(p["datasource"]).alias("datasource"),
-            F.lit(f"dbo.{p['source_table']}").alias("tablename"),
+            F.lit(p["tablename"]).alias("tablename"),
             F.max(col.cast("timestamp")).alias("max_watermark"),
             F.count_if(col.isNull()).alias("null_rows"),
             F.count(F.lit(1)).alias("total_rows"),

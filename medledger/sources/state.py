@@ -40,7 +40,10 @@ MANIFEST_SCHEMA = T.StructType([
 def _iso(value) -> str | None:
     if value is None:
         return None
-    if isinstance(value, (dt.datetime, dt.date)):
+    if isinstance(value, dt.datetime):
+        # collected timestamps are naive local times; store the instant with its offset
+        return value.astimezone(dt.timezone.utc).isoformat()
+    if isinstance(value, dt.date):
         return value.isoformat()
     return str(value)
 

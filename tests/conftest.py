@@ -32,6 +32,7 @@ def spark():
     s = build_session("local[4]", "medledger-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": f"{work}/checkpoints",
+        "spark.sql.warehouse.dir": f"{work}/warehouse",
         "spark.driver.memory": "4g",
     })
     s.sparkContext.setLogLevel("ERROR")
