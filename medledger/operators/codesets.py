@@ -1,8 +1,7 @@
 """Code lists from saved API responses: the diagnosis tree and the provider registry.
 
-The original extracts walked a remote tree one request at a time on one
-machine. Here the fetched nodes are a table, and the walk is a
-breadth-first frontier: one join of the frontier with the nodes per tree
+The fetched nodes are a table rather than a chain of remote requests,
+so the walk is a breadth-first frontier: one join of the frontier with the nodes per tree
 level, for every fetch at once. Levels are few (a code tree is shallow);
 rows per level are spread over the cluster.
 """

@@ -283,7 +283,7 @@ def scd2_insert(history: DataFrame, batch: DataFrame, spec: HistorySpec, as_of)
 def scd2_expire_all(history: DataFrame, batch: DataFrame, spec: HistorySpec, as_of) -> DataFrame:
     """The restamping variant of the close step: every version of a key, closed ones
     included, that differs from the key's batch row gets ``is_current`` false and
-    ``modified = as_of``, so a closed version loses its original closing time."""
+    ``modified = as_of``, so a closed version loses its first closing time."""
     stamp = _stamp(as_of, spec.stamp_type)
     keyed = latest_per_key(batch.filter(F.col(spec.key).isNotNull()), [spec.key], spec.order_by,
                            list(spec.columns))

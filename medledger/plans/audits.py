@@ -188,3 +188,36 @@ def provider_npi_match(providers: DataFrame, index: DataFrame, details: DataFram
     j = p.join(idx, p["npi"] == idx["_idx"], "left").join(rec, F.col("npi") == rec["_rec"], "left")
     return j.select("providerid", "npi", F.col("_idx").isNotNull().alias("in_index"),
                     F.col("_rec").isNotNull().alias("has_record"))
+
+
+def claim_status_transitions(silver_claims: DataFrame) -> DataFrame:
+    """Per payor: how often a claim's status moved from one value to another between
+    consecutive versions (versions ordered by insert time; the later version's payor)."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("claimid_key").orderBy("audit_insertdate")
+    keyed = silver_claims.filter(F.col("claimid_key").isNotNull())
+    moves = keyed.select("payorid", F.lag("claimstatus").over(w).alias("from_status"),
+                         F.col("claimstatus").alias("to_status"),
+                         F.lag("audit_insertdate").over(w).isNotNull().alias("_has_prev"))
+    moves = moves.filter(F.col("_has_prev") & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    return moves.groupBy("payorid", "from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
+
+
+def encounter_transaction_gaps(silver_encounters: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per site: current valid encounters that no fact transaction points to, and fact
+    transactions whose encounter is not a current valid encounter of the same site."""
+    from medledger.operators.quality import current_valid
+
+    enc = current_valid(silver_encounters).select(F.col("src_encounterid").alias("_e"),
+                                                  F.col("datasource").alias("_ds")).distinct()
+    tx = fact.select(F.col("encounterid").alias("_e"), F.col("datasource").alias("_ds"))
+    cond_e = ["_e", "_ds"]
+    idle = enc.join(tx.distinct(), cond_e, "left_anti").groupBy("_ds").agg(
+        F.count(F.lit(1)).alias("encounters_without_transactions"))
+    orphan = tx.join(enc, cond_e, "left_anti").groupBy("_ds").agg(
+        F.count(F.lit(1)).alias("transactions_without_encounter"))
+    out = idle.join(orphan, "_ds", "full_outer")
+    return out.select(F.col("_ds").alias("datasource"),
+                      F.coalesce("encounters_without_transactions", F.lit(0)).alias("encounters_without_transactions"),
+                      F.coalesce("transactions_without_encounter", F.lit(0)).alias("transactions_without_encounter"))

@@ -496,13 +496,13 @@ def provider_npi_match(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def silver_claims_restamp(spark: SparkSession, root: str) -> DataFrame:
-    """Claim history built with the original merge, which restamps closed versions."""
+    """Claim history built with the restamping two-statement merge (compatibility mode)."""
     return silver.silver_claims_restamp(RawTables(spark, root).claim_files)
 
 
 @job
 def silver_compat_mode(spark: SparkSession, root: str) -> DataFrame:
-    """All silver histories built with the original merge's quirks, summarised per table.
+    """All silver histories built in compatibility mode, summarised per table.
 
     ``<>`` change tests miss changes to or from NULL, copay-only claim
     changes are ignored, procedure codes are integers and NULL-key rows are
@@ -534,3 +534,14 @@ def full_refresh_run(spark: SparkSession, root: str, as_of: str = PUBLISH_AS_OF)
     from medledger.plans.pipeline import full_refresh
 
     return full_refresh(spark, RawTables(spark, root), run_folder(spark, "refresh"), emr_reader, as_of)
+
+
+@job
+def claim_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return audits.claim_status_transitions(silver_claims_df(RawTables(spark, root)))
+
+
+@job
+def encounter_transaction_gaps(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return audits.encounter_transaction_gaps(silver_encounters_df(raw), fact_df(raw))

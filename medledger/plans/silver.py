@@ -128,7 +128,7 @@ def silver_icd_codes(leaves: DataFrame, compat: bool = False) -> DataFrame:
     Within a fetch a code keeps its largest description. The surviving
     description is the last fetch's; ``updated_date`` is the date of the
     last fetch that changed it. With ``compat`` a changed code loses its
-    current flag for good, as the original merge did.
+    current flag for good (compatibility mode).
     """
     per_fetch = latest_per_key(leaves.filter(F.col("icd_code").isNotNull()),
                                ["icd_code", "fetched_at"], ("code_description",),
@@ -196,12 +196,12 @@ def silver_departments(rows: DataFrame) -> DataFrame:
 
 
 def compat_spec(spec: HistorySpec, **kw) -> HistorySpec:
-    """The original merge's behaviour: ``<>`` change tests and NULL keys inserted every run."""
+    """Compatibility mode: ``<>`` change tests and NULL keys inserted every run."""
     return spec.with_(null_safe=False, dedupe_null_keys=False, **kw)
 
 
 def silver_claims_restamp(landing: DataFrame) -> DataFrame:
-    """Claim history with the original two-statement merge.
+    """Claim history with the two-statement, restamping merge (compatibility mode).
 
     Per month: every version of a key, closed ones included, that differs
     from the batch row is closed again at this run's time (so a closed
@@ -224,7 +224,7 @@ def silver_claims_restamp(landing: DataFrame) -> DataFrame:
 
 
 def silver_transactions_compat(rows: DataFrame) -> DataFrame:
-    """Transactions with the original quirks: integer codes, ``<>`` tests, NULL keys re-inserted."""
+    """Transactions in compatibility mode: integer codes, ``<>`` tests, NULL keys re-inserted."""
     conformed = E.conform_transactions(rows, integer_codes=True)
     spec = compat_spec(E.TRANSACTIONS_SPEC)
     return scd2_replay_loop(conformed, spec, load_times(conformed), E.LOAD).select(*spec.output_columns)

@@ -4,6 +4,6 @@ WITH loads AS (
     FROM (SELECT DISTINCT loaded_at FROM emr_transactions)
 )
 SELECT t.datasource, t.loaded_at, count(*) AS rows_loaded,
-       count(*) FILTER (WHERE l.prev IS NOT NULL AND t.modifieddate < CAST(l.prev AS DATE)) AS late_rows
+       count(*) FILTER (WHERE l.prev IS NOT NULL AND t.modifieddate < CAST(timezone('UTC', l.prev) AS DATE)) AS late_rows
 FROM emr_transactions t JOIN loads l ON t.loaded_at = l.loaded_at
 GROUP BY 1, 2

@@ -8,11 +8,11 @@ WITH stats AS (
            count(*) FILTER (WHERE updated_date IS NULL), count(*)
     FROM emr_patients_b WHERE datasource = 'hos-b'
     UNION ALL
-    SELECT datasource, 'dbo.encounters', 'modifieddate', max(CAST(modifieddate AS TIMESTAMPTZ)),
+    SELECT datasource, 'dbo.encounters', 'modifieddate', max(timezone('UTC', CAST(modifieddate AS TIMESTAMP))),
            count(*) FILTER (WHERE modifieddate IS NULL), count(*)
     FROM emr_encounters GROUP BY datasource
     UNION ALL
-    SELECT datasource, 'dbo.transactions', 'modifieddate', max(CAST(modifieddate AS TIMESTAMPTZ)),
+    SELECT datasource, 'dbo.transactions', 'modifieddate', max(timezone('UTC', CAST(modifieddate AS TIMESTAMP))),
            count(*) FILTER (WHERE modifieddate IS NULL), count(*)
     FROM emr_transactions GROUP BY datasource
 )

@@ -1 +1 @@
-SELECT *, CAST(loaded_at AS DATE) AS load_date FROM emr_transactions
+SELECT *, CAST(timezone('UTC', loaded_at) AS DATE) AS load_date FROM emr_transactions

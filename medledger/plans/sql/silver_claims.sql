@@ -11,9 +11,9 @@ WITH conformed AS (
            CASE WHEN regexp_matches(coinsurance, '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(coinsurance AS DOUBLE) END AS coinsurance, CASE WHEN regexp_matches(copay, '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(copay AS DOUBLE) END AS copay,
            CASE WHEN regexp_matches(insertdate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(insertdate AS DATE) END AS src_insertdate, CASE WHEN regexp_matches(modifieddate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(modifieddate AS DATE) END AS src_modifieddate, datasource,
            (claimid IS NULL OR transactionid IS NULL OR patientid IS NULL OR service_date IS NULL) AS is_quarantined,
-           CAST(CAST(date_trunc('month', make_date(CAST(regexp_extract(file_path, '_([0-9]{4})_([0-9]{2})\.csv$', 1) AS INT),
-                                          CAST(regexp_extract(file_path, '_([0-9]{4})_([0-9]{2})\.csv$', 2) AS INT), 1)) + INTERVAL 1 MONTH AS TIMESTAMP)
-                + INTERVAL 2 HOUR AS TIMESTAMPTZ) AS as_of
+           timezone('UTC', CAST(make_date(CAST(regexp_extract(file_path, '_([0-9]{4})_([0-9]{2})\.csv$', 1) AS INT),
+                                          CAST(regexp_extract(file_path, '_([0-9]{4})_([0-9]{2})\.csv$', 2) AS INT), 1)
+                                + INTERVAL 1 MONTH AS TIMESTAMP) + INTERVAL 2 HOUR) AS as_of
     FROM (
         SELECT *, CASE WHEN regexp_matches(servicedate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(servicedate AS DATE) END AS service_date,
                CASE WHEN contains(file_path, 'hospital1') THEN 'hosa'

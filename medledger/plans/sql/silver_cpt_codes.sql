@@ -6,8 +6,8 @@
 WITH conformed AS (
     SELECT cpt_codes, procedure_code_category, procedure_code_descriptions, code_status,
            (cpt_codes IS NULL OR procedure_code_descriptions IS NULL) AS is_quarantined,
-           CAST(CAST(make_date(CAST(regexp_extract(file_path, '_([0-9]{4})_([0-9]{2})\.csv$', 1) AS INT),
-                               CAST(regexp_extract(file_path, '_([0-9]{4})_([0-9]{2})\.csv$', 2) AS INT), 1) AS TIMESTAMP) AS TIMESTAMPTZ) AS as_of
+           timezone('UTC', CAST(make_date(CAST(regexp_extract(file_path, '_([0-9]{4})_([0-9]{2})\.csv$', 1) AS INT),
+                               CAST(regexp_extract(file_path, '_([0-9]{4})_([0-9]{2})\.csv$', 2) AS INT), 1) AS TIMESTAMP)) AS as_of
     FROM cpt_files
 ),
 ranked AS (

@@ -12,7 +12,7 @@ flagged AS (
     WINDOW w AS (PARTITION BY icd_code ORDER BY fetched_at)
 )
 SELECT icd_code, 'ICD-10' AS icd_code_type, arg_max(code_description, fetched_at) AS code_description,
-       min(CAST(fetched_at AS DATE)) AS inserted_date,
-       max(CASE WHEN changed THEN CAST(fetched_at AS DATE) END) AS updated_date,
+       min(CAST(timezone('UTC', fetched_at) AS DATE)) AS inserted_date,
+       max(CASE WHEN changed THEN CAST(timezone('UTC', fetched_at) AS DATE) END) AS updated_date,
        TRUE AS is_current_flag
 FROM flagged GROUP BY icd_code

@@ -20,14 +20,14 @@ flagged AS (
 ),
 versions AS (
     SELECT npi_id, first_name, last_name, position, organisation_name, last_updated,
-           CAST(as_of AS DATE) AS inserted_date,
-           CAST(coalesce(lead(as_of) OVER w, as_of) AS DATE) AS updated_date,
+           CAST(timezone('UTC', as_of) AS DATE) AS inserted_date,
+           CAST(timezone('UTC', coalesce(lead(as_of) OVER w, as_of)) AS DATE) AS updated_date,
            lead(as_of) OVER w IS NULL AS is_current_flag
     FROM flagged WHERE is_new
     WINDOW w AS (PARTITION BY npi_id ORDER BY as_of)
 ),
 null_keys AS (
-    SELECT npi_id, first_name, last_name, position, organisation_name, last_updated, CAST(min(as_of) AS DATE) AS inserted_date, CAST(min(as_of) AS DATE) AS updated_date, TRUE AS is_current_flag
+    SELECT npi_id, first_name, last_name, position, organisation_name, last_updated, CAST(timezone('UTC', min(as_of)) AS DATE) AS inserted_date, CAST(timezone('UTC', min(as_of)) AS DATE) AS updated_date, TRUE AS is_current_flag
     FROM conformed WHERE npi_id IS NULL
     GROUP BY ALL
 )

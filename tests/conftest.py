@@ -63,7 +63,8 @@ def duck(root: str):
     import duckdb
 
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # the statements must not depend on DuckDB's zone; DUCKDB_TZ lets a run check that
+    con.execute(f"SET TimeZone = '{os.environ.get('DUCKDB_TZ', 'UTC')}'")
     for f in sorted(os.listdir(root)):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{root}/{f}')")
