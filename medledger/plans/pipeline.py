@@ -3,7 +3,8 @@
 Each step is a Spark job that writes a new state of its table. A step
 runs only when every step it reads from succeeded; otherwise it is
 reported as skipped and the table keeps its previous state, so a failed
-input never publishes a half-refreshed mart. The report lists every step.
+input never publishes a half-refreshed mart. The report lists every step
+with the rows it wrote (counted during the write) and the table's location.
 """
 
 from __future__ import annotations
@@ -14,15 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medledger.plans import bronze, gold, silver
+from medledger.plans import entities as E
 from medledger.sources import ingest
 from medledger.sources.state import VersionedTable
 from medledger.sources.tables import RawTables, union_by_name
 
-REPORT_SCHEMA = "step string, status string, rows bigint, detail string"
+REPORT_SCHEMA = "step string, status string, rows_written bigint, location string, detail string"
 
 
 class Run:
-    """Runs named steps, each after the steps it depends on succeeded."""
+    """Runs named steps, each after the steps it depends on succeeded.
+
+    A step returns the :class:`VersionedTable` it wrote; its dependents
+    read that table's committed state.
+    """
 
     def __init__(self):
         self.outputs: dict = {}
@@ -31,31 +37,39 @@ class Run:
     def step(self, name: str, deps, fn):
         missing = [d for d in deps if d not in self.outputs]
         if missing:
-            self.report.append((name, "skipped", None, "waiting on " + ", ".join(missing)))
+            self.report.append((name, "skipped", None, None, "waiting on " + ", ".join(missing)))
             return None
         try:
-            out = fn(*[self.outputs[d] for d in deps])
+            table = fn(*[self.outputs[d].read() for d in deps])
         except Exception as exc:
-            self.report.append((name, "failed", None, f"{type(exc).__name__}: {exc}"[:500]))
+            self.report.append((name, "failed", None, None, f"{type(exc).__name__}: {exc}"[:500]))
             traceback.print_exc()
             return None
-        self.outputs[name] = out
-        rows = out.count() if isinstance(out, DataFrame) else None
-        self.report.append((name, "ok", rows, None))
-        return out
+        self.outputs[name] = table
+        m = table.latest()
+        self.report.append((name, "ok", None if m is None else m["rows_written"], table.root, None))
+        return table
+
+
+class SiteUnion:
+    """The bronze tables of one source table across sites, read as one."""
 
+    def __init__(self, spark: SparkSession, bronze_root: str, table: str, targets):
+        self.tables = [VersionedTable(spark, f"{bronze_root}/{t}/{table}") for t in targets]
+        self.table = table
+        self.root = f"{bronze_root}/*/{table}"
 
-def _site_union(spark: SparkSession, bronze_root: str, table: str, targets) -> DataFrame:
-    frames = []
-    for t in targets:
-        df = VersionedTable(spark, f"{bronze_root}/{t}/{table}").read()
-        if df is not None:
-            if table == "patients":
-                df = silver.E.rename_columns(df, silver.E.PATIENT_SITE_B_NAMES)
-            frames.append(df)
-    if not frames:
-        raise LookupError(f"no bronze {table} for any site")
-    return union_by_name(frames, allow_missing=True)
+    def latest(self):
+        rows = [t.latest()["rows_written"] for t in self.tables if t.latest() is not None]
+        return {"rows_written": sum(r or 0 for r in rows)}
+
+    def read(self) -> DataFrame:
+        frames = [t.read() for t in self.tables if t.latest() is not None]
+        if not frames:
+            raise LookupError(f"no bronze {self.table} for any site")
+        if self.table == "patients":
+            frames = [E.rename_columns(f, E.PATIENT_SITE_B_NAMES) for f in frames]
+        return union_by_name(frames, allow_missing=True)
 
 
 def full_refresh(spark: SparkSession, raw: RawTables, folder: str, reader_for, as_of) -> DataFrame:
@@ -68,57 +82,70 @@ def full_refresh(spark: SparkSession, raw: RawTables, folder: str, reader_for, a
     def store(name: str) -> VersionedTable:
         return VersionedTable(spark, f"{folder}/{name}")
 
-    run.step("ingest", [], lambda: ingest.ingest_from_config(config, reader_for(raw), bronze_root, log, as_of))
-    targets = [r[0] for r in ingest.active_load_plan(config).select(
-        F.expr("substr(target, 1, instr(target, '/') - 1)")).distinct().collect()]
+    def ingest_all():
+        ingest.ingest_from_config(config, reader_for(raw), bronze_root, log, as_of)
+        return log.table
 
-    def emr(table):
-        return lambda _: _site_union(spark, bronze_root, table, targets)
+    def snapshot(name: str, df: DataFrame) -> VersionedTable:
+        t = store(name)
+        t.commit(df, as_of=as_of)
+        return t
 
+    def history(name: str, df: DataFrame, spec) -> VersionedTable:
+        t = store(name)
+        silver.write_history(t, df, spec)
+        return t
+
+    def landed(name: str, fn) -> VersionedTable:
+        fn(bronze_root)
+        return VersionedTable(spark, f"{bronze_root}/{name}")
+
+    run.step("ingest", [], ingest_all)
+    targets = [r[0] for r in ingest.active_load_plan(config).select(
+        F.expr("substr(target, 1, instr(target, '/') - 1)")).distinct().collect()]
     for t in ("patients", "encounters", "transactions", "providers", "departments"):
-        run.step(f"bronze.{t}", ["ingest"], emr(t))
-
-    run.step("bronze.claims", [], lambda: bronze.bronze_claims(raw.claim_files, bronze_root))
-    run.step("bronze.cpt_codes", [], lambda: bronze.bronze_cpt_codes(raw.cpt_files, bronze_root))
-    run.step("bronze.icd_codes", [], lambda: bronze.bronze_icd_codes(raw.icd_nodes, bronze_root))
-    run.step("bronze.npi", [], lambda: bronze.bronze_npi(raw.npi_index, raw.npi_details, bronze_root))
-
-    def patients(rows):
-        return silver.history_from_loads(silver.E.conform_patient_rows(rows), silver.E.PATIENTS_SPEC)
-
-    run.step("silver.patients", ["bronze.patients"],
-             lambda b: silver.write_history(store("silver/patients"), patients(b), silver.E.PATIENTS_SPEC))
-    run.step("silver.encounters", ["bronze.encounters"],
-             lambda b: silver.silver_encounters(b, store("silver/encounters")))
-    run.step("silver.transactions", ["bronze.transactions"],
-             lambda b: silver.silver_transactions(b, store("silver/transactions")))
+        run.step(f"bronze.{t}", ["ingest"], lambda _, t=t: SiteUnion(spark, bronze_root, t, targets))
+
+    run.step("bronze.claims", [], lambda: landed("claims", lambda r: bronze.bronze_claims(raw.claim_files, r)))
+    run.step("bronze.cpt_codes", [], lambda: landed("cpt_codes", lambda r: bronze.bronze_cpt_codes(raw.cpt_files, r)))
+    run.step("bronze.icd_codes", [], lambda: landed("icd_codes", lambda r: bronze.bronze_icd_codes(raw.icd_nodes, r)))
+    run.step("bronze.npi", [], lambda: landed("npi", lambda r: bronze.bronze_npi(raw.npi_index, raw.npi_details, r)))
+
+    run.step("silver.patients", ["bronze.patients"], lambda b: history(
+        "silver/patients", silver.history_from_loads(E.conform_patient_rows(b), E.PATIENTS_SPEC), E.PATIENTS_SPEC))
+    run.step("silver.encounters", ["bronze.encounters"], lambda b: history(
+        "silver/encounters", silver.history_from_loads(E.conform_encounters(b), E.ENCOUNTERS_SPEC),
+        E.ENCOUNTERS_SPEC))
+    run.step("silver.transactions", ["bronze.transactions"], lambda b: history(
+        "silver/transactions", silver.history_from_loads(E.conform_transactions(b), E.TRANSACTIONS_SPEC),
+        E.TRANSACTIONS_SPEC))
     # claim months and code files come from the landing files, which carry their names
-    run.step("silver.claims", ["bronze.claims"],
-             lambda _: silver.silver_claims(raw.claim_files, store("silver/claims")))
-    run.step("silver.cptcodes", ["bronze.cpt_codes"],
-             lambda _: silver.silver_cpt_codes(raw.cpt_files, store("silver/cptcodes")))
-    run.step("silver.npi_extract", ["bronze.npi"],
-             lambda _: silver.silver_npi(raw.npi_index, raw.npi_details, store("silver/npi_extract")))
+    run.step("silver.claims", ["bronze.claims"], lambda _: history(
+        "silver/claims", silver.history_from_loads(E.conform_claims(raw.claim_files), E.CLAIMS_SPEC),
+        E.CLAIMS_SPEC))
+    run.step("silver.cptcodes", ["bronze.cpt_codes"], lambda _: history(
+        "silver/cptcodes", silver.silver_cpt_codes(raw.cpt_files), E.CPT_SPEC))
+    run.step("silver.npi_extract", ["bronze.npi"], lambda _: history(
+        "silver/npi_extract", silver.silver_npi(raw.npi_index, raw.npi_details), E.NPI_SPEC))
     run.step("silver.icd_codes", ["bronze.icd_codes"],
-             lambda _: gold.publish(store("silver/icd_codes"), silver.silver_icd_from_nodes(raw.icd_nodes)))
+             lambda _: snapshot("silver/icd_codes", silver.silver_icd_from_nodes(raw.icd_nodes)))
     run.step("silver.providers", ["bronze.providers"],
-             lambda b: gold.publish(store("silver/providers"), silver.silver_providers(b)))
+             lambda b: snapshot("silver/providers", silver.silver_providers(b)))
     run.step("silver.departments", ["bronze.departments"],
-             lambda b: gold.publish(store("silver/departments"), silver.silver_departments(b)))
+             lambda b: snapshot("silver/departments", silver.silver_departments(b)))
 
     run.step("gold.dim_patients", ["silver.patients"],
-             lambda s: gold.publish(store("gold/dim_patients"), gold.dim_patients(s), as_of))
+             lambda s: snapshot("gold/dim_patients", gold.dim_patients(s)))
     run.step("gold.dim_providers", ["silver.providers"],
-             lambda s: gold.publish(store("gold/dim_providers"), gold.dim_providers(s), as_of))
+             lambda s: snapshot("gold/dim_providers", gold.dim_providers(s)))
     run.step("gold.dim_departments", ["silver.departments"],
-             lambda s: gold.publish(store("gold/dim_departments"), gold.dim_departments(s), as_of))
+             lambda s: snapshot("gold/dim_departments", gold.dim_departments(s)))
     run.step("gold.dim_cpt_codes", ["silver.cptcodes"],
-             lambda s: gold.publish(store("gold/dim_cpt_codes"), gold.dim_cpt_codes(s, as_of), as_of))
+             lambda s: snapshot("gold/dim_cpt_codes", gold.dim_cpt_codes(s, as_of)))
     run.step("gold.dim_icd_codes", ["silver.icd_codes"],
-             lambda s: gold.publish(store("gold/dim_icd_codes"), gold.dim_icd_codes(s, as_of), as_of))
+             lambda s: snapshot("gold/dim_icd_codes", gold.dim_icd_codes(s, as_of)))
     run.step("gold.dim_npi", ["silver.npi_extract"],
-             lambda s: gold.publish(store("gold/dim_npi"), gold.dim_npi(s, as_of), as_of))
+             lambda s: snapshot("gold/dim_npi", gold.dim_npi(s, as_of)))
     run.step("gold.fact_transactions", ["silver.transactions"],
-             lambda s: gold.publish(store("gold/fact_transactions"), gold.fact_transactions(s, as_of), as_of))
+             lambda s: snapshot("gold/fact_transactions", gold.fact_transactions(s, as_of)))
     return spark.createDataFrame(run.report, REPORT_SCHEMA)
-

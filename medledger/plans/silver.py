@@ -24,7 +24,7 @@ from medledger.operators.history import (
 )
 from medledger.operators.quality import quarantine_flag
 from medledger.plans import entities as E
-from medledger.sources.state import VersionedTable
+from medledger.sources.state import VersionedTable, instant
 from medledger.sources.tables import union_by_name
 
 # --------------------------------------------------------------------------
@@ -45,12 +45,8 @@ def apply_load(store: VersionedTable, batch: DataFrame, spec: HistorySpec, as_of
     Returns the new manifest, or None when skipped.
     """
     last = store.last_as_of()
-    stamp = F.lit(as_of).cast("timestamp")
-    if last is not None:
-        newer = batch.sparkSession.range(1).select(
-            (stamp > F.lit(last).cast("timestamp")).alias("newer")).first()["newer"]
-        if not newer:
-            return None
+    if last is not None and instant(as_of) <= instant(last):
+        return None
     current = store.read_current()
     rows = scd2_merge_parts(current, batch.select(*spec.columns), spec, as_of)
     segment = F.when(F.col(spec.current), F.lit("current")).otherwise(F.lit("closed"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,10 +95,9 @@ def changed_since(df: DataFrame, watermark: str, cutoff) -> DataFrame:
 
 
 def _copy(rows: DataFrame, target: VersionedTable, mode: str):
-    obs = Observation()
-    counted = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
-    manifest = target.commit(counted, mode=mode)
-    return manifest, int(obs.get.get("rows", 0))
+    """Write a copy; its row count is observed during the write and kept in the manifest."""
+    manifest = target.commit(rows, mode=mode)
+    return manifest, int(manifest["rows_written"] or 0)
 
 
 def ingest_full(source: DataFrame, datasource: str, target: VersionedTable, log: LoadLog,

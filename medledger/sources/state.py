@@ -21,7 +21,7 @@ import json
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 
 SEGMENT = "segment"
@@ -34,9 +34,26 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("parts", T.ArrayType(T.StringType())),
     T.StructField("schema", T.StringType()),
     T.StructField("committed_at", T.StringType()),
+    T.StructField("rows_written", T.LongType()),
 ])
 
 
+def instant(value) -> dt.datetime | None:
+    """A timezone-aware UTC datetime from a collected timestamp or an ISO text.
+
+    Collected timestamps are naive local times; naive text is read as UTC,
+    the zone every job runs in.
+    """
+    if value is None:
+        return None
+    if isinstance(value, str):
+        v = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
+        return v.replace(tzinfo=dt.timezone.utc) if v.tzinfo is None else v.astimezone(dt.timezone.utc)
+    if isinstance(value, dt.datetime):
+        return value.astimezone(dt.timezone.utc)
+    return dt.datetime(value.year, value.month, value.day, tzinfo=dt.timezone.utc)
+
+
 def _iso(value) -> str | None:
     if value is None:
         return None
@@ -165,8 +182,10 @@ class VersionedTable:
         run = uuid.uuid4().hex[:12]
         base = f"{self.root}/data/{seq:08d}-{run}"
         seg = F.lit("current") if segment is None else segment
-        (rows.withColumn(SEGMENT, seg)
+        obs = Observation()
+        (rows.observe(obs, F.count(F.lit(1)).alias("rows")).withColumn(SEGMENT, seg)
          .write.mode("errorifexists").partitionBy(SEGMENT).parquet(base))
+        written = obs.get.get("rows")
         if mode == "history":
             parts = [f"{base}|history"]
             if prev is not None:
@@ -175,7 +194,7 @@ class VersionedTable:
             parts = ([] if prev is None else list(prev["parts"])) + [f"{base}|snapshot"]
         else:
             parts = [f"{base}|snapshot"]
-        return self._write_manifest(seq, run, as_of, base, parts, rows.schema)
+        return self._write_manifest(seq, run, as_of, base, parts, rows.schema, written)
 
     def replace_partitions(self, rows: DataFrame, column: str, as_of=None) -> dict:
         """Write ``rows`` partitioned by ``column``; each value present replaces that
@@ -186,7 +205,9 @@ class VersionedTable:
         seq = 0 if prev is None else prev["seq"] + 1
         run = uuid.uuid4().hex[:12]
         base = f"{self.root}/data/{seq:08d}-{run}"
-        rows.write.mode("errorifexists").partitionBy(column).parquet(base)
+        obs = Observation()
+        rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists") \
+            .partitionBy(column).parquet(base)
         written = [r[0] for r in self.spark.read.parquet(base).select(
             F.col(column).cast("string")).distinct().collect()]
         parts = []
@@ -200,9 +221,9 @@ class VersionedTable:
         if written:
             parts.append(f"{base}|partitions:{column}={','.join(sorted(written))}")
         schema = self.spark.read.parquet(base).schema if written else rows.schema
-        return self._write_manifest(seq, run, as_of, base, parts, schema)
+        return self._write_manifest(seq, run, as_of, base, parts, schema, obs.get.get("rows"))
 
-    def _write_manifest(self, seq, run, as_of, base, parts, schema) -> dict:
+    def _write_manifest(self, seq, run, as_of, base, parts, schema, rows_written=None) -> dict:
         manifest = {
             "seq": seq,
             "run": run,
@@ -211,6 +232,7 @@ class VersionedTable:
             "parts": parts,
             "schema": schema.json(),
             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+            "rows_written": None if rows_written is None else int(rows_written),
         }
         (self.spark.createDataFrame([manifest], MANIFEST_SCHEMA)
          .coalesce(1).write.mode("errorifexists")

@@ -102,3 +102,15 @@ def test_upsert_updates_changed_and_inserts_new(spark):
     got = sorted(tuple(r) for r in out.collect())
     assert got == [("c1", "new", dt.date(2024, 1, 1), dt.date(2024, 2, 1)),
                    ("c2", "x", dt.date(2024, 2, 1), dt.date(2024, 2, 1))]
+
+
+def test_full_refresh_publishes_what_the_jobs_compute(spark, sf001):
+    from medledger.plans import jobs
+    from medledger.sources.tables import RawTables
+
+    report = {r.step: r for r in jobs.full_refresh_run(spark, sf001).collect()}
+    assert all(r.status == "ok" for r in report.values()), [r for r in report.values() if r.status != "ok"]
+    fact = VersionedTable(spark, report["gold.fact_transactions"].location).read()
+    want = jobs.fact_df(RawTables(spark, sf001))
+    assert fact.exceptAll(want).count() == 0 and want.exceptAll(fact).count() == 0
+    assert report["gold.fact_transactions"].rows_written == want.count()
