@@ -33,7 +33,9 @@ class HistorySpec:
     columns excluded). Within a load a key keeps the row that is largest by
     ``order_by`` (NULL lowest) and then by the remaining columns in order.
     ``tracked`` are the columns whose change opens a new version (default:
-    every value column but the key).
+    every value column but the key). A one-load merge whose batch has at
+    most ``broadcast_keys_limit`` keys broadcasts them instead of
+    shuffling every current row (0 disables that path).
     """
 
     key: str
@@ -47,6 +49,7 @@ class HistorySpec:
     null_safe: bool = True
     dedupe_null_keys: bool = True
     null_key_copies: int = 1
+    broadcast_keys_limit: int = 2_000_000
     extra: dict = field(default_factory=dict)
 
     @property
@@ -212,6 +215,16 @@ def scd2_merge_parts(current: DataFrame | None, batch: DataFrame, spec: HistoryS
     cur_null = current.filter(F.col(key).isNull())
     new_keyed = latest_per_key(batch.filter(F.col(key).isNotNull()), [key], spec.order_by, cols)
 
+    untouched = None
+    if spec.broadcast_keys_limit and new_keyed.count() <= spec.broadcast_keys_limit:
+        # A small batch: its keys are broadcast (their count was just checked), so current
+        # rows it does not touch pass through without a shuffle and only touched rows meet
+        # the batch in the full outer join below.
+        keys = F.broadcast(new_keyed.select(F.col(key).alias("_batch_key")))
+        hit = F.col(key) == F.col("_batch_key")
+        untouched = cur_keyed.join(keys, hit, "left_anti")
+        cur_keyed = cur_keyed.join(keys, hit, "left_semi")
+
     h = cur_keyed.select(*[F.col(c).alias(f"h_{c}") for c in spec.output_columns])
     b = new_keyed.select(*[F.col(c).alias(f"b_{c}") for c in cols])
     j = h.join(b, F.col(f"h_{key}") == F.col(f"b_{key}"), "full_outer")
@@ -234,6 +247,8 @@ def scd2_merge_parts(current: DataFrame | None, batch: DataFrame, spec: HistoryS
     )
     emitted = F.array_compact(F.array(F.when(has_h, old), F.when(has_b & (~has_h | changed), new)))
     merged = j.select(F.inline(emitted))
+    if untouched is not None:
+        merged = merged.unionByName(untouched.select(*spec.output_columns))
 
     null_batch = batch.filter(F.col(key).isNull())
     if spec.dedupe_null_keys:

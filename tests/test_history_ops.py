@@ -95,6 +95,7 @@ cell = st.tuples(st.sampled_from(["x", "y", None]), st.sampled_from(["A", "B", N
 @given(st.lists(cell, min_size=1, max_size=12))
 def test_replay_equals_load_by_load_merge(spark, data):
     assert history(spark, data) == looped(spark, data)
+    assert history(spark, data) == looped(spark, data, SPEC.with_(broadcast_keys_limit=0))
     got = history(spark, data)
     current_keys = [r[0] for r in got if r[-1] and r[0] is not None]
     assert len(current_keys) == len(set(current_keys))
