@@ -18,7 +18,7 @@ instead deduplicated by content.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,7 +50,6 @@ class HistorySpec:
     dedupe_null_keys: bool = True
     null_key_copies: int = 1
     broadcast_keys_limit: int = 2_000_000
-    extra: dict = field(default_factory=dict)
 
     @property
     def tracked_columns(self) -> tuple[str, ...]:
@@ -93,10 +92,10 @@ def latest_per_key(df: DataFrame, keys, order_by=(), columns=None) -> DataFrame:
     return out.select(*[c for c in columns if c in out.columns] + [k for k in keys if k not in columns])
 
 
-def differs(left: Column | None, right_cols, left_cols, null_safe: bool = True) -> Column:
+def differs(new_cols, old_cols, null_safe: bool = True) -> Column:
     """True when any pair of columns differs; NULLs compare as values when ``null_safe``."""
     tests = []
-    for lc, rc in zip(left_cols, right_cols):
+    for lc, rc in zip(old_cols, new_cols):
         if null_safe:
             tests.append(~lc.eqNullSafe(rc))
         else:
@@ -118,7 +117,7 @@ def detect_changes(history: DataFrame, batch: DataFrame, key: str, tracked, null
     h = cur.select(F.col(key).alias("_h_key"), *[F.col(c).alias(f"_h_{c}") for c in tracked])
     j = batch.join(h, batch[key] == F.col("_h_key"), "left")
     has = F.col("_h_key").isNotNull()
-    changed = has & differs(None, [F.col(c) for c in tracked], [F.col(f"_h_{c}") for c in tracked], null_safe)
+    changed = has & differs([F.col(c) for c in tracked], [F.col(f"_h_{c}") for c in tracked], null_safe)
     return j.select(*[batch[c] for c in batch.columns], has.alias("has_current"), changed.alias("changed"))
 
 
@@ -151,7 +150,7 @@ def scd2_replay(rows: DataFrame, spec: HistorySpec, load_col: str = "as_of") ->
     tracked = list(spec.tracked_columns)
     prev = F.lag(F.struct(*[F.col(c) for c in tracked])).over(w)
     first = F.lag(F.col(load_col)).over(w).isNull()
-    change = first | differs(None, [F.col(c) for c in tracked], [prev[c] for c in tracked])
+    change = first | differs([F.col(c) for c in tracked], [prev[c] for c in tracked])
     versions = per_load.withColumn("_new", change).filter(F.col("_new"))
     nxt = F.lead(F.col(load_col)).over(w)
     versions = versions.select(
@@ -338,7 +337,7 @@ def upsert(target: DataFrame | None, batch: DataFrame, key: str, compare, update
     j = t.join(b, F.col(f"t_{key}") == F.col(f"b_{key}"), "full_outer")
     has_t = F.col(f"t_{key}").isNotNull()
     has_b = F.col(f"b_{key}").isNotNull()
-    changed = has_t & has_b & differs(None, [F.col(f"b_{c}") for c in compare],
+    changed = has_t & has_b & differs([F.col(f"b_{c}") for c in compare],
                                       [F.col(f"t_{c}") for c in compare])
     out = []
     for c in cols:

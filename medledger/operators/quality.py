@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,17 +58,6 @@ def dedupe_latest(df: DataFrame, key, order_by) -> DataFrame:
     return keyed.unionByName(df.filter(~not_null).distinct())
 
 
-def dedupe_latest_window(df: DataFrame, key, order_by) -> DataFrame:
-    """The window form of :func:`dedupe_latest` (``row_number() == 1``)."""
-    keys = [key] if isinstance(key, str) else list(key)
-    rest = [c for c in df.columns if c not in keys and c not in order_by]
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in list(order_by) + rest])
-    not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    keyed = (df.filter(not_null).withColumn("_rn", F.row_number().over(w))
-             .filter(F.col("_rn") == 1).drop("_rn"))
-    return keyed.unionByName(df.filter(~not_null).distinct())
-
-
 def value_fits(c: Column, dtype: T.DataType, allow_spaces: bool = True) -> Column:
     """Whether a text value can be read as ``dtype`` (NULL input gives NULL)."""
     text = F.trim(c) if allow_spaces else c
@@ -87,7 +76,7 @@ def schema_validate(df: DataFrame, expected: T.StructType) -> DataFrame:
     One row per name in the union of expected and actual columns: status
     ('ok', 'missing', 'extra'), the NULL count and the count of non-NULL
     values that do not fit the expected type. All counts come from one
-    ``agg`` of ``count_if`` expressions, then ``stack`` turns them into rows.
+    ``agg`` of ``count_if`` expressions, then ``inline`` turns them into rows.
     """
     actual = list(df.columns)
     want = {f.name: f.dataType for f in expected.fields}

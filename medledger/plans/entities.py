@@ -8,8 +8,6 @@ adding a column mapping here, not new pipeline code.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -237,15 +235,3 @@ NPI_SPEC = HistorySpec(
     key="npi_id", columns=NPI_COLUMNS, order_by=("last_updated",),
     inserted="inserted_date", modified="updated_date", current="is_current_flag", stamp_type="date",
 )
-
-
-# --------------------------------------------------------------------------
-# providers and departments (snapshots)
-# --------------------------------------------------------------------------
-
-PROVIDER_NAMES = {"providerid": "provider_id", "firstname": "first_name",
-                  "lastname": "last_name", "deptid": "dept_id"}
-
-
-def all_sites(frames) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -25,7 +25,6 @@ from medledger.operators.history import (
 from medledger.operators.quality import quarantine_flag
 from medledger.plans import entities as E
 from medledger.sources.state import VersionedTable, instant
-from medledger.sources.tables import union_by_name
 
 # --------------------------------------------------------------------------
 # history entities
@@ -244,6 +243,3 @@ def silver_claims_compat(landing: DataFrame) -> DataFrame:
                        tracked=tuple(c for c in E.CLAIM_COLUMNS if c not in ("claimid_key", "copay")))
     return scd2_replay_loop(conformed, spec, load_times(conformed), E.LOAD).select(*spec.output_columns)
 
-
-def union_sites(frames) -> DataFrame:
-    return union_by_name(frames)
