@@ -170,7 +170,8 @@ def scd2_replay(rows: DataFrame, spec: HistorySpec, load_col: str = "as_of") ->
 
 
 def scd2_replay_loop(rows: DataFrame, spec: HistorySpec, loads, load_col: str = "as_of",
-                     history: DataFrame | None = None, checkpoint: bool = True) -> DataFrame:
+                     history: DataFrame | None = None, checkpoint: bool = True,
+                     current_rows: int | None = None) -> DataFrame:
     """Apply loads one at a time with :func:`scd2_merge` (for compatibility modes).
 
     ``loads`` is the ordered list of load values. Lineage is cut after each
@@ -178,7 +179,7 @@ def scd2_replay_loop(rows: DataFrame, spec: HistorySpec, loads, load_col: str =
     """
     for value in loads:
         batch = rows.filter(F.col(load_col) == F.lit(value)).drop(load_col)
-        history = scd2_merge(history, batch, spec, value)
+        history = scd2_merge(history, batch, spec, value, current_rows)
         if checkpoint:
             history = history.checkpoint()
     return history
@@ -197,11 +198,15 @@ def empty_history(batch: DataFrame, spec: HistorySpec) -> DataFrame:
     ).limit(0)
 
 
-def scd2_merge_parts(current: DataFrame | None, batch: DataFrame, spec: HistorySpec, as_of) -> DataFrame:
+def scd2_merge_parts(current: DataFrame | None, batch: DataFrame, spec: HistorySpec, as_of,
+                     current_rows: int | None = None) -> DataFrame:
     """Apply one load to the current rows.
 
     Returns the new current rows (``is_current`` true) and the versions
     this load closed (false). Earlier closed versions are not touched.
+    ``current_rows`` is the known size of ``current``; when it exceeds
+    ``spec.broadcast_keys_limit`` and the batch's keys do not, the keys are
+    broadcast so untouched current rows skip the shuffle.
     """
     key = spec.key
     cols = list(spec.columns)
@@ -215,7 +220,8 @@ def scd2_merge_parts(current: DataFrame | None, batch: DataFrame, spec: HistoryS
     new_keyed = latest_per_key(batch.filter(F.col(key).isNotNull()), [key], spec.order_by, cols)
 
     untouched = None
-    if spec.broadcast_keys_limit and new_keyed.count() <= spec.broadcast_keys_limit:
+    limit = spec.broadcast_keys_limit
+    if limit and current_rows is not None and current_rows > limit and new_keyed.count() <= limit:
         # A small batch: its keys are broadcast (their count was just checked), so current
         # rows it does not touch pass through without a shuffle and only touched rows meet
         # the batch in the full outer join below.
@@ -231,7 +237,7 @@ def scd2_merge_parts(current: DataFrame | None, batch: DataFrame, spec: HistoryS
     has_b = F.col(f"b_{key}").isNotNull()
     tracked = list(spec.tracked_columns)
     changed = has_h & has_b & differs(
-        None, [F.col(f"b_{c}") for c in tracked], [F.col(f"h_{c}") for c in tracked], spec.null_safe)
+        [F.col(f"b_{c}") for c in tracked], [F.col(f"h_{c}") for c in tracked], spec.null_safe)
     old = F.struct(
         *[F.col(f"h_{c}").alias(c) for c in cols],
         F.col(f"h_{spec.inserted}").alias(spec.inserted),
@@ -262,13 +268,15 @@ def scd2_merge_parts(current: DataFrame | None, batch: DataFrame, spec: HistoryS
     return merged.unionByName(cur_null.select(*spec.output_columns)).unionByName(null_new)
 
 
-def scd2_merge(history: DataFrame | None, batch: DataFrame, spec: HistorySpec, as_of) -> DataFrame:
+def scd2_merge(history: DataFrame | None, batch: DataFrame, spec: HistorySpec, as_of,
+               current_rows: int | None = None) -> DataFrame:
     """Full history after applying one load: closed rows plus :func:`scd2_merge_parts`."""
     if history is None:
         return scd2_merge_parts(None, batch, spec, as_of)
     closed = history.filter(~F.col(spec.current))
     current = history.filter(F.col(spec.current))
-    return closed.select(*spec.output_columns).unionByName(scd2_merge_parts(current, batch, spec, as_of))
+    return closed.select(*spec.output_columns).unionByName(
+        scd2_merge_parts(current, batch, spec, as_of, current_rows))
 
 
 def scd2_expire(history: DataFrame, batch: DataFrame, spec: HistorySpec, as_of) -> DataFrame:
@@ -306,7 +314,7 @@ def scd2_expire_all(history: DataFrame, batch: DataFrame, spec: HistorySpec, as_
     j = h.join(b, F.col(f"h_{spec.key}") == F.col(f"b_{spec.key}"), "left")
     tracked = list(spec.tracked_columns)
     changed = F.col(f"b_{spec.key}").isNotNull() & differs(
-        None, [F.col(f"b_{c}") for c in tracked], [F.col(f"h_{c}") for c in tracked], spec.null_safe)
+        [F.col(f"b_{c}") for c in tracked], [F.col(f"h_{c}") for c in tracked], spec.null_safe)
     return j.select(
         *[F.col(f"h_{c}").alias(c) for c in spec.columns],
         F.col(f"h_{spec.inserted}").alias(spec.inserted),

@@ -47,7 +47,10 @@ def apply_load(store: VersionedTable, batch: DataFrame, spec: HistorySpec, as_of
     if last is not None and instant(as_of) <= instant(last):
         return None
     current = store.read_current()
-    rows = scd2_merge_parts(current, batch.select(*spec.columns), spec, as_of)
+    m = store.latest()
+    # the last run's written rows bound the current rows without running a job
+    size = None if m is None else m.get("rows_written")
+    rows = scd2_merge_parts(current, batch.select(*spec.columns), spec, as_of, size)
     segment = F.when(F.col(spec.current), F.lit("current")).otherwise(F.lit("closed"))
     return store.commit(rows.select(*spec.output_columns), as_of=as_of, segment=segment)
 

@@ -7,12 +7,15 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for audit stamps and dates,
-# adaptive execution to coalesce small shuffles and split skewed joins.
+# adaptive execution to coalesce small shuffles and split skewed joins, and
+# partitions sized so a task's share of a large shuffle fits executor memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
 }

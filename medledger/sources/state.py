@@ -6,9 +6,10 @@ Parquet folders named by a small manifest:
 
     <root>/data/<run>/segment=current   rows rewritten by each run (current versions)
     <root>/data/<run>/segment=closed    rows closed by that run, never rewritten
-    <root>/_manifests/<seq>-<run>/part-*.json
+    <root>/_manifests/<seq>-<run>.json
 
-A run writes its folders first and its manifest last. Readers take the
+A run writes its folders first and its manifest last (a hidden file
+renamed into place). Readers take the
 manifest with the highest sequence number, so they never see a run that
 stopped midway: its folders exist but nothing names them. A rerun writes
 under a fresh run id and ignores such leftovers.
@@ -20,22 +21,11 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 
 SEGMENT = "segment"
 
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("run", T.StringType()),
-    T.StructField("as_of", T.StringType()),
-    T.StructField("current", T.StringType()),
-    T.StructField("parts", T.ArrayType(T.StringType())),
-    T.StructField("schema", T.StringType()),
-    T.StructField("committed_at", T.StringType()),
-    T.StructField("rows_written", T.LongType()),
-])
 
 
 def instant(value) -> dt.datetime | None:
@@ -74,28 +64,39 @@ class VersionedTable:
         self._known: dict | None = None
 
     # -- manifests -------------------------------------------------------
-    def _exists(self, path: str) -> bool:
-        """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    def _fs(self, path: str):
+        """The Hadoop file system and path object for ``path`` (local, HDFS or object store)."""
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _exists(self, path: str) -> bool:
+        fs, p = self._fs(path)
+        return fs.exists(p)
 
     def latest(self) -> dict | None:
         """The newest committed manifest, or None for a table never written.
 
         A table has one writer; the manifest this object committed last is
         remembered, so only a table first opened here is listed from storage.
+        Manifests are small JSON files read straight from the file system.
         """
         if self._known is not None:
             return self._known
-        if not self._exists(f"{self.root}/_manifests"):
+        fs, folder = self._fs(f"{self.root}/_manifests")
+        if not fs.exists(folder):
             return None
-        try:
-            m = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/_manifests/*")
-        except AnalysisException:
+        names = [st.getPath().getName() for st in fs.listStatus(folder)]
+        names = sorted(n for n in names if n.endswith(".json") and not n.startswith("."))
+        if not names:
             return None
-        rows = m.orderBy(m.seq.desc()).limit(1).collect()
-        self._known = rows[0].asDict() if rows else None
+        _, p = self._fs(f"{self.root}/_manifests/{names[-1]}")
+        stream = fs.open(p)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        self._known = json.loads(text)
         return self._known
 
     def last_as_of(self) -> str | None:
@@ -224,6 +225,7 @@ class VersionedTable:
         return self._write_manifest(seq, run, as_of, base, parts, schema, obs.get.get("rows"))
 
     def _write_manifest(self, seq, run, as_of, base, parts, schema, rows_written=None) -> dict:
+        """Write the manifest under a hidden name, then rename it into place (the switch)."""
         manifest = {
             "seq": seq,
             "run": run,
@@ -234,8 +236,14 @@ class VersionedTable:
             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
             "rows_written": None if rows_written is None else int(rows_written),
         }
-        (self.spark.createDataFrame([manifest], MANIFEST_SCHEMA)
-         .coalesce(1).write.mode("errorifexists")
-         .json(f"{self.root}/_manifests/{seq:08d}-{run}"))
+        fs, tmp = self._fs(f"{self.root}/_manifests/.{seq:08d}-{run}.json.tmp")
+        out = fs.create(tmp, False)
+        try:
+            out.write(bytearray(json.dumps(manifest).encode("utf-8")))
+        finally:
+            out.close()
+        _, final = self._fs(f"{self.root}/_manifests/{seq:08d}-{run}.json")
+        if not fs.rename(tmp, final):
+            raise IOError(f"could not commit {final}")
         self._known = manifest
         return manifest

@@ -27,10 +27,10 @@ def history(spark, data, spec=SPEC):
     return sorted((tuple(r) for r in scd2_replay(rows(spark, data), spec).collect()), key=repr)
 
 
-def looped(spark, data, spec=SPEC):
+def looped(spark, data, spec=SPEC, current_rows=None):
     df = rows(spark, data)
     loads = sorted({d[-1] for d in data})
-    out = scd2_replay_loop(df, spec, loads, checkpoint=False)
+    out = scd2_replay_loop(df, spec, loads, checkpoint=False, current_rows=current_rows)
     return sorted((tuple(r) for r in out.collect()), key=repr)
 
 
@@ -95,7 +95,8 @@ cell = st.tuples(st.sampled_from(["x", "y", None]), st.sampled_from(["A", "B", N
 @given(st.lists(cell, min_size=1, max_size=12))
 def test_replay_equals_load_by_load_merge(spark, data):
     assert history(spark, data) == looped(spark, data)
-    assert history(spark, data) == looped(spark, data, SPEC.with_(broadcast_keys_limit=0))
+    # the same merge with the batch's keys broadcast, as for a large current side
+    assert history(spark, data) == looped(spark, data, SPEC.with_(broadcast_keys_limit=5), current_rows=10**9)
     got = history(spark, data)
     current_keys = [r[0] for r in got if r[-1] and r[0] is not None]
     assert len(current_keys) == len(set(current_keys))
