@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
@@ -209,8 +210,10 @@ class VersionedTable:
         obs = Observation()
         rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists") \
             .partitionBy(column).parquet(base)
-        written = [r[0] for r in self.spark.read.parquet(base).select(
-            F.col(column).cast("string")).distinct().collect()]
+        fs, folder = self._fs(base)
+        prefix = f"{column}="
+        written = [unquote(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(folder)
+                   if st.isDirectory() and st.getPath().getName().startswith(prefix)]
         parts = []
         if prev is not None:
             for p in prev["parts"]:
@@ -221,7 +224,8 @@ class VersionedTable:
                     parts.append(f"{path}|partitions:{col}={','.join(keep)}")
         if written:
             parts.append(f"{base}|partitions:{column}={','.join(sorted(written))}")
-        schema = self.spark.read.parquet(base).schema if written else rows.schema
+        # a partitioned folder reads back with the partition column last
+        schema = T.StructType([f for f in rows.schema.fields if f.name != column] + [rows.schema[column]])
         return self._write_manifest(seq, run, as_of, base, parts, schema, obs.get.get("rows"))
 
     def _write_manifest(self, seq, run, as_of, base, parts, schema, rows_written=None) -> dict:
