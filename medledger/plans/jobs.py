@@ -54,6 +54,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def store_for(spark: SparkSession, job: str) -> VersionedTable:
+    """A fresh versioned table for one run of ``job``."""
     return VersionedTable(spark, run_folder(spark, job))
 
 
@@ -63,43 +64,53 @@ def store_for(spark: SparkSession, job: str) -> VersionedTable:
 
 
 def silver_patients_df(raw: RawTables) -> DataFrame:
+    """Patient history of both sites, replayed over every load (not written)."""
     return silver.silver_patients(raw.emr_patients_a, raw.emr_patients_b)
 
 
 def silver_encounters_df(raw: RawTables) -> DataFrame:
+    """Encounter history, replayed over every load (not written)."""
     return silver.silver_encounters(raw.emr_encounters)
 
 
 def silver_transactions_df(raw: RawTables) -> DataFrame:
+    """Transaction history, replayed over every load (not written)."""
     return silver.silver_transactions(raw.emr_transactions)
 
 
 def silver_claims_df(raw: RawTables) -> DataFrame:
+    """Claim history, one load per month of claim files (not written)."""
     return silver.silver_claims(raw.claim_files)
 
 
 def silver_cpt_df(raw: RawTables) -> DataFrame:
+    """Procedure code history, one load per dated code file (not written)."""
     return silver.silver_cpt_codes(raw.cpt_files)
 
 
 def silver_npi_df(raw: RawTables) -> DataFrame:
+    """Provider registry history, one load per fetch (not written)."""
     return silver.silver_npi(raw.npi_index, raw.npi_details)
 
 
 def silver_icd_df(raw: RawTables) -> DataFrame:
+    """Diagnosis codes upserted over every fetch of the code tree (not written)."""
     return silver.silver_icd_from_nodes(raw.icd_nodes)
 
 
 def silver_providers_df(raw: RawTables) -> DataFrame:
+    """Providers of all sites, flagged, exact repeats removed (not written)."""
     return silver.silver_providers(raw.emr_providers)
 
 
 def silver_departments_df(raw: RawTables) -> DataFrame:
+    """Departments of all sites with site-qualified keys, flagged (not written)."""
     return silver.silver_departments(raw.emr_departments)
 
 
 @job
 def silver_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Conform both sites' patients, flag invalid rows, keep type-2 history; writes a new state."""
     raw = RawTables(spark, root)
     return silver.silver_patients(raw.emr_patients_a, raw.emr_patients_b,
                                   store_for(spark, "silver_patients"))
@@ -107,48 +118,56 @@ def silver_patients(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def silver_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Conform encounters, flag invalid rows, keep type-2 history; writes a new state."""
     raw = RawTables(spark, root)
     return silver.silver_encounters(raw.emr_encounters, store_for(spark, "silver_encounters"))
 
 
 @job
 def silver_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Conform financial transactions, flag invalid rows, keep type-2 history; writes a new state."""
     raw = RawTables(spark, root)
     return silver.silver_transactions(raw.emr_transactions, store_for(spark, "silver_transactions"))
 
 
 @job
 def silver_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Type, key and flag claim lines and keep their history month by month; writes a new state."""
     raw = RawTables(spark, root)
     return silver.silver_claims(raw.claim_files, store_for(spark, "silver_claims"))
 
 
 @job
 def silver_cpt_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the history of the procedure code list across its dated files; writes a new state."""
     raw = RawTables(spark, root)
     return silver.silver_cpt_codes(raw.cpt_files, store_for(spark, "silver_cpt_codes"))
 
 
 @job
 def silver_npi(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the history of flattened registry records across fetches; writes a new state."""
     raw = RawTables(spark, root)
     return silver.silver_npi(raw.npi_index, raw.npi_details, store_for(spark, "silver_npi"))
 
 
 @job
 def silver_icd_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert diagnosis leaf codes from every fetch (new codes added, changes in place)."""
     raw = RawTables(spark, root)
     return gold.publish(store_for(spark, "silver_icd_codes"), silver_icd_df(raw))
 
 
 @job
 def silver_providers(spark: SparkSession, root: str) -> DataFrame:
+    """Reload providers of all sites with snake-case names, flagged, exact repeats removed."""
     raw = RawTables(spark, root)
     return gold.publish(store_for(spark, "silver_providers"), silver_providers_df(raw))
 
 
 @job
 def silver_departments(spark: SparkSession, root: str) -> DataFrame:
+    """Reload departments of all sites with site-qualified keys, flagged."""
     raw = RawTables(spark, root)
     return gold.publish(store_for(spark, "silver_departments"), silver_departments_df(raw))
 
@@ -159,10 +178,12 @@ def silver_departments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_df(raw: RawTables, as_of=PUBLISH_AS_OF) -> DataFrame:
+    """The transaction fact computed from the raw tables (not written)."""
     return gold.fact_transactions(silver_transactions_df(raw), as_of)
 
 
 def dims_df(raw: RawTables, as_of=PUBLISH_AS_OF) -> dict:
+    """The six gold dimensions computed from the raw tables (not written)."""
     return {
         "patients": gold.dim_patients(silver_patients_df(raw)),
         "providers": gold.dim_providers(silver_providers_df(raw)),
@@ -175,23 +196,27 @@ def dims_df(raw: RawTables, as_of=PUBLISH_AS_OF) -> dict:
 
 @job
 def gold_fact_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the fact: current, valid transactions with derived foreign keys."""
     return gold.publish(store_for(spark, "gold_fact_transactions"), fact_df(RawTables(spark, root)))
 
 
 @job
 def gold_dim_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the patient dimension: current, valid patient versions."""
     raw = RawTables(spark, root)
     return gold.publish(store_for(spark, "gold_dim_patients"), gold.dim_patients(silver_patients_df(raw)))
 
 
 @job
 def gold_dim_providers(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the provider dimension with site-qualified department keys."""
     raw = RawTables(spark, root)
     return gold.publish(store_for(spark, "gold_dim_providers"), gold.dim_providers(silver_providers_df(raw)))
 
 
 @job
 def gold_dim_departments(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the department dimension: distinct valid departments."""
     raw = RawTables(spark, root)
     return gold.publish(store_for(spark, "gold_dim_departments"),
                         gold.dim_departments(silver_departments_df(raw)))
@@ -199,6 +224,7 @@ def gold_dim_departments(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def gold_dim_cpt_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the procedure code dimension: current, valid codes of any status."""
     raw = RawTables(spark, root)
     return gold.publish(store_for(spark, "gold_dim_cpt_codes"),
                         gold.dim_cpt_codes(silver_cpt_df(raw), PUBLISH_AS_OF))
@@ -206,6 +232,7 @@ def gold_dim_cpt_codes(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def gold_dim_icd_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the diagnosis code dimension: distinct current codes."""
     raw = RawTables(spark, root)
     return gold.publish(store_for(spark, "gold_dim_icd_codes"),
                         gold.dim_icd_codes(silver_icd_df(raw), PUBLISH_AS_OF))
@@ -213,6 +240,7 @@ def gold_dim_icd_codes(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def gold_dim_npi(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the registry dimension: current registry rows."""
     raw = RawTables(spark, root)
     return gold.publish(store_for(spark, "gold_dim_npi"), gold.dim_npi(silver_npi_df(raw), PUBLISH_AS_OF))
 
@@ -224,24 +252,28 @@ def gold_dim_npi(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def bronze_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Land every claim line as text, tagged with the hospital its file path names."""
     raw = RawTables(spark, root)
     return bronze.bronze_claims(raw.claim_files, run_folder(spark, "bronze_claims"))
 
 
 @job
 def bronze_cpt_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Land procedure code lines with normalized column names."""
     raw = RawTables(spark, root)
     return bronze.bronze_cpt_codes(raw.cpt_files, run_folder(spark, "bronze_cpt_codes"))
 
 
 @job
 def bronze_icd_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Walk each fetched code tree and append its leaf codes, one part per fetch."""
     raw = RawTables(spark, root)
     return bronze.bronze_icd_codes(raw.icd_nodes, run_folder(spark, "bronze_icd_codes"))
 
 
 @job
 def bronze_npi(spark: SparkSession, root: str) -> DataFrame:
+    """Look up indexed provider numbers in the registry records and flatten each record."""
     raw = RawTables(spark, root)
     return bronze.bronze_npi(raw.npi_index, raw.npi_details, run_folder(spark, "bronze_npi"))
 
@@ -249,11 +281,13 @@ def bronze_npi(spark: SparkSession, root: str) -> DataFrame:
 @job
 def registry_search(spark: SparkSession, root: str, state: str = "OR", city: str = "Fernhaven",
                     limit: int = 20) -> DataFrame:
+    """The first ``limit`` registry numbers listed for one place, smallest first."""
     return codesets.registry_search(RawTables(spark, root).npi_index, state, city, limit)
 
 
 @job
 def icd_code_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Leaf codes of the latest fetch with their coded ancestors and depth."""
     return codesets.icd_code_paths(RawTables(spark, root).icd_nodes)
 
 
@@ -279,6 +313,7 @@ def emr_reader(raw: RawTables):
 
 @job
 def active_load_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The source tables an ingestion run copies: load type, watermark, bronze target."""
     return ingest.active_load_plan(RawTables(spark, root).load_config)
 
 
@@ -333,6 +368,7 @@ def ingest_incremental(spark: SparkSession, root: str, site: str = "hos-b", tabl
 
 @job
 def load_watermarks(spark: SparkSession, root: str) -> DataFrame:
+    """Per active incremental source: highest watermark, rows without one, all rows."""
     raw = RawTables(spark, root)
     return ingest.load_watermarks(raw.load_config, emr_reader(raw))
 
@@ -350,6 +386,7 @@ def partitioned_bronze_write(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def schema_validate(spark: SparkSession, root: str) -> DataFrame:
+    """Raw claim lines against the silver claim types: status, NULL and unreadable counts."""
     return quality.schema_validate(RawTables(spark, root).claim_files, CLAIM_SCHEMA)
 
 
@@ -360,24 +397,28 @@ def schema_validate(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def star_join(spark: SparkSession, root: str) -> DataFrame:
+    """Each fact row once with patient, provider, department, diagnosis and procedure attributes."""
     raw = RawTables(spark, root)
     return mart.star_join(fact_df(raw), dims_df(raw))
 
 
 @job
 def payment_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Each transaction's charge split into payor paid, patient paid and adjustment."""
     raw = RawTables(spark, root)
     return mart.payment_fact(fact_df(raw), silver_claims_df(raw))
 
 
 @job
 def patient_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Per patient: transactions, billed, paid, balance, first and last service date."""
     raw = RawTables(spark, root)
     return mart.patient_transactions(fact_df(raw), gold.dim_patients(silver_patients_df(raw)))
 
 
 @job
 def provider_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per provider: transactions, distinct patients, billed, paid, paid share, department."""
     raw = RawTables(spark, root)
     return mart.provider_performance(fact_df(raw), gold.dim_providers(silver_providers_df(raw)),
                                      gold.dim_departments(silver_departments_df(raw)))
@@ -385,49 +426,58 @@ def provider_performance(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def claim_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, payor and claim status: counts, amounts, patient share and paid share."""
     return mart.claim_payments(silver_claims_df(RawTables(spark, root)))
 
 
 @job
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and service month: transactions, billed and paid."""
     return mart.monthly_revenue(fact_df(RawTables(spark, root)))
 
 
 @job
 def receivables_aging(spark: SparkSession, root: str, report_date: str = "2024-04-01") -> DataFrame:
+    """Open balances by days since service, per site, as of ``report_date``."""
     return mart.receivables_aging(fact_df(RawTables(spark, root)), report_date)
 
 
 @job
 def department_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Per department: transactions, distinct patients, billed and paid."""
     raw = RawTables(spark, root)
     return mart.department_revenue(fact_df(raw), gold.dim_departments(silver_departments_df(raw)))
 
 
 @job
 def payor_denial_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per payor: claims, denied or rejected claims and the denial share."""
     return mart.payor_denial_rates(silver_claims_df(RawTables(spark, root)))
 
 
 @job
 def claim_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Valid current claims with no fact transaction, or whose amount differs from it."""
     raw = RawTables(spark, root)
     return mart.claim_reconciliation(fact_df(raw), silver_claims_df(raw))
 
 
 @job
 def unclaimed_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Fact transactions that no valid current claim covers."""
     raw = RawTables(spark, root)
     return mart.unclaimed_transactions(fact_df(raw), silver_claims_df(raw))
 
 
 @job
 def approx_distinct_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct patients per provider from a HyperLogLog++ sketch."""
     return mart.approx_distinct_patients(fact_df(RawTables(spark, root)))
 
 
 @job
 def claim_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile claim amount per payor."""
     return mart.claim_amount_quantiles(silver_claims_df(RawTables(spark, root)))
 
 
@@ -438,53 +488,63 @@ def claim_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def history_as_of(spark: SparkSession, root: str, instant: str = "2024-02-15 00:00:00") -> DataFrame:
+    """Each patient as the silver history knew them at ``instant``."""
     return audits.history_as_of(silver_patients_df(RawTables(spark, root)), instant)
 
 
 @job
 def change_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per transaction with several versions: version count and columns that changed."""
     return audits.change_report(silver_transactions_df(RawTables(spark, root)), "transactionid_key")
 
 
 @job
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and load: rows loaded and rows that arrived a load late."""
     return audits.late_arrivals(RawTables(spark, root).emr_transactions)
 
 
 @job
 def cross_site_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Patient ids used at both sites, with each site's row count."""
     raw = RawTables(spark, root)
     return audits.cross_site_id_collisions(raw.emr_patients_a, raw.emr_patients_b)
 
 
 @job
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per entity and site: raw rows and rows the quality rules would quarantine."""
     return audits.quarantine_report(RawTables(spark, root))
 
 
 @job
 def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw transaction rows that fail the required-column rule, with what they lack."""
     return audits.quarantine_rows(RawTables(spark, root).emr_transactions)
 
 
 @job
 def orphan_fact_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Per relation: fact rows and distinct keys with no row in their gold dimension."""
     raw = RawTables(spark, root)
     return audits.orphan_fact_keys(fact_df(raw), dims_df(raw))
 
 
 @job
 def duplicate_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension keys on several rows, which would multiply fact rows in joins."""
     return audits.duplicate_dimension_keys(dims_df(RawTables(spark, root)))
 
 
 @job
 def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw table: rows, distinct rows and exact repeats."""
     return audits.duplicate_rows_report(RawTables(spark, root))
 
 
 @job
 def provider_npi_match(spark: SparkSession, root: str) -> DataFrame:
+    """Each provider's NPI checked against the registry index and records."""
     raw = RawTables(spark, root)
     return audits.provider_npi_match(raw.emr_providers, raw.npi_index, raw.npi_details)
 
@@ -538,10 +598,18 @@ def full_refresh_run(spark: SparkSession, root: str, as_of: str = PUBLISH_AS_OF)
 
 @job
 def claim_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Per payor: claim status moves between consecutive claim versions."""
     return audits.claim_status_transitions(silver_claims_df(RawTables(spark, root)))
 
 
 @job
 def encounter_transaction_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per site: encounters with no transaction and transactions with no encounter."""
     raw = RawTables(spark, root)
     return audits.encounter_transaction_gaps(silver_encounters_df(raw), fact_df(raw))
+
+
+@job
+def payor_first_pass_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Per payor and claim month: share of claims paid without ever being denied or rejected."""
+    return mart.payor_first_pass_yield(silver_claims_df(RawTables(spark, root)))

@@ -253,3 +253,35 @@ def approx_distinct_patients(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct patients per provider from a HyperLogLog++ sketch (relative std. error ``rsd``)."""
     return fact.groupBy("fk_providerid").agg(
         F.approx_count_distinct("fk_patientid", rsd).cast("double").alias("approx_patients"))
+
+
+DENIED_STATUSES = ("denied", "rejected")
+PAID_STATUSES = ("paid",)
+
+
+def payor_first_pass_yield(silver_claims: DataFrame) -> DataFrame:
+    """Per payor and claim month: claims whose current version is paid and that were
+    never denied or rejected in any version, as a share of all current valid claims.
+
+    Statuses are compared trimmed and case-folded. Each claim key is reduced
+    to one row (its current valid version and an ever-denied flag) by a
+    fixed-size aggregate, so a payor's claims never gather in one task.
+    """
+    status = F.lower(F.trim(F.col("claimstatus")))
+    valid_now = F.col("is_current") & ~F.col("is_quarantined")
+    per_claim = (silver_claims.filter(F.col("claimid_key").isNotNull())
+                 .groupBy("claimid_key").agg(
+                     F.max(F.when(valid_now, F.struct(F.col("payorid").alias("payorid"),
+                                                      F.col("claimdate").alias("claimdate"),
+                                                      status.alias("status")))).alias("_now"),
+                     F.max(status.isin(*DENIED_STATUSES)).alias("_denied"))
+                 .filter(F.col("_now").isNotNull()))
+    paid = F.col("_now.status").isin(*PAID_STATUSES)
+    first_pass = paid & ~F.coalesce(F.col("_denied"), F.lit(False))
+    out = per_claim.groupBy(F.col("_now.payorid").alias("payorid"),
+                            F.trunc(F.col("_now.claimdate"), "month").alias("claim_month")).agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.count_if(paid).alias("paid_claims"),
+        F.count_if(first_pass).alias("first_pass_claims"),
+    )
+    return out.withColumn("first_pass_rate", F.col("first_pass_claims").cast("double") / F.col("claims"))
