@@ -20,6 +20,21 @@ from medledger.plans.silver import apply_load, load_times
 from medledger.sources.state import VersionedTable
 
 
+def claim_files_stream(spark, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Claim CSV files arriving in ``folder`` as a stream of text lines with their ``file_path``.
+
+    Every column is read as text (no inference), and the path comes from the
+    file's metadata, so the site tag and the claim month can be derived.
+    """
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in E.CLAIM_TEXT_COLUMNS])
+    reader = spark.readStream.schema(schema).option("header", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.csv(folder).select("*", F.col("_metadata.file_path").alias("file_path"))
+
+
 def _apply_loads(store: VersionedTable, spec, conform):
     def run(batch: DataFrame, batch_id: int) -> None:
         rows = conform(batch).persist()
