@@ -29,6 +29,7 @@ def batch(spark, data):
 
 
 def test_csv_scan_reads_text_and_rejects_other_headers(spark, tmp_path):
+    # made-up claim files, one with a malformed amount and one with its columns swapped
     good = tmp_path / "good"
     good.mkdir()
     (good / "a_2024_01.csv").write_text("claimid,amount\nC1,10.5\nC2,\n")
