@@ -565,8 +565,9 @@ def silver_compat_mode(spark: SparkSession, root: str) -> DataFrame:
     """All silver histories built in compatibility mode, summarised per table.
 
     ``<>`` change tests miss changes to or from NULL, copay-only claim
-    changes are ignored, procedure codes are integers and NULL-key rows are
-    inserted again on every load (twice for patients).
+    changes are ignored, procedure codes are integers, NULL-key rows are
+    inserted again on every load (twice for patients) and a retitled
+    diagnosis code loses its current flag for good.
     """
     raw = RawTables(spark, root)
     tables = {
@@ -575,6 +576,8 @@ def silver_compat_mode(spark: SparkSession, root: str) -> DataFrame:
         "transactions": (silver.silver_transactions_compat(raw.emr_transactions), "transactionid_key"),
         "claims": (silver.silver_claims_compat(raw.claim_files), "claimid_key"),
     }
+    icd = silver.silver_icd_from_nodes(raw.icd_nodes, compat=True).withColumnRenamed("is_current_flag", "is_current")
+    tables["icd_codes"] = (icd, "icd_code")
     parts = []
     for name, (df, key) in tables.items():
         parts.append(df.agg(F.lit(name).alias("table_name"),

@@ -125,3 +125,14 @@ def test_stored_load_by_load_equals_replay(spark, request, which, tmp_path):
     last = silver.load_times(conformed)[-1]
     assert apply_load(store, conformed.filter(F.col("as_of") == last).drop("as_of"),
                       E.TRANSACTIONS_SPEC, last) is None
+
+
+def test_icd_retitle_stays_current_and_compat_drops_it(spark):
+    schema = "icd_code string, code_description string, fetched_at timestamp"
+    # made-up diagnosis codes: one retitled in the second fetch, one added
+    leaves = spark.createDataFrame([("A1", "old", T1), ("A1", "new", T2), ("B2", "b", T2)], schema)
+    got = {r.icd_code: (r.code_description, r.inserted_date, r.updated_date, r.is_current_flag)
+           for r in silver.silver_icd_codes(leaves).collect()}
+    assert got == {"A1": ("new", T1.date(), T2.date(), True), "B2": ("b", T2.date(), T2.date(), True)}
+    compat = {r.icd_code: r.is_current_flag for r in silver.silver_icd_codes(leaves, compat=True).collect()}
+    assert compat == {"A1": False, "B2": True}
