@@ -198,6 +198,33 @@ class VersionedTable:
             parts = [f"{base}|snapshot"]
         return self._write_manifest(seq, run, as_of, base, parts, rows.schema, written)
 
+    def compact(self) -> dict | None:
+        """Rewrite the latest state into one folder, keeping its current/closed split.
+
+        A history table gains a folder of closed rows per load; compacting
+        makes later reads scan one folder instead of one per load. The old
+        folders are left in place (nothing is deleted); only the manifest
+        switches, so readers see the same rows before and after.
+        """
+        from pyspark.sql import functions as F
+
+        m = self.latest()
+        if m is None:
+            return None
+        kinds = {p.split("|", 1)[1] for p in m["parts"]}
+        if "history" not in kinds:
+            return self.commit(self.read(), as_of=m["as_of"], mode="replace")
+        rows = (self.read_current().withColumn(SEGMENT, F.lit("current"))
+                .unionByName(self.read_closed().withColumn(SEGMENT, F.lit("closed"))))
+        seq, run = m["seq"] + 1, uuid.uuid4().hex[:12]
+        base = f"{self.root}/data/{seq:08d}-{run}"
+        obs = Observation()
+        rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists") \
+            .partitionBy(SEGMENT).parquet(base)
+        schema = T.StructType.fromJson(json.loads(m["schema"]))
+        return self._write_manifest(seq, run, m["as_of"], base, [f"{base}|history"], schema,
+                                    obs.get.get("rows"))
+
     def replace_partitions(self, rows: DataFrame, column: str, as_of=None) -> dict:
         """Write ``rows`` partitioned by ``column``; each value present replaces that
         partition of the table, and every other partition stays as it was."""

@@ -115,3 +115,21 @@ def test_full_refresh_publishes_what_the_jobs_compute(spark, sf001):
     want = jobs.fact_df(RawTables(spark, sf001))
     assert fact.exceptAll(want).count() == 0 and want.exceptAll(fact).count() == 0
     assert report["gold.fact_transactions"].rows_written == want.count()
+
+
+def test_compact_keeps_rows_and_history_split(spark, sf001, tmp_path):
+    from medledger.plans import entities as E
+    from medledger.plans import silver
+    from medledger.sources.tables import RawTables
+
+    conformed = E.conform_transactions(RawTables(spark, sf001).emr_transactions)
+    store = VersionedTable(spark, str(tmp_path / "history"))
+    silver.replay_into(store, conformed, E.TRANSACTIONS_SPEC)
+    before = store.read()
+    assert len(store.latest()["parts"]) > 1
+    store.compact()
+    assert len(store.latest()["parts"]) == 1
+    after = VersionedTable(spark, store.root).read()
+    assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0
+    assert store.read_current().filter(~F.col("is_current")).count() == 0
+    assert store.read_closed().filter(F.col("is_current")).count() == 0
