@@ -69,16 +69,21 @@ def npi_bronze_rows(index: DataFrame, details: DataFrame) -> DataFrame:
     return codesets.registry_rows(index, details)
 
 
-def bronze_npi(index: DataFrame, details: DataFrame, folder: str) -> DataFrame:
+def bronze_npi(index: DataFrame, details: DataFrame, folder: str, table_name: str | None = None) -> DataFrame:
     """Flatten the registry records of indexed numbers, one snapshot per fetch.
 
-    Each fetch replaces the bronze folder; a fetch with no record leaves
-    bronze as it was. The returned rows are every fetch's rows together.
+    Each fetch replaces the bronze folder (and the catalog table
+    ``table_name``, when given); a fetch with no record leaves bronze as it
+    was. The returned rows are every fetch's rows together.
     """
+    from medledger.sources.sinks import table_save
+
     table = VersionedTable(index.sparkSession, f"{folder}/npi")
     rows = npi_bronze_rows(index, details).checkpoint()
     fetches = [r[0] for r in rows.select("fetched_at").distinct().orderBy("fetched_at").collect()]
     for f in fetches:
-        table.commit(rows.filter(F.col("fetched_at") == F.lit(f)).select(*NPI_BRONZE_COLUMNS),
-                     as_of=f, mode="replace")
+        fetch = rows.filter(F.col("fetched_at") == F.lit(f)).select(*NPI_BRONZE_COLUMNS)
+        table.commit(fetch, as_of=f, mode="replace")
+        if table_name:
+            table_save(table.read(), table_name)
     return rows.select(*NPI_BRONZE_COLUMNS)

@@ -34,3 +34,20 @@ def test_claim_csv_stream_matches_batch_history(spark, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     current = {r.src_claimid: r.paidamount for r in got.filter("is_current").collect()}
     assert current == {"C1": 80.0, "C2": 0.0, "C3": None}
+
+
+def test_replayed_micro_batch_changes_nothing(spark, tmp_path):
+    """A micro-batch run again after a failure inside it leaves the history as it was."""
+    from medledger.streaming.history_streams import _apply_loads
+
+    folder = tmp_path / "hospital2"
+    folder.mkdir()
+    (folder / "claims_2024_03.csv").write_text(HEADER + "\n" + line("C9", "1.00", "2024-03-02") + "\n")
+    batch = spark.read.option("header", True).csv(str(folder)).selectExpr("*", "_metadata.file_path AS file_path")
+    store = VersionedTable(spark, str(tmp_path / "silver"))
+    apply = _apply_loads(store, E.CLAIMS_SPEC, E.conform_claims)
+    apply(batch, 0)
+    first = store.latest()
+    apply(batch, 0)
+    assert store.latest()["seq"] == first["seq"]
+    assert store.read().count() == 1
