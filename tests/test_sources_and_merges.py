@@ -133,3 +133,32 @@ def test_compact_keeps_rows_and_history_split(spark, sf001, tmp_path):
     assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0
     assert store.read_current().filter(~F.col("is_current")).count() == 0
     assert store.read_closed().filter(F.col("is_current")).count() == 0
+
+
+def test_load_log_cutoff_and_reset(spark, tmp_path):
+    from medledger.sources.ingest import LoadLog
+
+    log = LoadLog(spark, str(tmp_path / "log"))
+    assert log.cutoff("hos-a", "dbo.t") is None
+    log.append("hos-a", "dbo.t", 5, "ModifiedDate", "2024-03-01 02:00:00")
+    log.append("hos-a", "dbo.t", 2, "ModifiedDate", "2024-04-01 02:00:00")
+    log.append("hos-b", "dbo.t", 1, "ModifiedDate", "2024-05-01 02:00:00")
+    assert log.cutoff("hos-a", "dbo.t") == dt.datetime(2024, 4, 1, 2)
+    assert LoadLog(spark, str(tmp_path / "log")).read().count() == 3
+    log.reset()
+    assert log.read().count() == 0 and log.cutoff("hos-a", "dbo.t") is None
+
+
+def test_unions_and_evolving_schema(spark, tmp_path):
+    from medledger.sources.ingest import schema_evolve
+    from medledger.sources.tables import union_by_name, union_by_position
+
+    a = spark.createDataFrame([("1", "x")], "id string, v string")
+    b = spark.createDataFrame([("y", "2")], "v string, id string")
+    assert [tuple(r) for r in union_by_name([a, b]).collect()] == [("1", "x"), ("2", "y")]
+    assert [tuple(r) for r in union_by_position([a, b]).collect()] == [("1", "x"), ("y", "2")]
+    a.write.parquet(str(tmp_path / "b=0"))
+    spark.createDataFrame([("3", "z", "new")], "id string, v string, extra string").write.parquet(
+        str(tmp_path / "b=1"))
+    got = sorted((r.id, r.extra) for r in schema_evolve(spark, str(tmp_path)).collect())
+    assert got == [("1", None), ("3", "new")]
