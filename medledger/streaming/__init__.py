@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep silver history and latest versions current."""

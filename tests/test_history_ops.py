@@ -136,3 +136,13 @@ def test_icd_retitle_stays_current_and_compat_drops_it(spark):
     assert got == {"A1": ("new", T1.date(), T2.date(), True), "B2": ("b", T2.date(), T2.date(), True)}
     compat = {r.icd_code: r.is_current_flag for r in silver.silver_icd_codes(leaves, compat=True).collect()}
     assert compat == {"A1": False, "B2": True}
+
+
+def test_hot_key_copies_collapse(spark):
+    """One key holding a third of all rows (repeated copies) still gives one version per change."""
+    hot = [("hot", "A", 1, 1, T1)] * 3000 + [("hot", "B", 1, 2, T2)] * 1000
+    cold = [(f"k{i}", "A", i % 3, 1, T1 if i % 2 else T2) for i in range(8000)]
+    got = history(spark, hot + cold)
+    hot_rows = [r for r in got if r[0] == "hot"]
+    assert hot_rows == [("hot", "A", 1, 1, T1, T2, False), ("hot", "B", 1, 2, T2, T2, True)]
+    assert len(got) == 2 + 8000
