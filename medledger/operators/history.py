@@ -130,14 +130,16 @@ def _stamp(value, stamp_type: str) -> Column:
 # many loads in one job
 # --------------------------------------------------------------------------
 
-def scd2_replay(rows: DataFrame, spec: HistorySpec, load_col: str = "as_of") -> DataFrame:
+def scd2_replay(rows: DataFrame, spec: HistorySpec, load_col: str = "as_of", null_keys: bool = True) -> DataFrame:
     """Full history after applying every load of ``rows`` in ``load_col`` order.
 
     ``rows`` holds the conformed value columns plus ``load_col``, the
     as-of time of the load each row belongs to. The result equals running
     :func:`scd2_merge` once per load, in load order, from an empty table.
     Needs null-safe change tests (the default); otherwise replay the loads
-    with :func:`scd2_replay_loop`.
+    with :func:`scd2_replay_loop`. Without ``null_keys`` only keyed
+    versions are returned; they stay hash-partitioned by the key, so a
+    later join on the key needs no new shuffle of this side.
     """
     if not spec.null_safe or not spec.dedupe_null_keys or spec.null_key_copies != 1:
         raise ValueError("scd2_replay needs null-safe tests and NULL-key dedupe; use scd2_replay_loop")
@@ -160,6 +162,8 @@ def scd2_replay(rows: DataFrame, spec: HistorySpec, load_col: str = "as_of") ->
         nxt.isNull().alias(spec.current),
     )
 
+    if not null_keys:
+        return versions
     nulls = (rows.filter(F.col(key).isNull())
              .groupBy(*cols).agg(F.min(load_col).alias("_first"))
              .select(*cols,

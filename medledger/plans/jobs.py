@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from medledger.operators import codesets, quality
 from medledger.plans import audits, bronze, gold, mart, silver
+from medledger.plans import entities as E
 from medledger.session import pin_utc, work_root
 from medledger.sources import ingest
 from medledger.sources.state import VersionedTable
@@ -178,8 +179,16 @@ def silver_departments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_df(raw: RawTables, as_of=PUBLISH_AS_OF) -> DataFrame:
-    """The transaction fact computed from the raw tables (not written)."""
-    return gold.fact_transactions(silver_transactions_df(raw), as_of)
+    """The transaction fact computed from the raw tables (not written).
+
+    A transaction key is NULL only when its id is (the site of a row is
+    always set by its load), and such rows are quarantined, so the fact is
+    built from the keyed history alone. That history is hash-partitioned by
+    the key, and joins on the key reuse that partitioning.
+    """
+    keyed = silver.history_from_loads(E.conform_transactions(raw.emr_transactions), E.TRANSACTIONS_SPEC,
+                                      null_keys=False)
+    return gold.fact_transactions(keyed, as_of)
 
 
 def dims_df(raw: RawTables, as_of=PUBLISH_AS_OF) -> dict:

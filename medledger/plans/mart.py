@@ -37,6 +37,18 @@ def valid_claims(silver_claims: DataFrame) -> DataFrame:
         "emr_datasource", claim_site_to_datasource("datasource"))
 
 
+def matches_fact(fact: DataFrame, tx: str, ds: str) -> Column:
+    """A claim side (columns ``tx``, ``ds``) matches a fact row when both parts are equal.
+
+    The equality on the fact's own key (``<id>-<site>``) is the join key, so
+    the fact keeps its partitioning by that key; the exact pair test is a
+    further join condition, since different pairs can spell the same key.
+    """
+    key = F.concat(F.col(tx), F.lit("-"), F.col(ds))
+    pair = F.coalesce((fact["src_transactionid"] == F.col(tx)) & (fact["datasource"] == F.col(ds)), F.lit(False))
+    return (fact["transactionid_key"] == key) & pair
+
+
 # --------------------------------------------------------------------------
 # star join
 # --------------------------------------------------------------------------
@@ -88,8 +100,7 @@ def claims_per_transaction(claims: DataFrame) -> DataFrame:
 def payment_fact(fact: DataFrame, claims: DataFrame) -> DataFrame:
     """Each transaction's charge split into payor paid, patient paid and adjustment."""
     per_tx = claims_per_transaction(claims)
-    j = fact.join(per_tx, (fact["src_transactionid"] == per_tx["_tx"]) & (fact["datasource"] == per_tx["_ds"]),
-                  "left")
+    j = fact.join(per_tx, matches_fact(fact, "_tx", "_ds"), "left")
     charge = money("amount")
     return j.select(
         "transactionid_key", "datasource",
@@ -130,9 +141,11 @@ def claim_reconciliation(fact: DataFrame, claims: DataFrame) -> DataFrame:
     c = valid_claims(claims).filter(F.col("claimid_key").isNotNull()).select(
         "claimid_key", "transactionid", "datasource", "emr_datasource",
         F.col("claimamount").cast("decimal(18,2)").alias("claim_amount"))
-    f = fact.select(F.col("src_transactionid").alias("_tx"), F.col("datasource").alias("_ds"),
+    f = fact.select("transactionid_key", "src_transactionid", "datasource",
                     F.col("amount").cast("decimal(18,2)").alias("_amount"), F.lit(True).alias("_hit"))
-    j = c.join(f, (c["transactionid"] == f["_tx"]) & (c["emr_datasource"] == f["_ds"]), "left")
+    c = c.withColumnRenamed("datasource", "_claim_site")
+    j = c.join(f, matches_fact(f, "transactionid", "emr_datasource"), "left") \
+        .drop("src_transactionid", "datasource").withColumnRenamed("_claim_site", "datasource")
     differs = (F.col("claim_amount").isNull() | F.col("_amount").isNull()
                | (F.col("claim_amount") != F.col("_amount")))
     per_claim = j.groupBy("claimid_key", "transactionid", "datasource", "claim_amount").agg(
@@ -150,7 +163,7 @@ def claim_reconciliation(fact: DataFrame, claims: DataFrame) -> DataFrame:
 def unclaimed_transactions(fact: DataFrame, claims: DataFrame) -> DataFrame:
     """Fact transactions that no valid current claim covers."""
     c = valid_claims(claims).select(F.col("transactionid").alias("_tx"), F.col("emr_datasource").alias("_ds"))
-    out = fact.join(c, (fact["src_transactionid"] == c["_tx"]) & (fact["datasource"] == c["_ds"]), "left_anti")
+    out = fact.join(c, matches_fact(fact, "_tx", "_ds"), "left_anti")
     return out.select("transactionid_key", "datasource", "servicedate", "amount", "claimid")
 
 

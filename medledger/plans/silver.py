@@ -31,9 +31,9 @@ from medledger.sources.state import VersionedTable, instant
 # --------------------------------------------------------------------------
 
 
-def history_from_loads(rows: DataFrame, spec: HistorySpec) -> DataFrame:
+def history_from_loads(rows: DataFrame, spec: HistorySpec, null_keys: bool = True) -> DataFrame:
     """Every version after replaying all loads in ``rows`` (one ``as_of`` per load)."""
-    return scd2_replay(rows, spec, E.LOAD).select(*spec.output_columns)
+    return scd2_replay(rows, spec, E.LOAD, null_keys).select(*spec.output_columns)
 
 
 def apply_load(store: VersionedTable, batch: DataFrame, spec: HistorySpec, as_of) -> dict | None:
