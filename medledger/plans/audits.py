@@ -221,3 +221,26 @@ def encounter_transaction_gaps(silver_encounters: DataFrame, fact: DataFrame) ->
     return out.select(F.col("_ds").alias("datasource"),
                       F.coalesce("encounters_without_transactions", F.lit(0)).alias("encounters_without_transactions"),
                       F.coalesce("transactions_without_encounter", F.lit(0)).alias("transactions_without_encounter"))
+
+
+def silver_load_report(histories: dict) -> DataFrame:
+    """Per entity and load: versions inserted, versions closed and NULL-key rows added.
+
+    ``histories`` maps an entity name to ``(history, spec)``. Each version
+    counts once at its insert time and, when closed, once at its closing
+    time; everything is a fixed-size aggregate per (entity, load).
+    """
+    parts = []
+    for name, (df, spec) in histories.items():
+        ins = df.select(F.lit(name).alias("entity"), F.col(spec.inserted).cast("timestamp").alias("load_time"),
+                        F.lit(1).alias("_ins"), F.lit(0).alias("_closed"),
+                        F.col(spec.key).isNull().cast("int").alias("_null"))
+        closed = df.filter(~F.col(spec.current)).select(
+            F.lit(name).alias("entity"), F.col(spec.modified).cast("timestamp").alias("load_time"),
+            F.lit(0).alias("_ins"), F.lit(1).alias("_closed"), F.lit(0).alias("_null"))
+        parts += [ins, closed]
+    rows = reduce(DataFrame.unionByName, parts)
+    return rows.groupBy("entity", "load_time").agg(
+        F.sum("_ins").cast("bigint").alias("versions_inserted"),
+        F.sum("_closed").cast("bigint").alias("versions_closed"),
+        F.sum("_null").cast("bigint").alias("null_key_rows_added"))

@@ -625,3 +625,17 @@ def encounter_transaction_gaps(spark: SparkSession, root: str) -> DataFrame:
 def payor_first_pass_yield(spark: SparkSession, root: str) -> DataFrame:
     """Per payor and claim month: share of claims paid without ever being denied or rejected."""
     return mart.payor_first_pass_yield(silver_claims_df(RawTables(spark, root)))
+
+
+@job
+def silver_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per silver entity and load: versions inserted, versions closed and NULL-key rows added."""
+    raw = RawTables(spark, root)
+    return audits.silver_load_report({
+        "patients": (silver_patients_df(raw), E.PATIENTS_SPEC),
+        "encounters": (silver_encounters_df(raw), E.ENCOUNTERS_SPEC),
+        "transactions": (silver_transactions_df(raw), E.TRANSACTIONS_SPEC),
+        "claims": (silver_claims_df(raw), E.CLAIMS_SPEC),
+        "cpt_codes": (silver_cpt_df(raw), E.CPT_SPEC),
+        "npi": (silver_npi_df(raw), E.NPI_SPEC),
+    })
