@@ -68,3 +68,16 @@ def test_scans_read_only_needed_columns(spark, sf001):
     df = jobs.monthly_revenue(spark, sf001)
     text = plan(df)
     assert "ReadSchema" in text
+
+
+def test_claim_join_reuses_fact_partitioning(spark, sf001):
+    """Without broadcasts the payment join reads the fact as the history window left it."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(jobs.payment_fact(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    join = text.find("SortMergeJoin")
+    window = text.find("Window", join)
+    assert join >= 0 and window > join
+    assert "Exchange" not in text[join:window], "the fact side of the claim join must not be re-shuffled"
