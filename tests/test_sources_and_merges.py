@@ -162,3 +162,21 @@ def test_unions_and_evolving_schema(spark, tmp_path):
         str(tmp_path / "b=1"))
     got = sorted((r.id, r.extra) for r in schema_evolve(spark, str(tmp_path)).collect())
     assert got == [("1", None), ("3", "new")]
+
+
+def test_two_refresh_runs_on_one_folder_publish_the_same_fact(spark, sf001, tmp_path):
+    """The second run copies only changed rows (overlapping the first) and publishes the same fact."""
+    from medledger.plans import jobs
+    from medledger.plans.pipeline import full_refresh
+    from medledger.sources.tables import RawTables
+
+    raw = RawTables(spark, sf001)
+    folder = str(tmp_path / "refresh")
+    first = {r.step: r for r in full_refresh(spark, raw, folder, jobs.emr_reader, "2024-04-01 02:00:00").collect()}
+    second = {r.step: r for r in full_refresh(spark, raw, folder, jobs.emr_reader, "2024-04-02 02:00:00").collect()}
+    assert all(r.status == "ok" for r in list(first.values()) + list(second.values()))
+    log = VersionedTable(spark, f"{folder}/audit/load_logs").read()
+    assert log.count() == 2 * jobs.active_load_plan(spark, sf001).count()
+    fact = VersionedTable(spark, second["gold.fact_transactions"].location).read().drop("refreshed_at")
+    want = jobs.fact_df(raw).drop("refreshed_at")
+    assert fact.exceptAll(want).count() == 0 and want.exceptAll(fact).count() == 0
