@@ -1,6 +1,8 @@
 """The end-to-end refresh: ingestion, bronze, silver and gold in dependency order.
 
-Each step is a Spark job that writes a new state of its table. A step
+Each step is a Spark job that writes a new state of its table. A history
+is backfilled in one pass on its first run; later runs into the same
+folder merge only the loads after the last one applied. A step
 runs only when every step it reads from succeeded; otherwise it is
 reported as skipped and the table keeps its previous state, so a failed
 input never publishes a half-refreshed mart. The report lists every step
@@ -14,6 +16,8 @@ import traceback
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medledger.operators.codesets import registry_rows
+from medledger.operators.conform import normalize_columns
 from medledger.plans import bronze, gold, silver
 from medledger.plans import entities as E
 from medledger.sources import ingest
@@ -91,9 +95,17 @@ def full_refresh(spark: SparkSession, raw: RawTables, folder: str, reader_for, a
         t.commit(df, as_of=as_of)
         return t
 
-    def history(name: str, df: DataFrame, spec) -> VersionedTable:
+    def history(name: str, conformed: DataFrame, spec) -> VersionedTable:
+        """Backfill a history on its first run; later runs merge only loads after the last one."""
         t = store(name)
-        silver.write_history(t, df, spec)
+        last = t.last_as_of()
+        if last is None:
+            newest = conformed.agg(F.max(E.LOAD)).first()[0]
+            segment = F.when(F.col(spec.current), F.lit("current")).otherwise(F.lit("closed"))
+            t.commit(silver.history_from_loads(conformed, spec), as_of=newest, segment=segment)
+        else:
+            newer = conformed.filter(F.col(E.LOAD) > F.lit(last).cast("timestamp"))
+            silver.replay_into(t, newer, spec)
         return t
 
     def landed(name: str, fn) -> VersionedTable:
@@ -112,21 +124,19 @@ def full_refresh(spark: SparkSession, raw: RawTables, folder: str, reader_for, a
     run.step("bronze.npi", [], lambda: landed("npi", lambda r: bronze.bronze_npi(raw.npi_index, raw.npi_details, r)))
 
     run.step("silver.patients", ["bronze.patients"], lambda b: history(
-        "silver/patients", silver.history_from_loads(E.conform_patient_rows(b), E.PATIENTS_SPEC), E.PATIENTS_SPEC))
+        "silver/patients", E.conform_patient_rows(b), E.PATIENTS_SPEC))
     run.step("silver.encounters", ["bronze.encounters"], lambda b: history(
-        "silver/encounters", silver.history_from_loads(E.conform_encounters(b), E.ENCOUNTERS_SPEC),
-        E.ENCOUNTERS_SPEC))
+        "silver/encounters", E.conform_encounters(b), E.ENCOUNTERS_SPEC))
     run.step("silver.transactions", ["bronze.transactions"], lambda b: history(
-        "silver/transactions", silver.history_from_loads(E.conform_transactions(b), E.TRANSACTIONS_SPEC),
-        E.TRANSACTIONS_SPEC))
+        "silver/transactions", E.conform_transactions(b), E.TRANSACTIONS_SPEC))
     # claim months and code files come from the landing files, which carry their names
     run.step("silver.claims", ["bronze.claims"], lambda _: history(
-        "silver/claims", silver.history_from_loads(E.conform_claims(raw.claim_files), E.CLAIMS_SPEC),
-        E.CLAIMS_SPEC))
+        "silver/claims", E.conform_claims(raw.claim_files), E.CLAIMS_SPEC))
     run.step("silver.cptcodes", ["bronze.cpt_codes"], lambda _: history(
-        "silver/cptcodes", silver.silver_cpt_codes(raw.cpt_files), E.CPT_SPEC))
+        "silver/cptcodes", E.conform_cpt(normalize_columns(raw.cpt_files)), E.CPT_SPEC))
     run.step("silver.npi_extract", ["bronze.npi"], lambda _: history(
-        "silver/npi_extract", silver.silver_npi(raw.npi_index, raw.npi_details), E.NPI_SPEC))
+        "silver/npi_extract", registry_rows(raw.npi_index, raw.npi_details).select(
+            *E.NPI_COLUMNS, F.col("fetched_at").alias(E.LOAD)), E.NPI_SPEC))
     run.step("silver.icd_codes", ["bronze.icd_codes"],
              lambda _: snapshot("silver/icd_codes", silver.silver_icd_from_nodes(raw.icd_nodes)))
     run.step("silver.providers", ["bronze.providers"],

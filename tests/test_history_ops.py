@@ -146,3 +146,21 @@ def test_hot_key_copies_collapse(spark):
     hot_rows = [r for r in got if r[0] == "hot"]
     assert hot_rows == [("hot", "A", 1, 1, T1, T2, False), ("hot", "B", 1, 2, T2, T2, True)]
     assert len(got) == 2 + 8000
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_backfill_then_incremental_equals_replay(spark, request, which, tmp_path):
+    """A history backfilled in one pass and then given the next load equals a full replay."""
+    from medledger.plans import entities as E
+    from medledger.sources.tables import RawTables
+
+    conformed = E.conform_claims(RawTables(spark, request.getfixturevalue(which)).claim_files)
+    loads = silver.load_times(conformed)
+    early = conformed.filter(F.col("as_of") < loads[-1])
+    store = VersionedTable(spark, str(tmp_path / "claims"))
+    segment = F.when(F.col("is_current"), F.lit("current")).otherwise(F.lit("closed"))
+    store.commit(silver.history_from_loads(early, E.CLAIMS_SPEC), as_of=loads[-2], segment=segment)
+    silver.replay_into(store, conformed.filter(F.col("as_of") > loads[-2]), E.CLAIMS_SPEC)
+    got = store.read().select(*E.CLAIMS_SPEC.output_columns)
+    want = silver.history_from_loads(conformed, E.CLAIMS_SPEC)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
