@@ -20,6 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 BLOCK_WORDS = 128
 SHARD_SLOTS = 4096
+SLOTS_PER_TASK = 25 * SHARD_SLOTS
 ROUNDS = 12
 
 
@@ -82,7 +83,8 @@ def mixed_slots(plan: DataFrame, seed: int = 0, shard_slots: int = SHARD_SLOTS)
     """The mix: one row per slot with its ``shard``, the ``number`` of its source and the ``block`` it takes."""
     total = plan.agg(F.coalesce(F.sum("slots"), F.lit(0))).first()[0]
     ranges = plan.where("slots > 0").select("number", "blocks", "slots", "first_slot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(shard_slots).cast("long"))).alias("begin"))
-    turns = ranges.repartition("number", "begin").select("*", F.explode(F.sequence("begin", F.least(F.col("begin") + shard_slots, F.col("slots")) - 1)).alias("turn"))
+    tasks = -(-total // SLOTS_PER_TASK) or 1
+    turns = ranges.repartition(tasks, "number", "begin").select("*", F.explode(F.sequence("begin", F.least(F.col("begin") + shard_slots, F.col("slots")) - 1)).alias("turn"))
     slot = permuted(F.col("first_slot") + F.col("turn"), F.lit(max(total, 1)).cast("long"), F.lit(seed))
     block = permuted(F.col("turn") % F.col("blocks"), F.col("blocks"), F.col("number"), F.floor(F.col("turn") / F.col("blocks")), F.lit(seed))
     return turns.select(slot.alias("slot"), "number", block.alias("block")).withColumn("shard", F.floor(F.col("slot") / shard_slots))
@@ -108,7 +110,8 @@ def mix_sources(df: DataFrame, key: str = "doc_id", text: str = "text", source:
     work_root(df.sparkSession)
     packed = packed_documents(df, key, text, source)
     plan = mix_plan(source_targets(packed), block_words).checkpoint()
-    times = mixed_slots(plan, seed).groupBy("number", "block").agg(F.count("*").alias("times"))
+    # Spark can't foresee how many slots a source has, and would take the table for one small enough to broadcast
+    times = mixed_slots(plan, seed).groupBy("number", "block").agg(F.count("*").alias("times")).hint("merge")
     pieces = mixed_pieces(packed, plan, block_words).join(times, ["number", "block"], "left")
     times = F.coalesce("times", F.lit(0))
     first = F.col("block") == F.floor(F.col("start") / block_words)
