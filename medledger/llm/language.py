@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medledger.llm.batches import with_batch_columns
+from medledger.llm.samples import labelled_passages
 
 UNDETERMINED = "und"
 
@@ -65,8 +66,8 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centroids
 
 
-def train_language_model(labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", sample: int = 3000,
-                         sample_chars: int = 4000, buckets: int = 8192, clusters: int = 4, floor_share: float = 0.5) -> LanguageModel:
+def train_language_model(labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", sample: int = 2000,
+                         sample_chars: int = 3000, buckets: int = 4096, clusters: int = 4, floor_share: float = 0.5) -> LanguageModel:
     """Fit centroids on a bounded sample of the labelled texts.
 
     The sample holds the ``sample`` rows whose ``key`` hashes lowest, each with a passage of at most
@@ -74,19 +75,15 @@ def train_language_model(labelled: DataFrame, key: str = "doc_id", text: str = "
     language teach nothing; without any rows the model knows no language. ``floor_share`` of the
     lowest cosine that a sampled text reaches to its own language is the least that is accepted.
     """
-    room = F.greatest(F.length(text) - sample_chars, F.lit(0)) + 1
-    passage = F.substring(F.col(text), (F.pmod(F.xxhash64(key, F.lit(1)), room) + 1).cast("int"), F.lit(sample_chars))
-    rows = (labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-            .select(F.xxhash64(key).alias("h"), passage.alias("t"), F.col(language).alias("l"))
-            .orderBy("h", "l", "t").limit(sample).collect())
+    rows = labelled_passages(labelled, key, text, language, sample, sample_chars)
     rows = [r for r in rows if any(map(str.isalpha, r.t))]
     if not rows:
         return LanguageModel(np.ones(buckets), np.zeros((0, buckets)), [], 0.0)
     counts = np.stack([ngram_counts(r.t, buckets) for r in rows]).astype(np.float32)
     idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(0))) + 1
-    vectors = np.log1p(counts) * idf
+    vectors = np.log1p(counts) * idf.astype(np.float32)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    labels = np.array([r.l for r in rows])
+    labels = np.array([r.label for r in rows])
     centroids, languages = [], []
     for name in sorted(set(labels)):
         own = _cluster(vectors[labels == name], clusters)

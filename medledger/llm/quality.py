@@ -7,9 +7,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from medledger.llm.batches import with_batch_columns
+from medledger.llm.samples import labelled_passages
 
 CHUNK, STRIDE = 16, 4  # bytes seen at once, and bytes from one chunk to the next
 CHANNELS, FILTERS = 6, 24
@@ -104,11 +104,8 @@ def train_quality_network(labelled: DataFrame, key: str = "doc_id", text: str =
     Of a longer text a passage of ``sample_chars`` characters from a hashed place is used. Rows without
     text or label teach nothing.
     """
-    room = F.greatest(F.length(text) - sample_chars, F.lit(0)) + 1
-    passage = F.substring(F.col(text), (F.pmod(F.xxhash64(key, F.lit(1)), room) + 1).cast("int"), F.lit(sample_chars))
-    rows = (labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(F.xxhash64(key).alias("h"), passage.alias("t"), F.col(label).cast("int").alias("y"))
-            .orderBy("h", "y", "t").limit(sample).collect())
-    return fit_network([r.t for r in rows], [r.y for r in rows])
+    rows = labelled_passages(labelled, key, text, label, sample, sample_chars)
+    return fit_network([r.t for r in rows], [int(r.label) for r in rows])
 
 
 def score_quality(df: DataFrame, network: QualityNetwork, text: str = "text", score: str = "score", drop_text: bool = False) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from medledger.llm.batches import share_package
 from medledger.llm.components import connected_components
+from medledger.llm.samples import hashed_sample
 from medledger.llm.vectors import is_usable, matrix
 from medledger.session import work_root
 
@@ -49,7 +50,7 @@ def _fit_cells(vectors: DataFrame) -> dict[int, np.ndarray]:
     cells = {}
     for size in vectors.groupBy("length").count().collect():
         k = min(MOST_CELLS, -(-size["count"] // CELL_ROWS))
-        sample = vectors.where(F.col("length") == size.length).orderBy(F.xxhash64("node"), "node").limit(k * SAMPLE_PER_CELL).select("vector").toArrow()
+        sample = hashed_sample(vectors.where(F.col("length") == size.length).select("node", "vector"), ["node"], k * SAMPLE_PER_CELL).toArrow()
         cells[size.length] = spherical_kmeans(_unit(matrix(sample["vector"])), k)
     return cells
 
