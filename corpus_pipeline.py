@@ -41,9 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts; ``is_reversible`` tells whether decoding the ids gives the text again."""
-    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, vocabulary_path()), vocabulary_path())
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.select(*[c for c in docs.columns if c != "text"], "ids", F.size("ids").alias("n_tokens"), same.alias("is_reversible"))
+    return byte_pairs.encode_texts(docs, vocabulary_path(), check="is_reversible", drop_text=True).withColumn("n_tokens", F.size("ids"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

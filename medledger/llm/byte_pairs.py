@@ -21,7 +21,7 @@ from medledger.llm.batches import with_batch_columns
 # The split pattern that belongs to the vocabulary files; Splitter finds the same pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 1_500_000
 KNOWN_PIECES = 500_000
 WORD_BITS = 256
 NONE = np.int32(2**31 - 1)
@@ -315,26 +315,31 @@ def _vocabulary(df: DataFrame, path: str):
         return df.sparkSession.sparkContext.broadcast(f.read())
 
 
-def encode_texts(df: DataFrame, vocabulary_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode_texts(df: DataFrame, vocabulary_path: str, text: str = "text", ids: str = "ids", check: str | None = None, drop_text: bool = False) -> DataFrame:
     """``df`` with the array column ``ids``: the token ids of each whole text, without special tokens.
 
     The vocabulary file is read where the job is submitted and sent to each executor once (about
-    a megabyte). A null or empty text has no tokens. Rows are independent: repeats are encoded
-    each time, an empty table gives an empty one, and an existing column ``ids`` is replaced.
+    a megabyte). With ``check``, a boolean column of that name tells whether decoding the ids gives the
+    text again. A null or empty text has no tokens. Rows are independent: repeats are encoded
+    each time, an empty table gives an empty one, and existing columns of these names are replaced.
     """
     shared = _vocabulary(df, vocabulary_path)
 
     def make():
         coder = _coder(shared.value)
 
-        def compute(texts: pa.Array) -> list:
-            found, counts = coder.encode([t or "" for t in texts.to_pylist()])
+        def compute(column: pa.Array) -> list:
+            texts = [t or "" for t in column.to_pylist()]
+            found, counts = coder.encode(texts)
             offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
-            return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.astype(np.int32)))]
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.astype(np.int32)))
+            if not check:
+                return [lists]
+            return [lists, [coder.decode(found[a:b]) == t.encode() for a, b, t in zip(offsets, offsets[1:], texts)]]
 
         return compute
 
-    return with_batch_columns(df, [text], f"{ids} array<int>", make)
+    return with_batch_columns(df, [text], f"{ids} array<int>" + (f", {check} boolean" if check else ""), make, drop_inputs=drop_text)
 
 
 def decode_ids(df: DataFrame, vocabulary_path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
