@@ -26,7 +26,7 @@ def tree_nodes(nodes: DataFrame) -> DataFrame:
                     F.col("_n.code").alias("code"), F.col("_n.title").alias("title")))
 
 
-def tree_walk(nodes: DataFrame, root_suffix: str = ICD_ROOT_SUFFIX, max_depth: int = 256) -> DataFrame:
+def tree_walk(nodes: DataFrame, root_suffix: str = ICD_ROOT_SUFFIX) -> DataFrame:
     """Walk every fetch's tree from its root and return the reached leaves.
 
     A node whose ``child`` is not NULL (even an empty list) is internal and
@@ -34,7 +34,7 @@ def tree_walk(nodes: DataFrame, root_suffix: str = ICD_ROOT_SUFFIX, max_depth: i
     ``depth`` (links from the root) and ``ancestor_codes`` (codes on the
     path, root first, leaf excluded, NULL codes skipped). Leaves without a
     code or title are returned too; callers filter them. Raises
-    :class:`TreeError` on a missing node, a cycle or passing ``max_depth``.
+    :class:`TreeError` on a missing node or a cycle.
     """
     n = tree_nodes(nodes)
     spark = nodes.sparkSession
@@ -44,7 +44,6 @@ def tree_walk(nodes: DataFrame, root_suffix: str = ICD_ROOT_SUFFIX, max_depth: i
                         F.array().cast("array<string>").alias("ancestor_codes")))
     node_cols = n.select("fetched_at", "url", F.struct("child", "code", "title").alias("_node"))
     leaves = []
-    depth = 0
     while True:
         level = frontier.join(node_cols, ["fetched_at", "url"], "left")
         level = level.withColumn("_cycle", F.array_contains("path", F.col("url")))
@@ -60,8 +59,6 @@ def tree_walk(nodes: DataFrame, root_suffix: str = ICD_ROOT_SUFFIX, max_depth: i
             raise TreeError(f"{stats['missing']} child links name no node of their fetch")
         if stats["cycles"]:
             raise TreeError("the child links form a cycle")
-        if depth > max_depth:
-            raise TreeError(f"tree deeper than {max_depth} levels")
         leaves.append(level.filter(F.col("_node.child").isNull()).select(
             "fetched_at", "url", F.col("_node.code").alias("code"), F.col("_node.title").alias("title"),
             "depth", "ancestor_codes"))
@@ -75,7 +72,6 @@ def tree_walk(nodes: DataFrame, root_suffix: str = ICD_ROOT_SUFFIX, max_depth: i
             F.when(code.isNull(), F.col("ancestor_codes"))
              .otherwise(F.concat("ancestor_codes", F.array(code))).alias("ancestor_codes"),
         )
-        depth += 1
     if not leaves:
         return spark.createDataFrame(
             [], "fetched_at timestamp, url string, code string, title string, depth int, ancestor_codes array<string>")

@@ -105,15 +105,17 @@ def differs(new_cols, old_cols, null_safe: bool = True) -> Column:
     return reduce(lambda a, b: a | b, tests)
 
 
-def detect_changes(history: DataFrame, batch: DataFrame, key: str, tracked, null_safe: bool = True) -> DataFrame:
+def detect_changes(history: DataFrame, batch: DataFrame, key: str, tracked, null_safe: bool = True,
+                   current: str = "is_current") -> DataFrame:
     """Pair each batch row with the current version of its key.
 
     Returns the batch rows with ``has_current`` (a current version exists)
     and ``changed`` (some tracked column differs from it). With
     ``null_safe`` false a change to or from NULL is not seen, as with ``<>``.
+    ``current`` names the history's flag for current versions.
     """
     tracked = list(tracked)
-    cur = history.filter(F.col("is_current") if "is_current" in history.columns else F.lit(True))
+    cur = history.filter(F.col(current))
     h = cur.select(F.col(key).alias("_h_key"), *[F.col(c).alias(f"_h_{c}") for c in tracked])
     j = batch.join(h, batch[key] == F.col("_h_key"), "left")
     has = F.col("_h_key").isNotNull()
@@ -295,12 +297,22 @@ def scd2_expire(history: DataFrame, batch: DataFrame, spec: HistorySpec, as_of)
 
 
 def scd2_insert(history: DataFrame, batch: DataFrame, spec: HistorySpec, as_of) -> DataFrame:
-    """Insert batch rows whose key has no current version (an anti-join), stamped ``as_of``."""
+    """Insert batch rows whose key has no current version (an anti-join), stamped ``as_of``.
+
+    Rows with a NULL key match nothing. They are inserted once per distinct content, or on every run
+    (as often as ``null_key_copies`` says) if the spec doesn't dedupe them.
+    """
     stamp = _stamp(as_of, spec.stamp_type)
     cur = history.filter(F.col(spec.current) & F.col(spec.key).isNotNull()).select(spec.key)
     keyed = latest_per_key(batch.filter(F.col(spec.key).isNotNull()), [spec.key], spec.order_by,
                            list(spec.columns))
-    new = keyed.join(cur, spec.key, "left_anti").select(
+    unkeyed = batch.filter(F.col(spec.key).isNull()).select(*spec.columns)
+    if spec.dedupe_null_keys:
+        known = history.filter(F.col(spec.key).isNull()).select(*spec.columns)
+        unkeyed = unkeyed.distinct().exceptAll(known.distinct())
+    else:
+        unkeyed = reduce(DataFrame.unionAll, [unkeyed] * spec.null_key_copies)
+    new = keyed.join(cur, spec.key, "left_anti").select(*spec.columns).unionByName(unkeyed).select(
         *spec.columns, stamp.alias(spec.inserted), stamp.alias(spec.modified),
         F.lit(True).alias(spec.current))
     return history.unionByName(new)
@@ -345,10 +357,10 @@ def upsert(target: DataFrame | None, batch: DataFrame, key: str, compare, update
     b = batch.select(*[F.col(c).alias(f"b_{c}") for c in batch.columns])
     if target is None:
         return b.select(*[insert.get(c, F.col(f"b_{c}")).alias(c) for c in cols])
-    t = target.select(*[F.col(c).alias(f"t_{c}") for c in cols])
-    j = t.join(b, F.col(f"t_{key}") == F.col(f"b_{key}"), "full_outer")
-    has_t = F.col(f"t_{key}").isNotNull()
-    has_b = F.col(f"b_{key}").isNotNull()
+    t = target.select(*[F.col(c).alias(f"t_{c}") for c in cols], F.lit(True).alias("_in_target"))
+    j = t.join(b.withColumn("_in_batch", F.lit(True)), F.col(f"t_{key}") == F.col(f"b_{key}"), "full_outer")
+    has_t = F.col("_in_target").isNotNull()
+    has_b = F.col("_in_batch").isNotNull()
     changed = has_t & has_b & differs([F.col(f"b_{c}") for c in compare],
                                       [F.col(f"t_{c}") for c in compare])
     out = []

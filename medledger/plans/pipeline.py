@@ -46,7 +46,7 @@ class Run:
         try:
             table = fn(*[self.outputs[d].read() for d in deps])
         except Exception as exc:
-            self.report.append((name, "failed", None, None, f"{type(exc).__name__}: {exc}"[:500]))
+            self.report.append((name, "failed", None, None, f"{type(exc).__name__}: {exc}"))
             traceback.print_exc()
             return None
         self.outputs[name] = table

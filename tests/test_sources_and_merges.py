@@ -180,3 +180,24 @@ def test_two_refresh_runs_on_one_folder_publish_the_same_fact(spark, sf001, tmp_
     fact = VersionedTable(spark, second["gold.fact_transactions"].location).read().drop("refreshed_at")
     want = jobs.fact_df(raw).drop("refreshed_at")
     assert fact.exceptAll(want).count() == 0 and want.exceptAll(fact).count() == 0
+
+
+def test_changes_are_sought_among_the_named_current_versions(spark):
+    hist = spark.createDataFrame([("x", "A", False), ("x", "B", True), ("y", "A", False)], "k string, a string, is_current_flag boolean")
+    found = detect_changes(hist, batch(spark, [("x", "B"), ("y", "A")]), "k", ["a"], current="is_current_flag").collect()
+    assert sorted((r.k, r.has_current, r.changed) for r in found) == [("x", True, False), ("y", False, False)]
+
+
+def test_insert_keeps_rows_without_a_key(spark):
+    hist = scd2_merge(None, batch(spark, [("x", "A"), (None, "A")]), SPEC, T1)
+    b = batch(spark, [("x", "A"), (None, "A"), (None, "B"), (None, "B")])
+    once = scd2_insert(hist, b, SPEC, T2)
+    assert sorted((r.k or "", r.a) for r in once.collect()) == [("", "A"), ("", "B"), ("x", "A")]
+    each_run = scd2_insert(hist, b, SPEC.with_(dedupe_null_keys=False), T2)
+    assert sorted((r.k or "", r.a) for r in each_run.collect()) == [("", "A"), ("", "A"), ("", "B"), ("", "B"), ("x", "A")]
+
+
+def test_upsert_keeps_target_rows_without_a_key(spark):
+    target, b = batch(spark, [(None, "keep"), ("x", "A")]), batch(spark, [(None, "new"), ("x", "B")])
+    out = upsert(target, b, "k", ["a"], {"a": F.col("b_a")})
+    assert sorted((r.k or "", r.a) for r in out.collect()) == [("", "keep"), ("", "new"), ("x", "B")]
