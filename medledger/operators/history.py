@@ -33,9 +33,7 @@ class HistorySpec:
     columns excluded). Within a load a key keeps the row that is largest by
     ``order_by`` (NULL lowest) and then by the remaining columns in order.
     ``tracked`` are the columns whose change opens a new version (default:
-    every value column but the key). A one-load merge whose batch has at
-    most ``broadcast_keys_limit`` keys broadcasts them instead of
-    shuffling every current row (0 disables that path).
+    every value column but the key).
     """
 
     key: str
@@ -49,7 +47,6 @@ class HistorySpec:
     null_safe: bool = True
     dedupe_null_keys: bool = True
     null_key_copies: int = 1
-    broadcast_keys_limit: int = 2_000_000
 
     @property
     def tracked_columns(self) -> tuple[str, ...]:
@@ -176,8 +173,7 @@ def scd2_replay(rows: DataFrame, spec: HistorySpec, load_col: str = "as_of", nul
 
 
 def scd2_replay_loop(rows: DataFrame, spec: HistorySpec, loads, load_col: str = "as_of",
-                     history: DataFrame | None = None, checkpoint: bool = True,
-                     current_rows: int | None = None) -> DataFrame:
+                     history: DataFrame | None = None, checkpoint: bool = True) -> DataFrame:
     """Apply loads one at a time with :func:`scd2_merge` (for compatibility modes).
 
     ``loads`` is the ordered list of load values. Lineage is cut after each
@@ -185,7 +181,7 @@ def scd2_replay_loop(rows: DataFrame, spec: HistorySpec, loads, load_col: str =
     """
     for value in loads:
         batch = rows.filter(F.col(load_col) == F.lit(value)).drop(load_col)
-        history = scd2_merge(history, batch, spec, value, current_rows)
+        history = scd2_merge(history, batch, spec, value)
         if checkpoint:
             history = history.checkpoint()
     return history
@@ -204,15 +200,11 @@ def empty_history(batch: DataFrame, spec: HistorySpec) -> DataFrame:
     ).limit(0)
 
 
-def scd2_merge_parts(current: DataFrame | None, batch: DataFrame, spec: HistorySpec, as_of,
-                     current_rows: int | None = None) -> DataFrame:
+def scd2_merge_parts(current: DataFrame | None, batch: DataFrame, spec: HistorySpec, as_of) -> DataFrame:
     """Apply one load to the current rows.
 
     Returns the new current rows (``is_current`` true) and the versions
     this load closed (false). Earlier closed versions are not touched.
-    ``current_rows`` is the known size of ``current``; when it exceeds
-    ``spec.broadcast_keys_limit`` and the batch's keys do not, the keys are
-    broadcast so untouched current rows skip the shuffle.
     """
     key = spec.key
     cols = list(spec.columns)
@@ -225,17 +217,6 @@ def scd2_merge_parts(current: DataFrame | None, batch: DataFrame, spec: HistoryS
     cur_null = current.filter(F.col(key).isNull())
     new_keyed = latest_per_key(batch.filter(F.col(key).isNotNull()), [key], spec.order_by, cols)
 
-    untouched = None
-    limit = spec.broadcast_keys_limit
-    if limit and current_rows is not None and current_rows > limit and new_keyed.count() <= limit:
-        # A small batch: its keys are broadcast (their count was just checked), so current
-        # rows it does not touch pass through without a shuffle and only touched rows meet
-        # the batch in the full outer join below.
-        keys = F.broadcast(new_keyed.select(F.col(key).alias("_batch_key")))
-        hit = F.col(key) == F.col("_batch_key")
-        untouched = cur_keyed.join(keys, hit, "left_anti")
-        cur_keyed = cur_keyed.join(keys, hit, "left_semi")
-
     h = cur_keyed.select(*[F.col(c).alias(f"h_{c}") for c in spec.output_columns])
     b = new_keyed.select(*[F.col(c).alias(f"b_{c}") for c in cols])
     j = h.join(b, F.col(f"h_{key}") == F.col(f"b_{key}"), "full_outer")
@@ -258,8 +239,6 @@ def scd2_merge_parts(current: DataFrame | None, batch: DataFrame, spec: HistoryS
     )
     emitted = F.array_compact(F.array(F.when(has_h, old), F.when(has_b & (~has_h | changed), new)))
     merged = j.select(F.inline(emitted))
-    if untouched is not None:
-        merged = merged.unionByName(untouched.select(*spec.output_columns))
 
     null_batch = batch.filter(F.col(key).isNull())
     if spec.dedupe_null_keys:
@@ -274,15 +253,14 @@ def scd2_merge_parts(current: DataFrame | None, batch: DataFrame, spec: HistoryS
     return merged.unionByName(cur_null.select(*spec.output_columns)).unionByName(null_new)
 
 
-def scd2_merge(history: DataFrame | None, batch: DataFrame, spec: HistorySpec, as_of,
-               current_rows: int | None = None) -> DataFrame:
+def scd2_merge(history: DataFrame | None, batch: DataFrame, spec: HistorySpec, as_of) -> DataFrame:
     """Full history after applying one load: closed rows plus :func:`scd2_merge_parts`."""
     if history is None:
         return scd2_merge_parts(None, batch, spec, as_of)
     closed = history.filter(~F.col(spec.current))
     current = history.filter(F.col(spec.current))
     return closed.select(*spec.output_columns).unionByName(
-        scd2_merge_parts(current, batch, spec, as_of, current_rows))
+        scd2_merge_parts(current, batch, spec, as_of))
 
 
 def scd2_expire(history: DataFrame, batch: DataFrame, spec: HistorySpec, as_of) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each step is a Spark job that writes a new state of its table. A history
 is backfilled in one pass on its first run; later runs into the same
-folder merge only the loads after the last one applied. A step
+folder apply the loads that are new or have gained rows since. A step
 runs only when every step it reads from succeeded; otherwise it is
 reported as skipped and the table keeps its previous state, so a failed
 input never publishes a half-refreshed mart. The report lists every step
@@ -96,17 +96,11 @@ def full_refresh(spark: SparkSession, raw: RawTables, folder: str, reader_for, a
         return t
 
     def history(name: str, conformed: DataFrame, spec) -> VersionedTable:
-        """Backfill a history on its first run; later runs merge only loads after the last one."""
+        """Backfill a history on its first run; later runs apply only loads that are new or have gained rows."""
         t = store(name)
-        last = t.last_as_of()
-        if last is None:
-            newest = conformed.agg(F.max(E.LOAD)).first()[0]
-            segment = F.when(F.col(spec.current), F.lit("current")).otherwise(F.lit("closed"))
-            t.commit(silver.history_from_loads(conformed, spec), as_of=newest, segment=segment)
-        else:
-            newer = conformed.filter(F.col(E.LOAD) > F.lit(last).cast("timestamp"))
-            silver.replay_into(t, newer, spec)
-        return t
+        if t.latest() is None:
+            return silver.replay_keys(t, conformed, spec, silver.load_marks(conformed, spec))
+        return silver.replay_into(t, conformed, spec)
 
     def landed(name: str, fn) -> VersionedTable:
         fn(bronze_root)

@@ -1,14 +1,14 @@
 """Silver pipelines: conform, flag and keep history for each entity.
 
 History tables are computed with :func:`scd2_replay` when all loads are
-at hand (a backfill), or with :func:`apply_load` one load at a time
-against a :class:`VersionedTable` (an incremental run, a stream
+at hand (a backfill), or with :func:`replay_into` against a
+:class:`VersionedTable` as loads arrive (an incremental run, a stream
 micro-batch, a rerun after a failure).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medledger.functions.exprs import source_key
@@ -24,7 +24,7 @@ from medledger.operators.history import (
 )
 from medledger.operators.quality import quarantine_flag
 from medledger.plans import entities as E
-from medledger.sources.state import VersionedTable, instant
+from medledger.sources.state import VersionedTable, instant, iso
 
 # --------------------------------------------------------------------------
 # history entities
@@ -36,23 +36,24 @@ def history_from_loads(rows: DataFrame, spec: HistorySpec, null_keys: bool = Tru
     return scd2_replay(rows, spec, E.LOAD, null_keys).select(*spec.output_columns)
 
 
-def apply_load(store: VersionedTable, batch: DataFrame, spec: HistorySpec, as_of) -> dict | None:
-    """Merge one load into a stored history and commit it as a new state.
+def apply_load(store: VersionedTable, batch: DataFrame, spec: HistorySpec, as_of, mark: str | None = None) -> dict | None:
+    """Merge one whole load into a stored history and commit it as a new state.
 
-    A load whose ``as_of`` is not after the last committed one was already
-    applied, so it is skipped: replaying a load changes nothing.
-    Returns the new manifest, or None when skipped.
+    Loads come in order: one whose ``as_of`` is not after the last committed one was already
+    applied, so it is skipped and None returned. Where a load may come late or in pieces, use
+    :func:`replay_into`. ``mark`` is noted as the state of this load (see :func:`load_marks`).
     """
     last = store.last_as_of()
     if last is not None and instant(as_of) <= instant(last):
         return None
-    current = store.read_current()
-    m = store.latest()
-    # the last run's written rows bound the current rows without running a job
-    size = None if m is None else m.get("rows_written")
-    rows = scd2_merge_parts(current, batch.select(*spec.columns), spec, as_of, size)
-    segment = F.when(F.col(spec.current), F.lit("current")).otherwise(F.lit("closed"))
-    return store.commit(rows.select(*spec.output_columns), as_of=as_of, segment=segment)
+    rows = scd2_merge_parts(store.read_current(), batch.select(*spec.columns), spec, as_of)
+    return store.commit(rows.select(*spec.output_columns), as_of=as_of, segment=segment_of(spec), mode="history",
+                        applied={iso(as_of): mark} if mark else None)
+
+
+def segment_of(spec: HistorySpec) -> Column:
+    """Whether a version belongs to the current or the closed rows of a stored history."""
+    return F.when(F.col(spec.current), F.lit("current")).otherwise(F.lit("closed"))
 
 
 def load_times(rows: DataFrame) -> list:
@@ -60,10 +61,56 @@ def load_times(rows: DataFrame) -> list:
     return [r[0] for r in rows.select(E.LOAD).distinct().orderBy(E.LOAD).collect()]
 
 
-def replay_into(store: VersionedTable, rows: DataFrame, spec: HistorySpec) -> VersionedTable:
-    """Apply every load of ``rows`` to ``store``, one committed state per load."""
-    for t in load_times(rows):
-        apply_load(store, rows.filter(F.col(E.LOAD) == F.lit(t)).drop(E.LOAD), spec, t)
+def in_loads(loads: list) -> Column:
+    """Whether a row belongs to one of ``loads``; None stands for rows without a load time."""
+    known = F.col(E.LOAD).isin([t for t in loads if t is not None])
+    return F.coalesce(known, F.lit(False)) | F.col(E.LOAD).isNull() if None in loads else known
+
+
+def load_marks(rows: DataFrame, spec: HistorySpec) -> dict:
+    """Row count and checksum of each load in ``rows``; they differ once a load has gained rows."""
+    checksum = F.sum(F.xxhash64(*spec.columns).cast("decimal(38,0)"))
+    found = rows.groupBy(E.LOAD).agg(F.count(F.lit(1)).alias("n"), checksum.alias("sum")).orderBy(E.LOAD)
+    return {r[0]: f"{r['n']}:{r['sum']}" for r in found.collect()}
+
+
+def replay_into(store: VersionedTable, landed: DataFrame, spec: HistorySpec, loads: list | None = None) -> VersionedTable:
+    """Bring a stored history up to date with all ``landed`` rows, in whatever order they arrived.
+
+    Loads after the last applied one are merged one by one. If an earlier load is new or has gained
+    rows, the keys in it are replayed over all their landed rows, and their versions swapped in.
+    Either way the history equals one pass over ``landed``; the same rows again change nothing.
+    ``loads`` names the only loads that can have changed, which spares a look at the others.
+    """
+    landed = landed.select(*spec.columns, E.LOAD)
+    marks = load_marks(landed if loads is None else landed.filter(in_loads(loads)), spec)
+    applied, last = store.applied(), instant(store.last_as_of())
+    changed = [t for t, mark in marks.items() if applied.get(str(iso(t))) != mark]
+    if None in changed or (last is not None and any(instant(t) <= last for t in changed)):
+        return replay_keys(store, landed, spec, {t: marks[t] for t in changed})
+    for t in changed:
+        apply_load(store, landed.filter(F.col(E.LOAD) == F.lit(t)).drop(E.LOAD), spec, t, marks[t])
+    return store
+
+
+def replay_keys(store: VersionedTable, landed: DataFrame, spec: HistorySpec, changed: dict) -> VersionedTable:
+    """Replay every key of the ``changed`` loads (load time to mark) and swap in its versions.
+
+    Without a stored history all keys are replayed. Rows without a key are few and have no versions to
+    close, so they are always taken anew.
+    """
+    stored, key = store.read(), F.col(spec.key)
+    if stored is None:
+        history = history_from_loads(landed, spec)
+    else:
+        keys = landed.filter(in_loads(list(changed)) & key.isNotNull()).select(key.alias("_changed_key")).distinct()
+        hit = key == F.col("_changed_key")
+        touched = landed.join(keys, hit, "left_semi").unionByName(landed.filter(key.isNull()))
+        kept = stored.filter(key.isNotNull()).join(keys, hit, "left_anti")
+        history = kept.unionByName(history_from_loads(touched, spec))
+    times = [instant(t) for t in [*changed, store.last_as_of()] if t is not None]
+    store.commit(history, as_of=max(times, default=None), segment=segment_of(spec),
+                 applied={str(iso(t)): mark for t, mark in changed.items()})
     return store
 
 
@@ -71,8 +118,7 @@ def write_history(store: VersionedTable | None, history: DataFrame, spec: Histor
     """Commit a backfilled history as a new state and return it as read back."""
     if store is None:
         return history
-    segment = F.when(F.col(spec.current), F.lit("current")).otherwise(F.lit("closed"))
-    store.commit(history, as_of=None, segment=segment)
+    store.commit(history, segment=segment_of(spec))
     return store.read()
 
 

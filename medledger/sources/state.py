@@ -1,18 +1,18 @@
-"""Versioned table state on plain Parquet.
+"""Table state on plain Parquet: a new folder per write and one pointer.
 
 Spark has no ``MERGE`` on Parquet, and overwriting a folder that the same
-job reads destroys it. A table here is therefore a list of immutable
-Parquet folders named by a small manifest:
+job reads destroys it. Each write therefore goes to a folder of its own,
+and a small manifest names the folders that make up the table now:
 
-    <root>/data/<run>/segment=current   rows rewritten by each run (current versions)
-    <root>/data/<run>/segment=closed    rows closed by that run, never rewritten
+    <root>/data/run=<run>/...
     <root>/_manifests/<seq>-<run>.json
 
-A run writes its folders first and its manifest last (a hidden file
-renamed into place). Readers take the
-manifest with the highest sequence number, so they never see a run that
-stopped midway: its folders exist but nothing names them. A rerun writes
-under a fresh run id and ignores such leftovers.
+A write may be split by a column into subfolders. That is how a later write
+replaces single partitions, or the current versions of a history but not
+its closed ones. The manifest is written last (a hidden file renamed into
+place), so readers never see a run that stopped midway: its folder exists
+but nothing names it. Nothing is deleted. However many writes a table has,
+it is read by one scan.
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SEGMENT = "segment"
-
+CURRENT = f"{SEGMENT}=current"
+CLOSED = f"{SEGMENT}=closed"
 
 
 def instant(value) -> dt.datetime | None:
@@ -45,7 +46,7 @@ def instant(value) -> dt.datetime | None:
     return dt.datetime(value.year, value.month, value.day, tzinfo=dt.timezone.utc)
 
 
-def _iso(value) -> str | None:
+def iso(value) -> str | None:
     if value is None:
         return None
     if isinstance(value, dt.datetime):
@@ -84,8 +85,9 @@ class VersionedTable:
         """
         if self._known is not None:
             return self._known
-        fs, folder = self._fs(f"{self.root}/_manifests")
-        if not fs.exists(folder):
+        fs, root = self._fs(self.root)
+        _, folder = self._fs(f"{self.root}/_manifests")
+        if not fs.isDirectory(root) or not fs.exists(folder):
             return None
         names = [st.getPath().getName() for st in fs.listStatus(folder)]
         names = sorted(n for n in names if n.endswith(".json") and not n.startswith("."))
@@ -108,172 +110,121 @@ class VersionedTable:
         m = self.latest()
         return None if m is None else T.StructType.fromJson(json.loads(m["schema"]))
 
-    # -- reads -------------------------------------------------------------
-    def _part(self, path: str, segments, schema: T.StructType) -> DataFrame:
-        full = T.StructType(schema.fields + [T.StructField(SEGMENT, T.StringType())])
-        df = self.spark.read.schema(full).parquet(path)
-        return df.filter(df[SEGMENT].isin(*segments)).drop(SEGMENT)
+    def applied(self) -> dict:
+        """The marks of the loads that the latest state holds (see :meth:`commit`)."""
+        m = self.latest()
+        return {} if m is None else m["applied"]
 
-    def _read(self, m: dict, which: str) -> DataFrame:
+    # -- reads -------------------------------------------------------------
+    def _read(self, m: dict, wanted=lambda folder: True) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(m["schema"]))
-        frames = []
-        for part in m["parts"]:
-            path, kind = part.split("|", 1)
-            latest = path == m["current"]
-            if kind.startswith("partitions:"):
-                if which == "closed":
-                    continue
-                col, values = kind[len("partitions:"):].split("=", 1)
-                df = self.spark.read.schema(schema).parquet(path)
-                frames.append(df.filter(df[col].cast("string").isin(*values.split(","))))
-                continue
-            if kind == "snapshot":
-                segs = [] if which == "closed" else ["current"]
-            elif which == "current":
-                segs = ["current"] if latest else []
-            elif which == "closed":
-                segs = ["closed"]
-            else:
-                segs = ["current", "closed"] if latest else ["closed"]
-            if segs:
-                frames.append(self._part(path, segs, schema))
-        if not frames:
+        paths = [f"{part['path']}/{folder}".rstrip("/") for part in m["parts"] for folder in part["folders"] if wanted(folder)]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        reader = self.spark.read.schema(schema)
+        if m["partitioned_by"]:
+            # the column's values stand in the folder names
+            reader = reader.option("basePath", f"{self.root}/data")
+        return reader.parquet(*paths).select(*[f"`{c}`" for c in schema.names])
 
     def read(self) -> DataFrame | None:
         """Every row of the latest state."""
         m = self.latest()
-        return None if m is None else self._read(m, "all")
+        return None if m is None else self._read(m)
 
     def read_current(self) -> DataFrame | None:
-        """Only the rows that the latest run rewrote (the current versions)."""
+        """Every row but the closed versions of a history."""
         m = self.latest()
-        return None if m is None else self._read(m, "current")
+        return None if m is None else self._read(m, lambda folder: folder != CLOSED)
 
     def read_closed(self) -> DataFrame | None:
-        """Rows closed by any run so far; they are never rewritten."""
+        """The closed versions of a history."""
         m = self.latest()
-        return None if m is None else self._read(m, "closed")
+        return None if m is None else self._read(m, lambda folder: folder == CLOSED)
 
     def read_part(self, manifest: dict) -> DataFrame:
         """Only the rows written by the run that committed ``manifest``."""
-        schema = T.StructType.fromJson(json.loads(manifest["schema"]))
-        return self._part(manifest["current"], ["current"], schema)
+        return self._read({**manifest, "parts": manifest["parts"][-1:]})
 
     # -- writes ------------------------------------------------------------
-    def commit(self, rows: DataFrame, as_of=None, segment=None, mode: str = "replace") -> dict:
-        """Write a new state in one job and switch to it.
-
-        ``mode`` is 'replace' (the rows become the whole table), 'append'
-        (the rows are added to it) or 'history': then ``segment`` is a
-        Column giving 'current' or 'closed' per row, rows marked 'current'
-        replace the previous current rows and rows marked 'closed' are added
-        to the closed rows of earlier runs. The manifest is written after
-        all data, which makes the switch atomic.
-        """
-        from pyspark.sql import functions as F
-
-        if segment is not None:
-            mode = "history"
-        prev = self.latest()
-        seq = 0 if prev is None else prev["seq"] + 1
-        run = uuid.uuid4().hex[:12]
-        base = f"{self.root}/data/{seq:08d}-{run}"
-        seg = F.lit("current") if segment is None else segment
+    def _write(self, rows: DataFrame, column: str | None) -> tuple[dict, int]:
+        """Write rows to a new folder, split by ``column`` if given; returns the part and its row count."""
+        m = self.latest()
+        run = f"{0 if m is None else m['seq'] + 1:08d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/data/run={run}"
         obs = Observation()
-        (rows.observe(obs, F.count(F.lit(1)).alias("rows")).withColumn(SEGMENT, seg)
-         .write.mode("errorifexists").partitionBy(SEGMENT).parquet(base))
-        written = obs.get.get("rows")
-        if mode == "history":
-            parts = [f"{base}|history"]
-            if prev is not None:
-                parts += [p for p in prev["parts"] if p.endswith("|history")]
-        elif mode == "append":
-            parts = ([] if prev is None else list(prev["parts"])) + [f"{base}|snapshot"]
-        else:
-            parts = [f"{base}|snapshot"]
-        return self._write_manifest(seq, run, as_of, base, parts, rows.schema, written)
+        writer = rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        if column is None:
+            writer.parquet(path)
+            return {"path": path, "folders": [""]}, obs.get["rows"]
+        writer.partitionBy(column).parquet(path)
+        fs, folder = self._fs(path)
+        names = [st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory()]
+        return {"path": path, "folders": sorted(n for n in names if n.startswith(f"{column}="))}, obs.get["rows"]
+
+    def _parts_without(self, folders) -> list[dict]:
+        """The parts of the latest state, less the named subfolders."""
+        m = self.latest()
+        left = [{**p, "folders": [f for f in p["folders"] if f not in folders]} for p in (m["parts"] if m else [])]
+        return [p for p in left if p["folders"]]
 
-    def compact(self) -> dict | None:
-        """Rewrite the latest state into one folder, keeping its current/closed split.
+    def commit(self, rows: DataFrame, as_of=None, segment: Column | None = None, mode: str = "replace",
+               applied: dict | None = None) -> dict:
+        """Write a new state in one job and switch to it.
 
-        A history table gains a folder of closed rows per load; compacting
-        makes later reads scan one folder instead of one per load. The old
-        folders are left in place (nothing is deleted); only the manifest
-        switches, so readers see the same rows before and after.
+        ``mode`` is 'replace' (the rows become the whole table), 'append' (they are added) or
+        'history' (they replace the current versions; closed ones are added). A history gives
+        ``segment``, 'current' or 'closed' per row. ``applied`` adds marks of the loads that the
+        state now holds to those noted before.
         """
-        from pyspark.sql import functions as F
+        schema = rows.schema
+        part, written = self._write(rows if segment is None else rows.withColumn(SEGMENT, segment),
+                                    None if segment is None else SEGMENT)
+        kept = {"replace": lambda: [], "append": lambda: self._parts_without(()),
+                "history": lambda: self._parts_without((CURRENT,))}[mode]()
+        return self._switch([*kept, part], schema, as_of, written, applied=applied)
 
+    def compact(self) -> dict | None:
+        """Rewrite the latest state into one folder, keeping its current and closed versions apart."""
         m = self.latest()
         if m is None:
             return None
-        kinds = {p.split("|", 1)[1] for p in m["parts"]}
-        if "history" not in kinds:
-            return self.commit(self.read(), as_of=m["as_of"], mode="replace")
-        rows = (self.read_current().withColumn(SEGMENT, F.lit("current"))
-                .unionByName(self.read_closed().withColumn(SEGMENT, F.lit("closed"))))
-        seq, run = m["seq"] + 1, uuid.uuid4().hex[:12]
-        base = f"{self.root}/data/{seq:08d}-{run}"
-        obs = Observation()
-        rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists") \
-            .partitionBy(SEGMENT).parquet(base)
-        schema = T.StructType.fromJson(json.loads(m["schema"]))
-        return self._write_manifest(seq, run, m["as_of"], base, [f"{base}|history"], schema,
-                                    obs.get.get("rows"))
+        if not any(f in (CURRENT, CLOSED) for p in m["parts"] for f in p["folders"]):
+            part, written = self._write(self.read(), m["partitioned_by"])
+        else:
+            part, written = self._write(self.read_current().withColumn(SEGMENT, F.lit("current")).unionByName(
+                self.read_closed().withColumn(SEGMENT, F.lit("closed"))), SEGMENT)
+        return self._switch([part], self.schema(), m["as_of"], written, m["partitioned_by"])
 
     def replace_partitions(self, rows: DataFrame, column: str, as_of=None) -> dict:
-        """Write ``rows`` partitioned by ``column``; each value present replaces that
+        """Write ``rows`` partitioned by ``column``; each value present, NULL included, replaces that
         partition of the table, and every other partition stays as it was."""
-        from pyspark.sql import functions as F
+        part, written = self._write(rows, column)
+        return self._switch([*self._parts_without(part["folders"]), part], rows.schema, as_of, written, column)
 
-        prev = self.latest()
-        seq = 0 if prev is None else prev["seq"] + 1
-        run = uuid.uuid4().hex[:12]
-        base = f"{self.root}/data/{seq:08d}-{run}"
-        obs = Observation()
-        rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists") \
-            .partitionBy(column).parquet(base)
-        fs, folder = self._fs(base)
-        prefix = f"{column}="
-        written = [unquote(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(folder)
-                   if st.isDirectory() and st.getPath().getName().startswith(prefix)]
-        parts = []
-        if prev is not None:
-            for p in prev["parts"]:
-                path, kind = p.split("|", 1)
-                col, values = kind[len("partitions:"):].split("=", 1)
-                keep = [v for v in values.split(",") if v not in written]
-                if keep:
-                    parts.append(f"{path}|partitions:{col}={','.join(keep)}")
-        if written:
-            parts.append(f"{base}|partitions:{column}={','.join(sorted(written))}")
-        # a partitioned folder reads back with the partition column last
-        schema = T.StructType([f for f in rows.schema.fields if f.name != column] + [rows.schema[column]])
-        return self._write_manifest(seq, run, as_of, base, parts, schema, obs.get.get("rows"))
-
-    def _write_manifest(self, seq, run, as_of, base, parts, schema, rows_written=None) -> dict:
-        """Write the manifest under a hidden name, then rename it into place (the switch)."""
+    def _switch(self, parts: list[dict], schema: T.StructType, as_of, written: int,
+                partitioned_by: str | None = None, applied: dict | None = None) -> dict:
+        """Write the manifest under a hidden name, then rename it into place."""
+        m = self.latest()
+        seq = 0 if m is None else m["seq"] + 1
         manifest = {
             "seq": seq,
-            "run": run,
-            "as_of": _iso(as_of),
-            "current": base,
+            "as_of": iso(as_of),
             "parts": parts,
+            "partitioned_by": partitioned_by,
             "schema": schema.json(),
             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
-            "rows_written": None if rows_written is None else int(rows_written),
+            "rows_written": int(written),
+            "applied": {**self.applied(), **(applied or {})},
         }
-        fs, tmp = self._fs(f"{self.root}/_manifests/.{seq:08d}-{run}.json.tmp")
+        name = f"{seq:08d}-{uuid.uuid4().hex[:12]}.json"
+        fs, tmp = self._fs(f"{self.root}/_manifests/.{name}.tmp")
         out = fs.create(tmp, False)
         try:
             out.write(bytearray(json.dumps(manifest).encode("utf-8")))
         finally:
             out.close()
-        _, final = self._fs(f"{self.root}/_manifests/{seq:08d}-{run}.json")
+        _, final = self._fs(f"{self.root}/_manifests/{name}")
         if not fs.rename(tmp, final):
             raise IOError(f"could not commit {final}")
         self._known = manifest

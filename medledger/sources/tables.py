@@ -7,10 +7,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from medledger.sources.state import VersionedTable
+
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet folder or file; filters and projections push into the scan."""
-    return spark.read.parquet(path)
+    """Read a Parquet folder or file, or the latest state of a table written by this library.
+
+    Filters and projections push into the scan.
+    """
+    written = VersionedTable(spark, path).read()
+    return spark.read.parquet(path) if written is None else written
 
 
 class RawTables:

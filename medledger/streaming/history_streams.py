@@ -1,11 +1,11 @@
 """Structured Streaming jobs that keep silver history current as files arrive.
 
-Each micro-batch is applied with the same one-load merge an incremental
-batch run uses (:func:`medledger.plans.silver.apply_load`), inside
-``foreachBatch``. Progress lives in the query's checkpoint; the history
-lives in a :class:`VersionedTable` whose manifest records the last load
-applied. A micro-batch replayed after a failure skips loads already
-committed, so a stop and restart anywhere leaves the same history.
+Each micro-batch is landed and applied as an incremental batch run does
+(:func:`medledger.plans.silver.replay_into`), inside ``foreachBatch``.
+Progress lives in the query's checkpoint; the history lives in a
+:class:`VersionedTable` whose manifest notes the loads it holds. Files of
+one load may come in any order and in several micro-batches, and a stop
+and restart anywhere leaves the same history.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from medledger.operators.history import latest_per_key
 from medledger.plans import entities as E
-from medledger.plans.silver import apply_load, load_times
+from medledger.plans.silver import in_loads, load_times, replay_into
 from medledger.sources.state import VersionedTable
 
 
@@ -36,11 +36,20 @@ def claim_files_stream(spark, folder: str, max_files_per_trigger: int | None = N
 
 
 def _apply_loads(store: VersionedTable, spec, conform):
+    """Land each micro-batch beside the history, then bring the history up to date with all landed rows.
+
+    Rows that landed before are left out, so a repeated micro-batch changes nothing. If a run stops
+    between the two steps, its loads still count as changed when the micro-batch comes again.
+    """
+    landed = VersionedTable(store.spark, f"{store.root}/landed")
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        rows = conform(batch).persist()
+        rows = conform(batch).select(*spec.columns, E.LOAD).persist()
         try:
-            for t in load_times(rows):
-                apply_load(store, rows.filter(F.col(E.LOAD) == F.lit(t)).drop(E.LOAD), spec, t)
+            loads = load_times(rows)
+            known = landed.read()
+            landed.commit(rows if known is None else rows.subtract(known.filter(in_loads(loads))), mode="append")
+            replay_into(store, landed.read(), spec, loads)
         finally:
             rows.unpersist()
     return run
@@ -56,8 +65,7 @@ def claims_to_silver(lines: DataFrame, store: VersionedTable, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
     """Keep silver claim history from a stream of claim lines with their ``file_path``.
 
-    A month's files should arrive in one micro-batch; a micro-batch holding
-    several months applies them in month order.
+    The files of a month may arrive in any order and in several micro-batches.
     """
     return _start(lines, _apply_loads(store, E.CLAIMS_SPEC, E.conform_claims), checkpoint,
                   "claims_to_silver", available_now)

@@ -27,10 +27,10 @@ def history(spark, data, spec=SPEC):
     return sorted((tuple(r) for r in scd2_replay(rows(spark, data), spec).collect()), key=repr)
 
 
-def looped(spark, data, spec=SPEC, current_rows=None):
+def looped(spark, data, spec=SPEC):
     df = rows(spark, data)
     loads = sorted({d[-1] for d in data})
-    out = scd2_replay_loop(df, spec, loads, checkpoint=False, current_rows=current_rows)
+    out = scd2_replay_loop(df, spec, loads, checkpoint=False)
     return sorted((tuple(r) for r in out.collect()), key=repr)
 
 
@@ -95,8 +95,6 @@ cell = st.tuples(st.sampled_from(["x", "y", None]), st.sampled_from(["A", "B", N
 @given(st.lists(cell, min_size=1, max_size=12))
 def test_replay_equals_load_by_load_merge(spark, data):
     assert history(spark, data) == looped(spark, data)
-    # the same merge with the batch's keys broadcast, as for a large current side
-    assert history(spark, data) == looped(spark, data, SPEC.with_(broadcast_keys_limit=5), current_rows=10**9)
     got = history(spark, data)
     current_keys = [r[0] for r in got if r[-1] and r[0] is not None]
     assert len(current_keys) == len(set(current_keys))
@@ -164,3 +162,24 @@ def test_backfill_then_incremental_equals_replay(spark, request, which, tmp_path
     got = store.read().select(*E.CLAIMS_SPEC.output_columns)
     want = silver.history_from_loads(conformed, E.CLAIMS_SPEC)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_late_and_split_loads_equal_replay(spark, request, which, tmp_path):
+    """Rows of a load that come after later loads, or in pieces, get their place in the history."""
+    from medledger.plans import entities as E
+    from medledger.sources.tables import RawTables
+
+    raw, spec = RawTables(spark, request.getfixturevalue(which)), E.PATIENTS_SPEC
+    conformed = E.conform_patients(raw.emr_patients_a, raw.emr_patients_b)
+    loads = silver.load_times(conformed)
+    late = F.coalesce((F.col("as_of") == loads[1]) | (F.crc32(F.col("src_patientid").cast("string").cast("binary")) % 3 == 0), F.lit(False))
+    store = VersionedTable(spark, str(tmp_path / "patients"))
+    silver.replay_into(store, conformed.filter(~late), spec)
+    silver.replay_into(store, conformed, spec)
+    want = silver.history_from_loads(conformed, spec)
+    got = store.read()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    before = store.latest()["seq"]
+    silver.replay_into(store, conformed, spec)
+    assert store.latest()["seq"] == before

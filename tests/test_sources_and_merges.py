@@ -18,7 +18,7 @@ from medledger.operators.history import (
 )
 from medledger.sources.sinks import parquet_append, parquet_overwrite, table_create, table_refresh
 from medledger.sources.state import VersionedTable
-from medledger.sources.tables import csv_scan
+from medledger.sources.tables import csv_scan, parquet_scan
 
 SPEC = HistorySpec(key="k", columns=("k", "a"))
 T1, T2, T3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)
@@ -51,6 +51,7 @@ def test_overwrite_append_and_stopped_runs(spark, tmp_path):
     assert parquet_overwrite(one, path).count() == 2
     assert parquet_overwrite(one, path).count() == 2
     assert parquet_append(one, path).count() == 4
+    assert parquet_scan(spark, path).count() == 4
     table = VersionedTable(spark, path)
     seq = table.latest()["seq"]
     one.write.parquet(f"{path}/data/{seq + 1:08d}-stopped")
@@ -122,9 +123,9 @@ def test_compact_keeps_rows_and_history_split(spark, sf001, tmp_path):
     from medledger.plans import silver
     from medledger.sources.tables import RawTables
 
-    conformed = E.conform_transactions(RawTables(spark, sf001).emr_transactions)
+    conformed = E.conform_claims(RawTables(spark, sf001).claim_files)
     store = VersionedTable(spark, str(tmp_path / "history"))
-    silver.replay_into(store, conformed, E.TRANSACTIONS_SPEC)
+    silver.replay_into(store, conformed, E.CLAIMS_SPEC)
     before = store.read()
     assert len(store.latest()["parts"]) > 1
     store.compact()
@@ -201,3 +202,37 @@ def test_upsert_keeps_target_rows_without_a_key(spark):
     target, b = batch(spark, [(None, "keep"), ("x", "A")]), batch(spark, [(None, "new"), ("x", "B")])
     out = upsert(target, b, "k", ["a"], {"a": F.col("b_a")})
     assert sorted((r.k or "", r.a) for r in out.collect()) == [("", "keep"), ("", "new"), ("x", "B")]
+
+
+def test_partitions_are_replaced_by_value(spark, tmp_path):
+    """NULL and values with commas are partitions like any other."""
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.replace_partitions(batch(spark, [("1", "x,y"), ("2", None), ("3", "z"), ("4", "{a}*")]), "a")
+    table.replace_partitions(batch(spark, [("5", "x,y"), ("6", None)]), "a")
+    got = parquet_scan(spark, str(tmp_path / "t"))
+    assert sorted((r.k, r.a) for r in got.collect()) == [("3", "z"), ("4", "{a}*"), ("5", "x,y"), ("6", None)]
+
+
+def test_many_writes_are_read_by_one_scan(spark, tmp_path):
+    path = str(tmp_path / "t")
+    for k in "abcd":
+        parquet_append(batch(spark, [(k, "1")]), path)
+    plan = parquet_scan(spark, path)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
+def test_refresh_takes_in_a_file_that_lands_between_runs(spark, sf001, tmp_path):
+    """One site's claim files are missing in the first run; after the second the history is whole."""
+    from medledger.plans import entities as E
+    from medledger.plans import jobs, silver
+    from medledger.plans.pipeline import full_refresh
+    from medledger.sources.tables import RawTables
+
+    whole, early = RawTables(spark, sf001), RawTables(spark, sf001)
+    early.claim_files = whole.claim_files.filter(~F.col("file_path").contains("hospital2"))
+    assert 0 < early.claim_files.count() < whole.claim_files.count()
+    for raw, as_of in ((early, "2024-04-01 02:00:00"), (whole, "2024-04-02 02:00:00")):
+        full_refresh(spark, raw, str(tmp_path), jobs.emr_reader, as_of)
+    got = VersionedTable(spark, str(tmp_path / "silver" / "claims")).read()
+    want = silver.history_from_loads(E.conform_claims(whole.claim_files), E.CLAIMS_SPEC)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -51,3 +51,19 @@ def test_replayed_micro_batch_changes_nothing(spark, tmp_path):
     apply(batch, 0)
     assert store.latest()["seq"] == first["seq"]
     assert store.read().count() == 1
+
+
+def test_files_of_one_month_in_several_micro_batches(spark, tmp_path):
+    """Two hospitals' files of a month arrive apart, and one of an earlier month comes last."""
+    landing, store = tmp_path / "landing", VersionedTable(spark, str(tmp_path / "silver"))
+    files = [("hospital1", "02", line("C1", "80.00", "2024-02-03", "Paid")), ("hospital2", "02", line("C7", "5.00", "2024-02-04")),
+             ("hospital1", "01", line("C1", "0.00", "2024-01-06"))]
+    for site, month, row in files:
+        (landing / site).mkdir(parents=True, exist_ok=True)
+        (landing / site / f"claims_2024_{month}.csv").write_text(HEADER + "\n" + row + "\n")
+        claims_to_silver(claim_files_stream(spark, str(landing / "*"), 1), store, str(tmp_path / "checkpoint")).awaitTermination()
+    batch = spark.read.option("header", True).csv(str(landing / "*")).selectExpr("*", "_metadata.file_path AS file_path")
+    want = history_from_loads(E.conform_claims(batch), E.CLAIMS_SPEC)
+    got = store.read()
+    assert got.count() == 3
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
