@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medledger.functions.exprs import parse_iso_date, site_from_path
+from medledger.operators.history import HistorySpec
 from medledger.operators.quality import missing_columns, quarantine_flag
 from medledger.plans.entities import PATIENT_SITE_B_NAMES, rename_columns
 
@@ -131,14 +132,37 @@ def orphan_fact_keys(fact: DataFrame, dims: dict) -> DataFrame:
     parts = []
     for name, fk, dim, key in relations:
         keys = dim.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-        f = fact.select(F.col(fk).alias("_fk"))
-        orphans = f.join(keys, f["_fk"] == keys["_k"], "left_anti")
+        # counted per key first, so a key that many fact rows share is one row in the join
+        per_key = fact.groupBy(F.col(fk).alias("_fk")).agg(F.count(F.lit(1)).alias("_rows"))
+        orphans = per_key.join(keys, per_key["_fk"] == keys["_k"], "left_anti")
         parts.append(orphans.agg(F.lit(name).alias("relation"),
-                                 F.count(F.lit(1)).alias("orphan_rows"),
-                                 F.count_distinct("_fk").alias("orphan_keys")))
+                                 F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphan_rows"),
+                                 F.count("_fk").alias("orphan_keys")))
     return reduce(DataFrame.unionByName, parts)
 
 
+def changed_histories(before: DataFrame, after: DataFrame, spec: HistorySpec, shown: dict) -> DataFrame:
+    """The keys whose versions differ between two states of a history, in number or in any column.
+
+    ``shown`` maps a name to the column whose current value is given as ``<name>_before`` and
+    ``<name>_after``. A key has one version per load at most, so versions are paired by the time they
+    were inserted. Rows without a key are left out.
+    """
+    def side(history: DataFrame, name: str) -> DataFrame:
+        return history.filter(F.col(spec.key).isNotNull()).select(
+            F.col(spec.key).alias(f"{name}_key"), F.col(spec.inserted).alias(f"{name}_at"),
+            F.struct(*spec.output_columns).alias(name))
+
+    paired = side(before, "before").join(side(after, "after"), (F.col("before_key") == F.col("after_key")) & (F.col("before_at") == F.col("after_at")), "full_outer")
+    now = {f"{name}_{when}": F.max(F.when(F.col(when)[spec.current], F.col(when)[column]))
+           for name, column in shown.items() for when in ("before", "after")}
+    return (paired.groupBy(F.coalesce("before_key", "after_key").alias(spec.key))
+            .agg(F.count("before_key").alias("versions_before"), F.count("after_key").alias("versions_after"),
+                 *[value.alias(name) for name, value in now.items()],
+                 F.max(~F.col("before").eqNullSafe(F.col("after"))).alias("_differs"))
+            .filter("_differs").drop("_differs"))
+
+
 def duplicate_dimension_keys(dims: dict) -> DataFrame:
     """Dimension keys on several rows, with their row and distinct-row counts."""
     keyed = [("dim_patients", dims["patients"], "patient_key"),

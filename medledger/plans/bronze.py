@@ -14,6 +14,7 @@ from medledger.functions.exprs import site_from_path
 from medledger.operators import codesets
 from medledger.operators.conform import normalize_columns
 from medledger.plans.entities import CLAIM_TEXT_COLUMNS
+from medledger.sources.sinks import table_at
 from medledger.sources.state import VersionedTable
 
 ICD_BRONZE_COLUMNS = ("icd_code", "icd_code_type", "code_description", "inserted_date", "updated_date",
@@ -76,8 +77,6 @@ def bronze_npi(index: DataFrame, details: DataFrame, folder: str, table_name: st
     ``table_name``, when given); a fetch with no record leaves bronze as it
     was. The returned rows are every fetch's rows together.
     """
-    from medledger.sources.sinks import table_save
-
     table = VersionedTable(index.sparkSession, f"{folder}/npi")
     rows = npi_bronze_rows(index, details).checkpoint()
     fetches = [r[0] for r in rows.select("fetched_at").distinct().orderBy("fetched_at").collect()]
@@ -85,5 +84,5 @@ def bronze_npi(index: DataFrame, details: DataFrame, folder: str, table_name: st
         fetch = rows.filter(F.col("fetched_at") == F.lit(f)).select(*NPI_BRONZE_COLUMNS)
         table.commit(fetch, as_of=f, mode="replace")
         if table_name:
-            table_save(table.read(), table_name)
+            table_at(table_name, table)
     return rows.select(*NPI_BRONZE_COLUMNS)

@@ -8,6 +8,8 @@ adding a column mapping here, not new pipeline code.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,9 +53,27 @@ def rename_columns(df: DataFrame, names: dict) -> DataFrame:
     return df.select(*[F.col(c).alias(names.get(c, c)) for c in df.columns])
 
 
+@dataclass(frozen=True)
+class Hospital:
+    """What the pipeline must know of a hospital: its site name, the prefix of its provider ids in the
+    fact, and how its patient extract names columns (its name -> common name)."""
+
+    datasource: str
+    provider_prefix: str
+    patient_names: dict = field(default_factory=dict)
+
+
+HOSPITALS = (Hospital("hos-a", "H1-"), Hospital("hos-b", "H2-", PATIENT_SITE_B_NAMES))
+
+
 def conform_patients(site_a: DataFrame, site_b: DataFrame) -> DataFrame:
     """Both sites' patient extracts in the common model, keyed and flagged."""
-    return conform_patient_rows(union_by_name([site_a, rename_columns(site_b, PATIENT_SITE_B_NAMES)]))
+    return conform_patient_extracts(zip(HOSPITALS, (site_a, site_b)))
+
+
+def conform_patient_extracts(extracts) -> DataFrame:
+    """The patient extracts of any hospitals, as pairs (:class:`Hospital`, rows), in the common model."""
+    return conform_patient_rows(union_by_name([rename_columns(rows, h.patient_names) for h, rows in extracts]))
 
 
 def conform_patient_rows(rows: DataFrame) -> DataFrame:

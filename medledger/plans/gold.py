@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medledger.functions.exprs import site_prefixed, source_key
+from medledger.functions.exprs import PROVIDER_PREFIXES, site_prefixed, source_key
 from medledger.operators.quality import current_valid
 from medledger.sources.state import VersionedTable
 
@@ -68,16 +68,17 @@ def dim_npi(silver: DataFrame, as_of) -> DataFrame:
         "npi_id", "first_name", "last_name", "position", "organisation_name", "last_updated", _refreshed(as_of))
 
 
-def fact_transactions(silver: DataFrame, as_of) -> DataFrame:
+def fact_transactions(silver: DataFrame, as_of, provider_prefixes=PROVIDER_PREFIXES) -> DataFrame:
     """Current, valid transactions with derived patient, provider and department keys.
 
+    ``provider_prefixes`` are pairs (site, prefix of its provider ids).
     The keys are not checked against the dimensions; see the mart's
     orphan and duplicate-key reports for that.
     """
     return current_valid(silver).select(
         "transactionid_key", "src_transactionid", "encounterid",
         source_key("patientid").alias("fk_patientid"),
-        site_prefixed("providerid").alias("fk_providerid"),
+        site_prefixed("providerid", prefixes=provider_prefixes).alias("fk_providerid"),
         source_key("deptid").alias("fk_deptid"),
         "icdcode",
         F.col("procedurecode").cast("string").alias("procedurecode"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from medledger.operators import codesets, quality
-from medledger.plans import audits, bronze, gold, mart, silver
+from medledger.plans import audits, bronze, gold, mart, publication, silver
 from medledger.plans import entities as E
 from medledger.session import pin_utc, work_root
 from medledger.sources import ingest
@@ -282,9 +282,9 @@ def bronze_icd_codes(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def bronze_npi(spark: SparkSession, root: str) -> DataFrame:
-    """Look up indexed provider numbers in the registry records and flatten each record."""
+    """Flatten the registry records of indexed numbers; the catalog table ``npi_extract`` shows the last fetch."""
     raw = RawTables(spark, root)
-    return bronze.bronze_npi(raw.npi_index, raw.npi_details, run_folder(spark, "bronze_npi"))
+    return bronze.bronze_npi(raw.npi_index, raw.npi_details, run_folder(spark, "bronze_npi"), "npi_extract")
 
 
 @job
@@ -445,6 +445,25 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return mart.monthly_revenue(fact_df(RawTables(spark, root)))
 
 
+@job
+def collection_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and service month: how much had been collected by each month after service."""
+    return mart.collection_curve(fact_df(RawTables(spark, root)))
+
+
+@job
+def patient_master_index(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient record with the one key that all records of the same person share."""
+    return mart.patient_master_index(gold.dim_patients(silver_patients_df(RawTables(spark, root))))
+
+
+@job
+def transactions_with_patient_version(spark: SparkSession, root: str) -> DataFrame:
+    """Each fact transaction with the patient details on record when it was loaded."""
+    raw = RawTables(spark, root)
+    return mart.transactions_with_patient_version(silver_transactions_df(raw), silver_patients_df(raw))
+
+
 @job
 def receivables_aging(spark: SparkSession, root: str, report_date: str = "2024-04-01") -> DataFrame:
     """Open balances by days since service, per site, as of ``report_date``."""
@@ -584,6 +603,8 @@ def silver_compat_mode(spark: SparkSession, root: str) -> DataFrame:
         "encounters": (silver.silver_encounters_compat(raw.emr_encounters), "encounter_key"),
         "transactions": (silver.silver_transactions_compat(raw.emr_transactions), "transactionid_key"),
         "claims": (silver.silver_claims_compat(raw.claim_files), "claimid_key"),
+        "cpt_codes": (silver.silver_cpt_codes_compat(raw.cpt_files), "cpt_codes"),
+        "npi": (silver.silver_npi_compat(raw.npi_index, raw.npi_details).withColumnRenamed("is_current_flag", "is_current"), "npi_id"),
     }
     icd = silver.silver_icd_from_nodes(raw.icd_nodes, compat=True).withColumnRenamed("is_current_flag", "is_current")
     tables["icd_codes"] = (icd, "icd_code")
@@ -601,11 +622,25 @@ def silver_compat_mode(spark: SparkSession, root: str) -> DataFrame:
 
 
 @job
-def full_refresh_run(spark: SparkSession, root: str, as_of: str = PUBLISH_AS_OF) -> DataFrame:
-    """Ingest, land, conform and publish everything for one ``as_of``; returns the run report."""
+def full_refresh_run(spark: SparkSession, root: str, as_of: str = PUBLISH_AS_OF, target: str | None = None) -> DataFrame:
+    """Ingest, land, conform and publish everything for one ``as_of``; returns the run report.
+
+    With the ``target`` folder of an earlier run its tables are brought up to date.
+    """
     from medledger.plans.pipeline import full_refresh
 
-    return full_refresh(spark, RawTables(spark, root), run_folder(spark, "refresh"), emr_reader, as_of)
+    return full_refresh(spark, RawTables(spark, root), target or run_folder(spark, "refresh"), emr_reader, as_of)
+
+
+@job
+def publish_after_each_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publish the patient dimension and the fact after each load in one place; returns what each publication changed.
+
+    With the ``target`` folder of an earlier run only loads that are new are published.
+    """
+    raw = RawTables(spark, root)
+    landed = {"patients": E.conform_patients(raw.emr_patients_a, raw.emr_patients_b), "transactions": E.conform_transactions(raw.emr_transactions)}
+    return publication.publish_loads(spark, target or run_folder(spark, "publication"), landed)
 
 
 @job

@@ -9,10 +9,10 @@ which broadcasts them once their measured size is under the threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from medledger.functions.exprs import claim_site_to_datasource, money, money_sum, ratio
+from medledger.functions.exprs import claim_site_to_datasource, money, money_sum, ratio, source_key
 from medledger.operators.quality import current_valid
 
 
@@ -229,6 +229,81 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
     )
 
 
+def collection_curve(fact: DataFrame) -> DataFrame:
+    """Per site and service month: what had been paid by each month after service, and its share of the billed amount.
+
+    The fact is first summed per month of payment, so the running totals see one row for each of those.
+    """
+    months = 12 * (F.year("paiddate") - F.year("servicedate")) + F.month("paiddate") - F.month("servicedate")
+    per_month = (fact.filter(F.col("servicedate").isNotNull())
+                 .groupBy("datasource", F.trunc("servicedate", "month").alias("service_month"), months.alias("months_after"))
+                 .agg(money_sum("amount").alias("_billed"), money_sum("paidamount").alias("paid")))
+    served = Window.partitionBy("datasource", "service_month")
+    billed = per_month.withColumn("billed", F.sum("_billed").over(served).cast("decimal(18,2)"))
+    so_far = F.sum("paid").over(served.orderBy("months_after")).cast("decimal(18,2)")
+    paid = billed.filter(F.col("months_after").isNotNull()).withColumn("cumulative_paid", so_far)
+    return paid.select("datasource", "service_month", "months_after", "billed", "paid", "cumulative_paid",
+                       ratio("cumulative_paid", "billed").alias("collected_share"))
+
+
+def keys_found(fact: DataFrame, fk: str, dim: DataFrame, key: str) -> DataFrame:
+    """Per site, the fact rows whose ``fk`` has a row in a dimension.
+
+    Rows are counted per key before the join, so a key that many rows share is one row in it.
+    """
+    per_key = fact.groupBy("datasource", fk).agg(F.count(F.lit(1)).alias("_rows"))
+    found = per_key.join(dim.select(F.col(key).alias("_key")), F.col(fk) == F.col("_key"), "left_semi")
+    return found.groupBy("datasource").agg(F.sum("_rows").alias("found"))
+
+
+def site_coverage(fact: DataFrame, patients: DataFrame, providers: DataFrame, departments: DataFrame) -> DataFrame:
+    """Per site: fact rows, billed amount, and how many rows find their patient, provider and department."""
+    out = fact.groupBy("datasource").agg(F.count(F.lit(1)).alias("transaction_count"), money_sum("amount").alias("billed"))
+    for name, fk, dim, key in (("with_patient", "fk_patientid", patients, "patient_key"),
+                               ("with_provider", "fk_providerid", providers, "providerid"),
+                               ("with_department", "fk_deptid", departments, "dept_id")):
+        found = keys_found(fact, fk, dim, key).select(F.col("datasource").alias("_site"), F.col("found").alias(name))
+        out = out.join(found, F.col("datasource").eqNullSafe(F.col("_site")), "left").drop("_site").fillna(0, [name])
+    return out
+
+
+# --------------------------------------------------------------------------
+# patients
+# --------------------------------------------------------------------------
+
+
+def patient_master_index(patients: DataFrame) -> DataFrame:
+    """Each patient record with the key that all records of the same person share.
+
+    Records are one person's if their social security numbers have the same nine digits and their
+    birth dates are equal; a record that lacks either stands alone. The number itself is not given out.
+    """
+    digits = F.regexp_replace("ssn", "[^0-9]", "")
+    records = patients.select("patient_key", "datasource", F.when(F.length(digits) == 9, digits).alias("_digits"), F.col("dob").alias("_dob"))
+    persons = (records.filter(F.col("_digits").isNotNull() & F.col("_dob").isNotNull()).groupBy("_digits", "_dob")
+               .agg(F.min("patient_key").alias("person_key"), F.count(F.lit(1)).alias("record_count"),
+                    F.count_distinct("datasource").alias("site_count")))
+    return records.join(persons, ["_digits", "_dob"], "left").select(
+        "patient_key", F.coalesce("person_key", "patient_key").alias("person_key"),
+        F.coalesce("record_count", F.lit(1)).cast("long").alias("record_count"),
+        F.coalesce("site_count", F.lit(1)).cast("long").alias("site_count"))
+
+
+def transactions_with_patient_version(transactions: DataFrame, patients: DataFrame) -> DataFrame:
+    """Each current, valid transaction with its patient as on record when the transaction was loaded.
+
+    Both arguments are silver histories. At most one version of a patient is in force at a time, so
+    every transaction stays one row; without such a version the patient's columns are NULL.
+    """
+    facts = current_valid(transactions).select("transactionid_key", source_key("patientid").alias("fk_patientid"),
+                                               F.col("audit_insertdate").alias("recorded_at"))
+    known = patients.select("patient_key", "inserted_date", "modified_date", "is_current", "firstname", "lastname", "gender", "dob")
+    in_force = (F.col("inserted_date") <= F.col("recorded_at")) & (F.col("is_current") | (F.col("modified_date") > F.col("recorded_at")))
+    return facts.join(known, (F.col("fk_patientid") == F.col("patient_key")) & in_force, "left").select(
+        "transactionid_key", "fk_patientid", "recorded_at", "firstname", "lastname", "gender", "dob",
+        (~F.col("is_current")).alias("superseded"))
+
+
 AGING_BUCKETS = ((30, "0-30"), (60, "31-60"), (90, "61-90"), (120, "91-120"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from medledger.functions.exprs import source_key
 from medledger.operators.codesets import icd_leaves_all_fetches, registry_rows
+from medledger.operators.conform import normalize_columns
 from medledger.operators.history import (
     HistorySpec,
     latest_per_key,
@@ -77,7 +78,7 @@ def load_marks(rows: DataFrame, spec: HistorySpec) -> dict:
 def replay_into(store: VersionedTable, landed: DataFrame, spec: HistorySpec, loads: list | None = None) -> VersionedTable:
     """Bring a stored history up to date with all ``landed`` rows, in whatever order they arrived.
 
-    Loads after the last applied one are merged one by one. If an earlier load is new or has gained
+    A history that is not stored yet is built in one pass. Loads after the last applied one are merged one by one. If an earlier load is new or has gained
     rows, the keys in it are replayed over all their landed rows, and their versions swapped in.
     Either way the history equals one pass over ``landed``; the same rows again change nothing.
     ``loads`` names the only loads that can have changed, which spares a look at the others.
@@ -86,7 +87,9 @@ def replay_into(store: VersionedTable, landed: DataFrame, spec: HistorySpec, loa
     marks = load_marks(landed if loads is None else landed.filter(in_loads(loads)), spec)
     applied, last = store.applied(), instant(store.last_as_of())
     changed = [t for t, mark in marks.items() if applied.get(str(iso(t))) != mark]
-    if None in changed or (last is not None and any(instant(t) <= last for t in changed)):
+    if store.latest() is not None and not changed:
+        return store
+    if last is None or None in changed or any(instant(t) <= last for t in changed):
         return replay_keys(store, landed, spec, {t: marks[t] for t in changed})
     for t in changed:
         apply_load(store, landed.filter(F.col(E.LOAD) == F.lit(t)).drop(E.LOAD), spec, t, marks[t])
@@ -145,18 +148,21 @@ def silver_claims(landing: DataFrame, store: VersionedTable | None = None) -> Da
 
 def silver_cpt_codes(files: DataFrame, store: VersionedTable | None = None) -> DataFrame:
     """Procedure code history; a load is one dated file."""
-    from medledger.operators.conform import normalize_columns
-
     return write_history(store, history_from_loads(E.conform_cpt(normalize_columns(files)), E.CPT_SPEC),
                          E.CPT_SPEC)
 
 
 def silver_npi(index: DataFrame, details: DataFrame, store: VersionedTable | None = None) -> DataFrame:
     """Registry history; a load is one fetch, stamped with its UTC date."""
-    rows = registry_rows(index, details).select(*E.NPI_COLUMNS, F.col("fetched_at").alias(E.LOAD))
+    rows = registry_loads(registry_rows(index, details))
     return write_history(store, history_from_loads(rows, E.NPI_SPEC), E.NPI_SPEC)
 
 
+def registry_loads(flattened: DataFrame) -> DataFrame:
+    """Flattened registry records as rows of their fetch's load."""
+    return flattened.select(*E.NPI_COLUMNS, F.col("fetched_at").alias(E.LOAD))
+
+
 # --------------------------------------------------------------------------
 # diagnosis codes: type-1 upsert
 # --------------------------------------------------------------------------
@@ -292,3 +298,14 @@ def silver_claims_compat(landing: DataFrame) -> DataFrame:
                        tracked=tuple(c for c in E.CLAIM_COLUMNS if c not in ("claimid_key", "copay")))
     return scd2_replay_loop(conformed, spec, load_times(conformed), E.LOAD).select(*spec.output_columns)
 
+
+def silver_cpt_codes_compat(files: DataFrame) -> DataFrame:
+    conformed = E.conform_cpt(normalize_columns(files))
+    spec = compat_spec(E.CPT_SPEC)
+    return scd2_replay_loop(conformed, spec, load_times(conformed), E.LOAD).select(*spec.output_columns)
+
+
+def silver_npi_compat(index: DataFrame, details: DataFrame) -> DataFrame:
+    rows = registry_loads(registry_rows(index, details))
+    spec = compat_spec(E.NPI_SPEC)
+    return scd2_replay_loop(rows, spec, load_times(rows), E.LOAD).select(*spec.output_columns)

@@ -48,3 +48,19 @@ def table_refresh(df: DataFrame, name: str) -> None:
     """Truncate and reload a named table in one statement, columns matched by name."""
     target = df.sparkSession.table(name)
     df.select(*target.columns).write.insertInto(name, overwrite=True)
+
+
+def table_at(name: str, table: VersionedTable) -> None:
+    """Let the catalog table ``name`` show the latest state of ``table``; no file is copied or deleted.
+
+    The state must be one write, as after a replacing commit.
+    """
+    spark, (part,) = table.spark, table.latest()["parts"]
+    if not spark.catalog.tableExists(name):
+        if "." in name:
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name.split('.')[0]}`")
+        spark.catalog.createTable(name, path=part["path"], source="parquet", schema=table.schema())
+        return
+    location = part["path"].replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)

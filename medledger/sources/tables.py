@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from medledger.sources.state import VersionedTable
@@ -38,21 +39,26 @@ class RawTables:
         return self.table(name)
 
 
-def csv_scan(spark: SparkSession, glob: str, schema: T.StructType | None = None) -> DataFrame:
-    """Headered CSV files as text; an empty field is NULL.
+def csv_scan(spark: SparkSession, glob: str, schema: T.StructType | None = None, with_path: bool = False,
+             multiline: bool = False) -> DataFrame:
+    """Headered CSV files below a path as text; an empty field is NULL.
+
+    Quotes within a value are doubled. ``with_path`` adds ``file_path``, the file of each row.
+    ``multiline`` allows line breaks within values; each file is then read by one task.
 
     Without a schema every column is a string and each file's header is
     checked against the first one, so files whose columns differ fail
     instead of being matched by position.
     """
-    reader = spark.read.option("header", True).option("enforceSchema", False)
+    options = {"header": True, "escape": '"', "multiLine": multiline, "recursiveFileLookup": True}
     if schema is None:
-        first = spark.read.option("header", True).csv(glob).schema
+        first = spark.read.options(**options).csv(glob).schema
         schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in first.fields])
-    return reader.schema(schema).csv(glob)
+    rows = spark.read.options(**options, enforceSchema=False).schema(schema).csv(glob)
+    return rows.select("*", F.col("_metadata.file_path").alias("file_path")) if with_path else rows
 
 
-def json_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def json_scan(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Saved API responses (JSON lines) read with an explicit schema; no inference pass."""
     return spark.read.schema(schema).json(path)
 

@@ -125,7 +125,8 @@ def test_compact_keeps_rows_and_history_split(spark, sf001, tmp_path):
 
     conformed = E.conform_claims(RawTables(spark, sf001).claim_files)
     store = VersionedTable(spark, str(tmp_path / "history"))
-    silver.replay_into(store, conformed, E.CLAIMS_SPEC)
+    for t in silver.load_times(conformed):
+        silver.apply_load(store, conformed.filter(conformed[E.LOAD] == t), E.CLAIMS_SPEC, t)
     before = store.read()
     assert len(store.latest()["parts"]) > 1
     store.compact()
