@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from medledger.operators import codesets, quality
+from medledger.operators.conform import normalize_columns
 from medledger.plans import audits, bronze, gold, mart, publication, silver
 from medledger.plans import entities as E
 from medledger.session import pin_utc, work_root
@@ -183,21 +184,29 @@ def fact_df(raw: RawTables, as_of=PUBLISH_AS_OF) -> DataFrame:
 
     A transaction key is NULL only when its id is (the site of a row is
     always set by its load), and such rows are quarantined, so the fact is
-    built from the keyed history alone. That history is hash-partitioned by
+    built from the current keyed rows alone. They are hash-partitioned by
     the key, and joins on the key reuse that partitioning.
     """
-    keyed = silver.history_from_loads(E.conform_transactions(raw.emr_transactions), E.TRANSACTIONS_SPEC,
-                                      null_keys=False)
-    return gold.fact_transactions(keyed, as_of)
+    return gold.fact_transactions(silver.current_from_loads(E.conform_transactions(raw.emr_transactions), E.TRANSACTIONS_SPEC), as_of)
+
+
+def dim_patients_df(raw: RawTables) -> DataFrame:
+    """The patient dimension from the current rows alone; a row without a key has no id and is quarantined."""
+    return gold.dim_patients(silver.current_from_loads(E.conform_patients(raw.emr_patients_a, raw.emr_patients_b), E.PATIENTS_SPEC))
+
+
+def dim_cpt_df(raw: RawTables, as_of=PUBLISH_AS_OF) -> DataFrame:
+    """The procedure code dimension from the current rows alone; a row without a code is quarantined."""
+    return gold.dim_cpt_codes(silver.current_from_loads(E.conform_cpt(normalize_columns(raw.cpt_files)), E.CPT_SPEC), as_of)
 
 
 def dims_df(raw: RawTables, as_of=PUBLISH_AS_OF) -> dict:
     """The six gold dimensions computed from the raw tables (not written)."""
     return {
-        "patients": gold.dim_patients(silver_patients_df(raw)),
+        "patients": dim_patients_df(raw),
         "providers": gold.dim_providers(silver_providers_df(raw)),
         "departments": gold.dim_departments(silver_departments_df(raw)),
-        "cpt": gold.dim_cpt_codes(silver_cpt_df(raw), as_of),
+        "cpt": dim_cpt_df(raw, as_of),
         "icd": gold.dim_icd_codes(silver_icd_df(raw), as_of),
         "npi": gold.dim_npi(silver_npi_df(raw), as_of),
     }
@@ -213,7 +222,7 @@ def gold_fact_transactions(spark: SparkSession, root: str) -> DataFrame:
 def gold_dim_patients(spark: SparkSession, root: str) -> DataFrame:
     """Publish the patient dimension: current, valid patient versions."""
     raw = RawTables(spark, root)
-    return gold.publish(store_for(spark, "gold_dim_patients"), gold.dim_patients(silver_patients_df(raw)))
+    return gold.publish(store_for(spark, "gold_dim_patients"), dim_patients_df(raw))
 
 
 @job
@@ -236,7 +245,7 @@ def gold_dim_cpt_codes(spark: SparkSession, root: str) -> DataFrame:
     """Publish the procedure code dimension: current, valid codes of any status."""
     raw = RawTables(spark, root)
     return gold.publish(store_for(spark, "gold_dim_cpt_codes"),
-                        gold.dim_cpt_codes(silver_cpt_df(raw), PUBLISH_AS_OF))
+                        dim_cpt_df(raw))
 
 
 @job
@@ -422,7 +431,7 @@ def payment_fact(spark: SparkSession, root: str) -> DataFrame:
 def patient_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Per patient: transactions, billed, paid, balance, first and last service date."""
     raw = RawTables(spark, root)
-    return mart.patient_transactions(fact_df(raw), gold.dim_patients(silver_patients_df(raw)))
+    return mart.patient_transactions(fact_df(raw), dim_patients_df(raw))
 
 
 @job
@@ -454,7 +463,7 @@ def collection_curve(spark: SparkSession, root: str) -> DataFrame:
 @job
 def patient_master_index(spark: SparkSession, root: str) -> DataFrame:
     """Each patient record with the one key that all records of the same person share."""
-    return mart.patient_master_index(gold.dim_patients(silver_patients_df(RawTables(spark, root))))
+    return mart.patient_master_index(dim_patients_df(RawTables(spark, root)))
 
 
 @job

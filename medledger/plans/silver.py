@@ -37,6 +37,17 @@ def history_from_loads(rows: DataFrame, spec: HistorySpec, null_keys: bool = Tru
     return scd2_replay(rows, spec, E.LOAD, null_keys).select(*spec.output_columns)
 
 
+def current_from_loads(rows: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The current version of every key after all loads in ``rows``, without audit times.
+
+    It is the key's row of its last load, so one aggregate gives it and no history is built. Rows
+    without a key are left out. The result stays hash-partitioned by the key.
+    """
+    keyed = rows.filter(F.col(spec.key).isNotNull())
+    newest = latest_per_key(keyed, [spec.key], (E.LOAD, *spec.order_by), spec.columns)
+    return newest.withColumn(spec.current, F.lit(True))
+
+
 def apply_load(store: VersionedTable, batch: DataFrame, spec: HistorySpec, as_of, mark: str | None = None) -> dict | None:
     """Merge one whole load into a stored history and commit it as a new state.
 

@@ -65,19 +65,25 @@ def test_incremental_cutoff_reaches_the_scan(spark, sf001):
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
-    df = jobs.monthly_revenue(spark, sf001)
-    text = plan(df)
-    assert "ReadSchema" in text
+    text = plan(jobs.cross_site_id_collisions(spark, sf001))
+    assert set(re.findall(r"ReadSchema: struct<([^>]*)>", text)) == {"patientid:string", "id:string"}
+
+
+def test_current_tables_need_no_history(spark, sf001):
+    """Revenue takes one shuffle on the transaction key, one on its own groups, and no window."""
+    text = plan(jobs.monthly_revenue(spark, sf001))
+    assert "Window" not in text
+    assert text.count("hashpartitioning(transactionid_key") == 1 and text.count("hashpartitioning") == 2
 
 
 def test_claim_join_reuses_fact_partitioning(spark, sf001):
-    """Without broadcasts the payment join reads the fact as the history window left it."""
+    """Without broadcasts the payment join reads the fact as its own aggregate left it."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         text = plan(jobs.payment_fact(spark, sf001))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     join = text.find("SortMergeJoin")
-    window = text.find("Window", join)
-    assert join >= 0 and window > join
-    assert "Exchange" not in text[join:window], "the fact side of the claim join must not be re-shuffled"
+    newest = text.find("SortAggregate", join)
+    assert join >= 0 and newest > join
+    assert "Exchange" not in text[join:newest], "the fact side of the claim join must not be re-shuffled"
