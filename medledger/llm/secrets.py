@@ -20,9 +20,13 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # Weak candidates: each is common in harmless text, and is reported only beside its counterparts.
 ACCOUNT = re.compile(r"""\b(?:user(?:name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@+_.-]{3,})""", re.IGNORECASE | re.ASCII)
 OPAQUE = re.compile(r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9a-z+/_-]*[A-Z])[A-Za-z0-9+/_-]{32,}={0,2}(?![A-Za-z0-9+/=_-])", re.ASCII)
-ENDPOINT = re.compile(r"\b(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s\"'<>]+", re.ASCII)
+LABELLED = re.compile(r"""(?:password|passwd|secret(?:_?(?:access_?)?key)?|token|api_?key|private_?key|(?<![A-Z])(?:pass(?:phrase|code)?|pwd))["']?\x20*[:=]\x20*["']?(?![a-z0-9+.:-]+://)"""
+                      r"""(?:-----BEGIN[A-Z\x20]*-----(?:[^-]|-(?!----))*-----END[A-Z\x20]*-----|(?<=")[^"\n]{3,}(?=")|(?<=')[^'\n]{3,}(?=')|[^\s"'<>,;&]{3,})""", re.IGNORECASE | re.ASCII)
+# Any scheme will do if the address carries a user's password.
+ENDPOINT = re.compile(r"(?:\b(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://|(?<![A-Za-z0-9+.-])[A-Za-z][A-Za-z0-9+.-]*://(?=[^\s/?#\"'<>:]*:[^\s/?#\"'<>]+@))[^\s\"'<>]+", re.ASCII)
+URL_PASSWORD = re.compile(r"://[^\s/?#\"'<>:]*:([^\s/?#\"'<>]+)@", re.ASCII)
 
-KINDS = ("assign", "access", "hex", "account", "opaque", "endpoint")
+KINDS = ("assign", "access", "hex", "account", "opaque", "endpoint", "labelled", "url_password")
 STRONG_SECRETS, IDENTIFIERS = {"assign", "hex"}, {"access", "account"}
 SCOPE_CHARS = 400
 
@@ -47,8 +51,9 @@ def linked_spans(text: str, base: list[tuple[int, int, int]], scope: int = SCOPE
     """Weak candidates that the other parts of a credential stand next to.
 
     The scope of a part is its span widened by ``scope`` characters. Scopes are joined with the
-    sorted starts of the other parts. An opaque string counts if an identifier is in scope, an
-    identifier or endpoint if a secret is: a strong one or an opaque string that itself counts.
+    sorted starts of the other parts. An opaque string counts if an identifier is in scope, a short
+    labelled value or the password in an address if an identifier or endpoint is, and an identifier or
+    endpoint if a secret is: a strong one or a weak one that itself counts.
     """
     signs = ":" in text or "=" in text
     long_words = any(len(word) >= 32 for word in text.split())
@@ -72,9 +77,13 @@ def linked_spans(text: str, base: list[tuple[int, int, int]], scope: int = SCOPE
 
     opaque = [s for s in weak[4] if not _overlaps(s, covered)]
     identifiers = weak[3] + [(a, b) for a, kind, b in base if KINDS[kind] in IDENTIFIERS]
-    opaque = near(opaque, identifiers)
-    secrets = opaque + [(a, b) for a, kind, b in base if KINDS[kind] in STRONG_SECRETS]
-    return sorted([(a, 4, b) for a, b in opaque] + [(a, 3, b) for a, b in near(weak[3], secrets)] + [(a, 5, b) for a, b in near(weak[5], secrets)])
+    counterparts = identifiers + weak[5]
+    labelled = [m.span() for m in LABELLED.finditer(text)] if signs and counterparts else []
+    passwords = [m.span(1) for m in URL_PASSWORD.finditer(text)] if weak[5] else []
+    counted = {4: near(opaque, identifiers), 6: near([s for s in labelled if not _within(s, covered)], counterparts), 7: near(passwords, weak[5])}
+    secrets = [s for spans in counted.values() for s in spans] + [(a, b) for a, kind, b in base if KINDS[kind] in STRONG_SECRETS]
+    counted |= {3: near(weak[3], secrets), 5: near(weak[5], secrets)}
+    return sorted((a, kind, b) for kind, spans in counted.items() for a, b in spans)
 
 
 def _overlaps(span: tuple[int, int], others: list[tuple[int, int]]) -> bool:
@@ -83,6 +92,12 @@ def _overlaps(span: tuple[int, int], others: list[tuple[int, int]]) -> bool:
     return any(b > span[0] for _, b in others[max(0, i - 3) : i])
 
 
+def _within(span: tuple[int, int], others: list[tuple[int, int]]) -> bool:
+    """Whether a span lies in one of the sorted ``others``."""
+    i = bisect_left(others, (span[0] + 1,))
+    return any(b >= span[1] for _, b in others[max(0, i - 3) : i])
+
+
 def _joined(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{a}:{b}" for a, kind, b in spans)
 
@@ -117,7 +132,7 @@ def redact_secrets(df: DataFrame, text: str = "text", scope: int = SCOPE_CHARS,
     """``df`` with every credential in ``text`` replaced by ``mask``; clean and null texts stay as they are.
 
     Overlapping spans are masked as one. Endpoints and account names that stand beside a secret are
-    left in: without their secret they give no access.
+    left in, but for a password in the address: without their secret they give no access.
     """
 
     def clean(content: str | None) -> str | None:
