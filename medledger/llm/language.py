@@ -66,11 +66,11 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centroids
 
 
-def train_language_model(labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", sample: int = 2000,
+def train_language_model(labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", sample: int = 1000,
                          sample_chars: int = 3000, buckets: int = 4096, clusters: int = 4, floor_share: float = 0.5) -> LanguageModel:
     """Fit centroids on a bounded sample of the labelled texts.
 
-    The sample holds the ``sample`` rows whose ``key`` hashes lowest, each with a passage of at most
+    The sample holds the ``sample`` rows of each language whose ``key`` hashes lowest, each with a passage of at most
     ``sample_chars`` characters from a hashed place in the text. Rows without text, letters or
     language teach nothing; without any rows the model knows no language. ``floor_share`` of the
     lowest cosine that a sampled text reaches to its own language is the least that is accepted.

@@ -99,7 +99,7 @@ def fit_network(texts: list[str], labels: list[int], steps: int = 20000, rate: f
 
 
 def train_quality_network(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", sample: int = 2500, sample_chars: int = 4000) -> QualityNetwork:
-    """Fit the network on a bounded sample of labelled texts: the ``sample`` rows whose ``key`` hashes lowest.
+    """Fit the network on a bounded sample of labelled texts: the ``sample`` rows of each label whose ``key`` hashes lowest.
 
     Of a longer text a passage of ``sample_chars`` characters from a hashed place is used. Rows without
     text or label teach nothing.

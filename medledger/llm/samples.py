@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 HASH_RANGE = 1 << 40
@@ -20,11 +20,26 @@ def hashed_sample(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
 
 
 def labelled_passages(df: DataFrame, key: str, text: str, label: str, rows: int, chars: int) -> list[Row]:
-    """A bounded sample of labelled texts as rows (``t``, ``label``).
+    """A sample of labelled texts as rows (``t``, ``label``), with at most ``rows`` of each label.
 
-    A longer text gives a passage of ``chars`` characters from a hashed place. Rows without text or label are left out.
+    These are the rows of a label whose ``key`` hashes lowest, so a rare label is not crowded out by a
+    common one. A longer text gives a passage of ``chars`` characters from a hashed place. Rows without
+    text or label are left out. Labels are counted first, so that each task sends on only about its share.
     """
     known = df.where(F.col(text).isNotNull() & F.col(label).isNotNull())
+    counts = known.groupBy(F.col(label).alias("label")).agg(F.count("*").alias("n")).collect()
+    if not counts:
+        return []
+    kind = known.select(label).schema[0].dataType
+    below = F.create_map(*[x for r in counts for x in (F.lit(r.label).cast(kind), F.lit(int(min(1.0, (1.2 * rows + 50) / r.n) * HASH_RANGE)).cast("long"))])
+    place = F.pmod(F.xxhash64(key), F.lit(HASH_RANGE).cast("long"))
+    thinned = place < below[F.col(label)]
+    # the label may come from a join: sought by place alone, only the sample's texts take part in it
+    places = known.where(thinned).select(place.alias("__place")).distinct()
+    few = known.join(F.broadcast(places), place == F.col("__place"), "left_semi").where(thinned)
     room = F.greatest(F.length(text) - chars, F.lit(0)) + 1
     passage = F.substring(F.col(text), (F.pmod(F.xxhash64(key, F.lit(1)), room) + 1).cast("int"), F.lit(chars))
-    return hashed_sample(known.select(F.col(key).alias("k"), F.col(label).alias("label"), passage.alias("t")), ["k"], rows).select("t", "label").collect()
+    lowest = F.row_number().over(Window.partitionBy("label").orderBy("place", "k", "t"))
+    ranked = few.select(place.alias("place"), F.col(key).alias("k"), F.col(label).alias("label"), passage.alias("t")).withColumn("number", lowest)
+    sample = ranked.where(F.col("number") <= rows).select("place", "t", "label").collect()
+    return sorted(sample, key=lambda r: (r.place, r.t, str(r.label)))

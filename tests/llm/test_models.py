@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from medledger.llm import language, quality
+from medledger.llm import language, quality, samples
 
 SYLLABLES = {"aa": "ka lo mi ta ru ne si po".split(), "bb": "str ond ung sch ach eit per vor".split()}
 
@@ -47,6 +49,15 @@ def test_quality_of_held_out_texts(spark, labelled, documents, nothing):
     assert 0 <= quality.train_quality_network(labelled.where("false")).score(None) <= 1
 
 
+def test_a_rare_label_is_learned_beside_a_common_one(spark):
+    texts = F.when(F.col("doc_id") % 200 == 0, "strond ungsch acheit").otherwise("kalomi taru nesipo")
+    df = spark.range(6000).withColumnRenamed("id", "doc_id").withColumn("text", texts).withColumn("lang", F.when(F.col("doc_id") % 200 == 0, "bb").otherwise("aa"))
+    sample = samples.labelled_passages(df, "doc_id", "text", "lang", 20, 100)
+    assert Counter(r.label for r in sample) == {"aa": 20, "bb": 20}
+    assert sample == samples.labelled_passages(df.repartition(5), "doc_id", "text", "lang", 20, 100)
+    assert set(language.train_language_model(df, sample=20).languages) == {"aa", "bb"}
+
+
 def test_junk_counts_wherever_it_stands(labelled):
     network = quality.train_quality_network(labelled)
     clean, junk = "kalomi taru nesipo " * 60_000, "kalo$$$ mita%%% ruka### " * 50
