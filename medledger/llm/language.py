@@ -13,6 +13,8 @@ from medledger.llm.batches import with_batch_columns
 from medledger.llm.samples import labelled_passages
 
 UNDETERMINED = "und"
+HELD_OUT = 4  # every fourth sampled text of a language measures its floors
+LOW_QUANTILE = 0.05
 
 
 def ngram_counts(text: str, buckets: int) -> np.ndarray:
@@ -29,19 +31,29 @@ def ngram_counts(text: str, buckets: int) -> np.ndarray:
     return np.bincount(((keys * 0x9E3779B1) >> 15) % buckets, minlength=buckets)[:buckets]
 
 
+def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The unit vector of a text's counts."""
+    vector = (np.log1p(counts) * idf).astype(np.float32)
+    norm = np.linalg.norm(vector)
+    return vector / norm if norm else vector
+
+
+def _level(different: int) -> int:
+    """The level of length of a text with so many different n-grams; repeating a text does not raise it much."""
+    return int(different).bit_length()
+
+
 @dataclass
 class LanguageModel:
-    """Inverse document frequencies, unit centroids, their languages and the least cosine accepted."""
+    """Inverse document frequencies, unit centroids, their languages and the least cosines accepted.
+
+    ``floors`` has a row per centroid and a column per level of length.
+    """
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
-    floor: float
-
-    def vector(self, text: str) -> np.ndarray:
-        vector = np.log1p(ngram_counts(text, len(self.idf))) * self.idf
-        norm = np.linalg.norm(vector)
-        return vector / norm if norm else vector
+    floors: np.ndarray
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine to its nearest centroid, and whether the text is too far from all of them."""
@@ -49,10 +61,11 @@ class LanguageModel:
             return UNDETERMINED, 0.0, True
         if not self.languages:
             return UNDETERMINED, 0.0, False
-        cosines = self.centroids @ self.vector(text)
+        counts = ngram_counts(text, len(self.idf))
+        cosines = self.centroids @ _weighted(counts, self.idf)
         best = int(cosines.argmax())
         score = float(min(1.0, max(0.0, cosines[best])))
-        return self.languages[best], score, score < self.floor
+        return self.languages[best], score, bool(score < self.floors[best, _level(np.count_nonzero(counts))])
 
 
 def _cluster(vectors: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -66,33 +79,53 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centroids
 
 
+def _floors(texts: list[str], centroids: np.ndarray, idf: np.ndarray, share: float) -> np.ndarray | None:
+    """The least cosine to accept at each level of length: ``share`` of what all but a few of ``texts`` reach.
+
+    The texts count whole and cut to each power of two, so short lengths are measured too. A level that no
+    text meets lies between its neighbours.
+    """
+    reached: dict[int, list[float]] = {}
+    for text in texts:
+        for piece in {text[: 1 << n] for n in range(1, len(text).bit_length() + 1)}:
+            if any(map(str.isalpha, piece)):
+                counts = ngram_counts(piece, len(idf))
+                reached.setdefault(_level(np.count_nonzero(counts)), []).append(float((centroids @ _weighted(counts, idf)).max()))
+    levels = sorted(reached)
+    low = [share * np.quantile(reached[level], LOW_QUANTILE) for level in levels]
+    return np.interp(np.arange(_level(len(idf)) + 1), levels, low) if levels else None
+
+
 def train_language_model(labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", sample: int = 1000,
-                         sample_chars: int = 3000, buckets: int = 4096, clusters: int = 4, floor_share: float = 0.5) -> LanguageModel:
+                         sample_chars: int = 3000, buckets: int = 4096, clusters: int = 4, floor_share: float = 0.8) -> LanguageModel:
     """Fit centroids on a bounded sample of the labelled texts.
 
     The sample holds the ``sample`` rows of each language whose ``key`` hashes lowest, each with a passage of at most
     ``sample_chars`` characters from a hashed place in the text. Rows without text, letters or
-    language teach nothing; without any rows the model knows no language. ``floor_share`` of the
-    lowest cosine that a sampled text reaches to its own language is the least that is accepted.
+    language teach nothing; without any rows the model knows no language. A quarter of the sample is kept
+    from the centroids. ``floor_share`` of the cosine that all but a twentieth of these texts reach to their
+    own language is the least that is accepted, for each language and length of text.
     """
-    rows = labelled_passages(labelled, key, text, language, sample, sample_chars)
-    rows = [r for r in rows if any(map(str.isalpha, r.t))]
-    if not rows:
-        return LanguageModel(np.ones(buckets), np.zeros((0, buckets)), [], 0.0)
-    counts = np.stack([ngram_counts(r.t, buckets) for r in rows]).astype(np.float32)
-    idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(0))) + 1
-    vectors = np.log1p(counts) * idf.astype(np.float32)
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    labels = np.array([r.label for r in rows])
-    centroids, languages = [], []
-    for name in sorted(set(labels)):
-        own = _cluster(vectors[labels == name], clusters)
+    texts: dict[str, list[str]] = {}
+    for r in labelled_passages(labelled, key, text, language, sample, sample_chars):
+        if any(map(str.isalpha, r.t)):
+            texts.setdefault(str(r.label), []).append(r.t)
+    if not texts:
+        return LanguageModel(np.ones(buckets), np.zeros((0, buckets)), [], np.zeros((0, 1)))
+    seen = sum((ngram_counts(t, buckets) > 0).astype(int) for own in texts.values() for t in own)
+    idf = (np.log((1 + sum(map(len, texts.values()))) / (1 + seen)) + 1).astype(np.float32)
+    # one language at a time, so that memory does not grow with their number
+    centroids, languages, floors = [], [], []
+    for name in sorted(texts):
+        fitted = [t for i, t in enumerate(texts[name]) if i % HELD_OUT != HELD_OUT - 1]
+        own = _cluster(np.stack([_weighted(ngram_counts(t, buckets), idf) for t in fitted]), clusters)
         centroids.append(own)
-        languages += [str(name)] * len(own)
-    centroids = np.concatenate(centroids)
-    same = np.array(languages)[None, :] == labels[:, None]
-    reached = np.where(same, vectors @ centroids.T, -1).max(1)
-    return LanguageModel(idf.astype(np.float32), centroids.astype(np.float32), languages, floor_share * float(reached.min()))
+        languages += [name] * len(own)
+        floors += [_floors(texts[name][HELD_OUT - 1 :: HELD_OUT], own, idf, floor_share)] * len(own)
+    # a language with too few texts to hold any out takes the lowest floors of the others
+    measured = [f for f in floors if f is not None]
+    lowest = np.min(measured, axis=0) if measured else np.zeros(_level(buckets) + 1)
+    return LanguageModel(idf, np.concatenate(centroids).astype(np.float32), languages, np.stack([lowest if f is None else f for f in floors]))
 
 
 def identify_language(df: DataFrame, model: LanguageModel, text: str = "text", drop_text: bool = False) -> DataFrame:

@@ -38,6 +38,18 @@ def test_language_of_held_out_texts(spark, labelled, documents, nothing):
     assert language.train_language_model(nothing).languages == []
 
 
+def test_an_unlearned_language_is_rejected_and_short_texts_stay(spark, labelled):
+    odd = spark.createDataFrame([(1000, "ka", "aa"), (1001, "x q", "aa"), (1002, "str", "bb")], "doc_id long, text string, lang string")
+    model = language.train_language_model(labelled.select("doc_id", "text", "lang").unionByName(odd))
+    rng = random.Random(4)
+    known = [" ".join("".join(rng.choice(s) for _ in range(3)) for _ in range(n)) for s in SYLLABLES.values() for n in (1, 2, 4, 300)]
+    # shares letters and some syllables with the known languages
+    other = [" ".join("".join(rng.choice("wol ski prze ny czy ich ka mi".split()) for _ in range(3)) for _ in range(n)) for n in (100, 300, 3000)]
+    assert [model.predict(t)[2] for t in known] == [False] * 8
+    assert [model.predict(" ".join([t] * 50))[2] for t in known] == [False] * 8
+    assert [model.predict(t)[2] for t in other] == [True] * 3
+
+
 def test_quality_of_held_out_texts(spark, labelled, documents, nothing):
     held_out = language.is_held_out("doc_id", 5, 0)
     network = quality.train_quality_network(labelled.where(~held_out))
