@@ -34,7 +34,7 @@ def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def nearest_in_block(queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k: int):
-    """For each query, its ``k`` nearest candidates of another id, as sorted (distance, id) pairs."""
+    """For each query, its ``k`` nearest other ids, as sorted (distance, id) pairs; rows of one id stand together."""
     q, q_scale, q_error = quantise(queries)
     c, c_scale, c_error = quantise(candidates)
     inner = np.zeros((len(q), len(c)))
@@ -45,21 +45,29 @@ def nearest_in_block(queries: np.ndarray, query_ids: np.ndarray, candidates: np.
     coded = np.sqrt(np.maximum(squares - 2 * inner, 0))
     slack = (q_error[:, None] + c_error) + 1e-6 * np.sqrt(squares)  # rounding of the products themselves
     upper = np.where(query_ids[:, None] == ids, np.inf, coded + slack)
-    most = min(k, len(ids)) - 1
+    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    repeated = len(first) < len(ids)
+    if repeated:
+        upper = np.minimum.reduceat(upper, first, axis=1)
+    most = min(k, len(first)) - 1
     limit = np.partition(upper, most, axis=1)[:, most]
     lower = np.where(query_ids[:, None] == ids, np.inf, coded - slack)
     for row in range(len(q)):
         at = np.flatnonzero((lower[row] <= limit[row]) & (lower[row] < np.inf))
         exact = np.sqrt(((candidates[at] - queries[row]) ** 2).sum(1))
-        best = np.lexsort((ids[at], exact))[:k]
+        best = np.lexsort((ids[at], exact))
+        if repeated:
+            best = best[np.sort(np.unique(ids[at][best], return_index=True)[1])]
+        best = best[:k]
         yield list(zip(exact[best].tolist(), ids[at][best].tolist()))
 
 
-def _one_per_id(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows sorted by id and then by vector, with the first of each id kept."""
+def _without_repeats(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows sorted by id and then by vector, without those that repeat both."""
     order = np.lexsort((*vectors.T[::-1], ids))
-    first = order[np.append(True, ids[order][1:] != ids[order][:-1])] if len(order) else order
-    return ids[first], vectors[first]
+    ids, vectors = ids[order], vectors[order]
+    new = np.append(True, (ids[1:] != ids[:-1]) | (vectors[1:] != vectors[:-1]).any(1))[: len(ids)]
+    return ids[new], vectors[new]
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -67,8 +75,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, key: s
 
     ``score`` is the Euclidean distance in double precision; ties go to the smaller id. A query is not
     its own neighbour; with fewer than ``k`` other rows all are given. Rows without a usable vector
-    (null, zero, or with parts that are null or not finite) or without an id take no part. Rows that
-    repeat an id count once. Vectors are compared only with vectors of the same length.
+    (null, zero, or with parts that are null or not finite) or without an id take no part. An id
+    with several vectors is as near as the nearest of them, and is given once. Vectors are compared only with vectors of the same length.
     """
     usable = vectors.where(is_usable(vector) & F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("asked"), F.size(vector).alias("length"))
     sizes = usable.groupBy("length").agg(F.count("*").alias("n"), F.count_if("asked").alias("asked")).collect()
@@ -82,8 +90,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, key: s
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         found: tuple[list, list] = ([], [])
         if len(left) and len(right):
-            query_ids, asked = _one_per_id(left["id"].to_numpy(), matrix(left["vector"]))
-            ids, others = _one_per_id(right["id"].to_numpy(), matrix(right["vector"]))
+            query_ids, asked = _without_repeats(left["id"].to_numpy(), matrix(left["vector"]))
+            ids, others = _without_repeats(right["id"].to_numpy(), matrix(right["vector"]))
             for at in range(0, len(asked), 256):
                 part = slice(at, at + 256)
                 for query, best in zip(query_ids[part].tolist(), nearest_in_block(asked[part], query_ids[part], others, ids, k)):
@@ -96,8 +104,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, key: s
     def merge(runs: pa.Array) -> list:
         merged = []
         for row in runs.to_pylist():
-            heap = heapq.merge(*[[(x["score"], x["id"]) for x in run] for run in row])
-            merged.append([{"rank": n, "vec": i, "score": d} for n, (d, i) in zip(range(1, k + 1), heap)])
+            nearest: dict[int, float] = {}
+            for d, i in heapq.merge(*[[(x["score"], x["id"]) for x in run] for run in row]):
+                nearest.setdefault(i, d)
+                if len(nearest) == k:
+                    break
+            merged.append([{"rank": n, "vec": i, "score": d} for n, (i, d) in enumerate(nearest.items(), 1)])
         return [merged]
 
     gathered = lists.groupBy("query_id").agg(F.collect_list("best").alias("runs"))

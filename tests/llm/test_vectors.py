@@ -60,3 +60,10 @@ def test_cells_and_blocks_lose_no_link(vectors, monkeypatch):
     monkeypatch.setattr("medledger.llm.vector_groups.CELL_ROWS", 20)
     monkeypatch.setattr("medledger.llm.vector_groups.BLOCK", 16)
     assert Counter(tuple(r) for r in group_similar_vectors(vectors, 0.9).collect()) == whole
+
+
+def test_every_vector_of_an_id_is_a_candidate(spark):
+    rows = [(0, [1.0, 0.0]), (0, [50.0, 0.0]), (1, [-9.0, 1.0]), (1, [1.0, 1.0]), (1, [1.0, 1.5]), (1, [1.0, 1.5]), (2, [1.0, 3.0]), (3, [50.0, 2.0]), (4, [20.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest_neighbours(df, F.col("vec_id") == 0, k=3).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 1, 1.0), (0, 2, 3, 2.0), (0, 3, 2, 3.0)]
