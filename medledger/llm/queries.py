@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medledger.llm import byte_pairs, language, licenses, mixing, nearest, quality, secrets, sharding, simhash, vector_groups
+from medledger.llm import byte_pairs, language, licenses, merkle, mixing, nearest, passages, quality, secrets, sharding, simhash, vector_groups, whitening
 from medledger.sources.tables import parquet_scan
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -76,3 +76,30 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and near-duplicate group of every vector, within equal labels."""
     return vector_groups.group_similar_vectors(parquet_scan(spark, f"{root}/embeddings.parquet"))
+
+
+def document_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest of all documents, one tree per language, and which documents still fit it after a made-up change.
+
+    The change adds 1 to ``n_chars`` of about a seventh of the documents, chosen by the CRC-32 of their ids.
+    """
+    documents = parquet_scan(spark, f"{root}/documents.parquet")
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    values_after = [c + 1 if i == 3 else c for i, c in enumerate(values)]
+    row = F.struct("doc_id", F.when(changed, merkle.leaf_digest(*values_after)).alias("changed_leaf"))
+    manifest = merkle.build_manifest(documents.select(F.col("lang").alias("group"), F.col("doc_id").alias("key"), merkle.leaf_digest(*values).alias("leaf"), row.alias("row")))
+    folded = merkle.folded_root(F.coalesce("row.changed_leaf", "leaf"), F.col("proof"))
+    checked = manifest.select("row.doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's first 8 whitened components."""
+    whitened = whitening.whiten_vectors(parquet_scan(spark, f"{root}/embeddings.parquet"))
+    return whitened.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes and more that stand elsewhere too."""
+    return passages.cut_repeated_passages(parquet_scan(spark, f"{root}/documents.parquet"))
