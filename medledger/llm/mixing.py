@@ -1,11 +1,11 @@
 """Mix the sources of a corpus to target weights in fixed-length blocks.
 
 The words of each source are packed into blocks of equal length, in an order that hashes decide. The
-mix is a row of slots, cut into output shards. A pseudorandom permutation of all slots deals them to
-the sources, so the sources of a shard are a multinomial draw, given that each source ends up with
-exactly its share of all slots. A second permutation, one per source and pass, maps a source's slots
-to its blocks, so no block comes again before all others have been taken. Slots and blocks then meet
-in a join on the block index.
+mix is a row of slots, cut into output shards. How many slots of a shard each source gets is drawn at random:
+a multinomial draw, given that each source ends up with exactly its share of all slots. The sources'
+slots are then numbered shard by shard, and a pseudorandom permutation, one per source and pass, maps these numbers
+to the source's blocks, so no block comes again before all others have been taken. Slots and blocks then
+meet in a join on the block index.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from medledger.llm.rows import whole_rows
 from medledger.llm.running import with_running_totals
 from medledger.session import work_root
 
@@ -79,15 +80,25 @@ def mix_plan(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
             .withColumns({"number": F.row_number().over(by_source), "first_slot": F.coalesce(before, F.lit(0))}))
 
 
-def mixed_slots(plan: DataFrame, seed: int = 0, shard_slots: int = SHARD_SLOTS) -> DataFrame:
-    """The mix: one row per slot with its ``shard``, the ``number`` of its source and the ``block`` it takes."""
+def drawn_shards(plan: DataFrame, seed: int = 0, shard_slots: int = SHARD_SLOTS) -> DataFrame:
+    """The draw: how many ``slots`` of each output ``shard`` every source gets, with the source's ``number`` and ``blocks``."""
     total = plan.agg(F.coalesce(F.sum("slots"), F.lit(0))).first()[0]
     ranges = plan.where("slots > 0").select("number", "blocks", "slots", "first_slot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(shard_slots).cast("long"))).alias("begin"))
     tasks = -(-total // SLOTS_PER_TASK) or 1
     turns = ranges.repartition(tasks, "number", "begin").select("*", F.explode(F.sequence("begin", F.least(F.col("begin") + shard_slots, F.col("slots")) - 1)).alias("turn"))
     slot = permuted(F.col("first_slot") + F.col("turn"), F.lit(max(total, 1)).cast("long"), F.lit(seed))
+    return turns.select("number", "blocks", F.floor(slot / shard_slots).alias("shard")).groupBy("number", "blocks", "shard").agg(F.count("*").alias("slots"))
+
+
+def mixed_slots(plan: DataFrame, seed: int = 0, shard_slots: int = SHARD_SLOTS) -> DataFrame:
+    """The mix: one row per slot with its ``shard``, the ``number`` of its source and the ``block`` it takes."""
+    drawn = drawn_shards(plan, seed, shard_slots).checkpoint()
+    drawn = drawn.withColumnRenamed("slots", "drawn")
+    numbered = with_running_totals(drawn, ["number"], F.xxhash64("shard"), [F.col("shard")], {"first_turn": F.col("drawn")})
+    tasks = -(-drawn.agg(F.coalesce(F.sum("drawn"), F.lit(0))).first()[0] // SLOTS_PER_TASK) or 1
+    turns = numbered.repartition(tasks, "number", "shard").select("number", "blocks", "shard", F.explode(F.sequence("first_turn", F.col("first_turn") + F.col("drawn") - 1)).alias("turn"))
     block = permuted(F.col("turn") % F.col("blocks"), F.col("blocks"), F.col("number"), F.floor(F.col("turn") / F.col("blocks")), F.lit(seed))
-    return turns.select(slot.alias("slot"), "number", block.alias("block")).withColumn("shard", F.floor(F.col("slot") / shard_slots))
+    return turns.select("number", "shard", block.alias("block"))
 
 
 def mixed_pieces(packed: DataFrame, plan: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -99,11 +110,13 @@ def mixed_pieces(packed: DataFrame, plan: DataFrame, block_words: int = BLOCK_WO
     return cut.withColumn("words", ends - F.greatest("start", F.col("block") * block_words))
 
 
-def mix_sources(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", seed: int = 0, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """What the mix takes of each row: ``key``, ``size``, ``source_size``, ``target``, ``taken`` and ``copies``.
+def mix_sources(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", seed: int = 0, block_words: int = BLOCK_WORDS,
+                shard_slots: int = SHARD_SLOTS) -> DataFrame:
+    """What the mix takes of each row: ``key``, ``size``, ``source_size``, ``target``, ``taken``, ``copies`` and its shards.
 
     Sizes are words. ``taken`` counts the words in taken blocks, repeats included, and ``copies`` how often
-    the block with the row's first word is taken. A source comes within a block of its target, and no
+    the block with the row's first word is taken. ``first_shard`` and ``last_shard`` are the lowest and highest output
+    shard that got words of the row, null if none did. A source comes within a block of its target, and no
     row is taken more than twice. Null and empty texts have no words; a null source is a source of its
     own. The same rows and ``seed`` give the same mix; an empty table gives an empty one.
     """
@@ -111,22 +124,23 @@ def mix_sources(df: DataFrame, key: str = "doc_id", text: str = "text", source:
     packed = packed_documents(df, key, text, source)
     plan = mix_plan(source_targets(packed), block_words).checkpoint()
     # Spark can't foresee how many slots a source has, and would take the table for one small enough to broadcast
-    times = mixed_slots(plan, seed).groupBy("number", "block").agg(F.count("*").alias("times")).hint("merge")
+    times = mixed_slots(plan, seed, shard_slots).groupBy("number", "block").agg(F.count("*").alias("times"), F.min("shard").alias("first_shard"), F.max("shard").alias("last_shard")).hint("merge")
     pieces = mixed_pieces(packed, plan, block_words).join(times, ["number", "block"], "left")
-    times = F.coalesce("times", F.lit(0))
+    times, has_words = F.coalesce("times", F.lit(0)), F.col("words") > 0
     first = F.col("block") == F.floor(F.col("start") / block_words)
     return (pieces.groupBy("number", "position", "id", "content", "size", "source_size", "target")
-            .agg(F.sum(F.col("words") * times).alias("taken"), F.max(F.when(first, times)).alias("copies"))
-            .select(F.col("id").alias(key), "size", "source_size", "target", "taken", "copies", "content"))
+            .agg(F.sum(F.col("words") * times).alias("taken"), F.max(F.when(first, times)).alias("copies"),
+                 F.min(F.when(has_words, F.col("first_shard"))).alias("first_shard"), F.max(F.when(has_words, F.col("last_shard"))).alias("last_shard"))
+            .select(F.col("id").alias(key), "size", "source_size", "target", "taken", "copies", "first_shard", "last_shard", "content"))
 
 
 def mixed_documents(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", seed: int = 0) -> DataFrame:
     """The rows of ``df`` as often as the mix takes them, whole: none, one or two of each.
 
-    A row counts as taken with the block that holds its first word. Rows with equal key and text are
-    taken equally often.
+    A row counts as taken with the block that holds its first word, and a null or empty text with the block where it
+    stands. Rows with equal key and text are taken equally often. An empty table gives an empty one.
     """
-    mix = mix_sources(df, key, text, source, seed).groupBy(F.col(key).alias("__id"), F.col("content").alias("__content")).agg(F.max("copies").alias("__copies"))
-    same = F.col(f"`{key}`").eqNullSafe(F.col("__id")) & (F.xxhash64(text) == F.col("__content"))
-    taken = df.join(mix.where("__copies > 0"), same)
-    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int")))).select(*[F.col(f"`{c}`") for c in df.columns])
+    mix = mix_sources(df, key, text, source, seed).groupBy(F.col(key).alias("id"), "content").agg(F.max("copies").alias("copies"))
+    rows = whole_rows(df, key, text)
+    taken = rows.join(mix.where("copies > 0").select(F.col("id").alias("taken_id"), F.col("content").alias("taken_content"), "copies"), F.col("id").eqNullSafe(F.col("taken_id")) & (F.col("content") == F.col("taken_content")))
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 
 def with_running_totals(df: DataFrame, group: list[str], spread: Column, order: list[Column], sums: dict[str, Column],
-                        slices: int = 256) -> DataFrame:
+                        slice_rows: int = 1_000_000) -> DataFrame:
     """``df`` with, for each entry of ``sums``, the total over the rows before this one in its group.
 
-    Rows of a group are dealt by ``spread`` into ``slices`` slices, each ordered by ``order``. A
-    slice's own running totals start at what the earlier slices of the group hold together, so a
+    Rows of a group are dealt by ``spread`` into slices, each ordered by ``order``: 256, or as many as keep a
+    slice within about ``slice_rows`` rows. A slice's own running totals start at what the earlier slices of the group hold together, so a
     group with a third of all rows is shared by many tasks. Null group values form one group.
     """
     names = list(sums)
+    slices = max(256, df.count() // slice_rows)
     sliced = df.withColumns({"__slice": F.pmod(spread, F.lit(slices)).cast("int"), **{f"__{n}": c.cast("long") for n, c in sums.items()}})
     totals = sliced.groupBy(*group, "__slice").agg(*[F.sum(f"__{n}").alias(f"__{n}_all") for n in names])
     earlier = Window.partitionBy(*group).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)

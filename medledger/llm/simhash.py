@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from medledger.llm.batches import share_package, with_batch_columns
 from medledger.llm.components import connected_components
+from medledger.llm.rows import whole_rows
 from medledger.session import work_root
 
 WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -207,13 +208,20 @@ def linked_fingerprints(prints: DataFrame, distance: int = 3) -> DataFrame:
     return groups.select("prints").mapInArrow(link, "a long, b long")
 
 
-def _grouped(df: DataFrame, key: str, text: str, shingle: int, distance: int) -> DataFrame:
-    """Each row's ``id``, hash of the text (``content``), ``simhash`` and the ``root`` of its group."""
+def _grouped(df: DataFrame, key: str, text: str, shingle: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``id``, hash of the text (``content``) and ``simhash``; and for each distinct ``simhash`` the first row of its group.
+
+    The first row (``id`` and ``content`` in ``first``) has the smallest id. Copies are brought down to one row
+    per fingerprint before groups are joined, so a large group is no more work than a small one.
+    """
     work_root(df.sparkSession)
     rows = df.select(F.col(f"`{key}`").alias("id"), F.xxhash64(f"`{text}`").alias("content"), F.col(f"`{text}`").alias("text"))
     prints = with_fingerprints(rows, "text", shingle, drop_text=True).checkpoint()
-    roots = connected_components(linked_fingerprints(prints.select("simhash").distinct(), distance))
-    return prints.join(roots, prints.simhash == roots.node, "left").select("id", "content", "simhash", F.coalesce("root", "simhash").alias("root"))
+    distinct = prints.groupBy("simhash").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "content")).alias("first"))
+    roots = connected_components(linked_fingerprints(distinct.select("simhash"), distance)).withColumnRenamed("node", "simhash")
+    rooted = distinct.join(roots, "simhash", "left").withColumn("root", F.coalesce("root", "simhash")).checkpoint()
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    return prints, rooted.select("simhash", "root").join(firsts, "root").checkpoint()
 
 
 def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3) -> DataFrame:
@@ -224,14 +232,17 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     words share fingerprint zero. Repeated rows stay; a null key is never the smallest unless its
     whole component has no other. An empty table gives an empty result.
     """
-    grouped = _grouped(df, key, text, shingle, distance)
-    least = grouped.groupBy("root").agg(F.min("id").alias("component_id"))
-    return grouped.join(least, "root").select(F.col("id").alias(key), F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+    prints, groups = _grouped(df, key, text, shingle, distance)
+    return prints.join(groups, "simhash").select(F.col("id").alias(key), F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), F.col("first.id").alias("component_id"))
 
 
 def one_per_group(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The rows of ``df`` with only the smallest ``key`` of each near-duplicate group left, once."""
-    least = _grouped(df, key, text, shingle, distance).groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "content")).alias("row"))
-    kept = least.select(F.col("row.id").alias("__id"), F.col("row.content").alias("__content"))
-    same = F.col(f"`{key}`").eqNullSafe(F.col("__id")) & (F.xxhash64(f"`{text}`") == F.col("__content"))
-    return df.join(kept, same).dropDuplicates(["__id", "__content"]).select(*[F.col(f"`{c}`") for c in df.columns])
+    """The rows of ``df`` with only the smallest ``key`` of each near-duplicate group left, once.
+
+    Texts without words, null ones included, are one group. A row without a key stays only if its whole group has none.
+    An empty table gives an empty one.
+    """
+    _, groups = _grouped(df, key, text, shingle, distance)
+    kept = groups.select(F.col("first.id").alias("kept_id"), F.col("first.content").alias("kept_content")).distinct()
+    left = whole_rows(df, key, text).join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("content") == F.col("kept_content")))
+    return left.dropDuplicates(["kept_id", "kept_content"]).select("row.*")
