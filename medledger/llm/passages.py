@@ -229,7 +229,8 @@ def cut_repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text"
     texts = _saved(cut.groupBy("h1", "h2").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("pieces").alias("pieces"))
                    .withColumn("text_no", F.monotonically_increasing_id()), f"{folder}/texts")
     pieces = texts.select("text_no", "copies", F.inline("pieces"))
-    shared = pieces.groupBy("part").agg(F.sum("copies").alias("n")).where("n > 1")
+    # written first: the join with a table as it stands can divide a part that very many texts share
+    shared = _saved(pieces.groupBy("part").agg(F.sum("copies").alias("n")).where("n > 1").select("part"), f"{folder}/parts")
     pieces = _saved(pieces.join(shared, "part", "left_semi"), f"{folder}/pieces")
     counted = _saved(pieces.groupBy("part", "digest").agg(F.sum("copies").alias("copies"), F.min(F.struct("text_no", "start", "strings")).alias("at")), f"{folder}/counted")
 
