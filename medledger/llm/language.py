@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medledger.llm.batches import with_batch_columns
-from medledger.llm.samples import labelled_passages
+from medledger.llm.samples import labelled_texts
 
 UNDETERMINED = "und"
 HELD_OUT = 4  # every fourth sampled text of a language measures its floors
@@ -97,17 +97,17 @@ def _floors(texts: list[str], centroids: np.ndarray, idf: np.ndarray, share: flo
 
 
 def train_language_model(labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", sample: int = 1000,
-                         sample_chars: int = 3000, buckets: int = 4096, clusters: int = 4, floor_share: float = 0.8) -> LanguageModel:
+                         sample_chars: int = 24_000_000, buckets: int = 4096, clusters: int = 4, floor_share: float = 0.8) -> LanguageModel:
     """Fit centroids on a bounded sample of the labelled texts.
 
-    The sample holds the ``sample`` rows of each language whose ``key`` hashes lowest, each with a passage of at most
-    ``sample_chars`` characters from a hashed place in the text. Rows without text, letters or
+    The sample holds whole texts, those of the ``sample`` rows of each language whose ``key`` hashes lowest, with ``sample_chars``
+    characters in all at most (see :func:`~medledger.llm.samples.labelled_texts`). Rows without text, letters or
     language teach nothing; without any rows the model knows no language. A quarter of the sample is kept
     from the centroids. ``floor_share`` of the cosine that all but a twentieth of these texts reach to their
     own language is the least that is accepted, for each language and length of text.
     """
     texts: dict[str, list[str]] = {}
-    for r in labelled_passages(labelled, key, text, language, sample, sample_chars):
+    for r in labelled_texts(labelled, key, text, language, sample, sample_chars):
         if any(map(str.isalpha, r.t)):
             texts.setdefault(str(r.label), []).append(r.t)
     if not texts:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from medledger.llm.batches import with_batch_columns
-from medledger.llm.samples import labelled_passages
+from medledger.llm.samples import labelled_texts
 
 CHUNK, STRIDE = 16, 4  # bytes seen at once, and bytes from one chunk to the next
 CHANNELS, FILTERS = 6, 24
@@ -98,20 +98,20 @@ def fit_network(texts: list[str], labels: list[int], steps: int = 20000, rate: f
     return net
 
 
-def train_quality_network(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", sample: int = 2500, sample_chars: int = 4000) -> QualityNetwork:
-    """Fit the network on a bounded sample of labelled texts: the ``sample`` rows of each label whose ``key`` hashes lowest.
+def train_quality_network(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", sample: int = 2500, sample_chars: int = 24_000_000) -> QualityNetwork:
+    """Fit the network on a bounded sample of whole labelled texts: the ``sample`` rows of each label whose ``key`` hashes lowest.
 
-    Of a longer text a passage of ``sample_chars`` characters from a hashed place is used. Rows without
-    text or label teach nothing.
+    The sample has ``sample_chars`` characters at most (see :func:`~medledger.llm.samples.labelled_texts`). Rows
+    without text or label teach nothing.
     """
-    rows = labelled_passages(labelled, key, text, label, sample, sample_chars)
+    rows = labelled_texts(labelled, key, text, label, sample, sample_chars)
     return fit_network([r.t for r in rows], [int(r.label) for r in rows])
 
 
 def score_quality(df: DataFrame, network: QualityNetwork, text: str = "text", score: str = "score", drop_text: bool = False) -> DataFrame:
     """``df`` with the probability (0 to 1) that each whole text is of good quality.
 
-    A null text is scored like an empty one. An existing column named ``score`` is replaced.
+    A null text is scored like an empty one, and repeated rows alike. An existing column named ``score`` is replaced. An empty table gives an empty one.
     """
     shared = df.sparkSession.sparkContext.broadcast(network)
 

@@ -19,12 +19,13 @@ def hashed_sample(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
     return df.where(place < int(share * HASH_RANGE)).orderBy(place, *keys).limit(rows)
 
 
-def labelled_passages(df: DataFrame, key: str, text: str, label: str, rows: int, chars: int) -> list[Row]:
-    """A sample of labelled texts as rows (``t``, ``label``), with at most ``rows`` of each label.
+def labelled_texts(df: DataFrame, key: str, text: str, label: str, rows: int, chars: int) -> list[Row]:
+    """A sample of whole labelled texts as rows (``t``, ``label``), with at most ``rows`` of each label.
 
     These are the rows of a label whose ``key`` hashes lowest, so a rare label is not crowded out by a
-    common one. A longer text gives a passage of ``chars`` characters from a hashed place. Rows without
-    text or label are left out. Labels are counted first, so that each task sends on only about its share.
+    common one. All labels together get ``chars`` characters, each an equal share; 100 more count for
+    each text, so very many labels or short texts don't outgrow it either. A text longer than a tenth of a
+    share is passed over. Rows without text or label are left out. Labels are counted first, so that each task sends on only about its share.
     """
     known = df.where(F.col(text).isNotNull() & F.col(label).isNotNull())
     counts = known.groupBy(F.col(label).alias("label")).agg(F.count("*").alias("n")).collect()
@@ -37,9 +38,9 @@ def labelled_passages(df: DataFrame, key: str, text: str, label: str, rows: int,
     # the label may come from a join: sought by place alone, only the sample's texts take part in it
     places = known.where(thinned).select(place.alias("__place")).distinct()
     few = known.join(F.broadcast(places), place == F.col("__place"), "left_semi").where(thinned)
-    room = F.greatest(F.length(text) - chars, F.lit(0)) + 1
-    passage = F.substring(F.col(text), (F.pmod(F.xxhash64(key, F.lit(1)), room) + 1).cast("int"), F.lit(chars))
-    lowest = F.row_number().over(Window.partitionBy("label").orderBy("place", "k", "t"))
-    ranked = few.select(place.alias("place"), F.col(key).alias("k"), F.col(label).alias("label"), passage.alias("t")).withColumn("number", lowest)
-    sample = ranked.where(F.col("number") <= rows).select("place", "t", "label").collect()
+    share = chars // len(counts)
+    by_place = Window.partitionBy("label").orderBy("place", "k", "t")
+    ranked = (few.select(place.alias("place"), F.col(key).alias("k"), F.col(label).alias("label"), F.col(text).alias("t"), (F.length(text) + 100).alias("size")).where(F.col("size") <= max(share // 10, 200))
+              .withColumns({"number": F.row_number().over(by_place), "used": F.sum("size").over(by_place.rowsBetween(Window.unboundedPreceding, 0))}))
+    sample = ranked.where((F.col("number") <= rows) & (F.col("used") <= share)).select("place", "t", "label").collect()
     return sorted(sample, key=lambda r: (r.place, r.t, str(r.label)))

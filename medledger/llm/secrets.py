@@ -107,7 +107,8 @@ def scan_secrets(df: DataFrame, text: str = "text", scope: int = SCOPE_CHARS, dr
 
     Adds ``n_assign``, ``n_access``, ``n_hex``, ``base_sha256`` (a digest of the spans that are secrets
     by themselves) and ``spans``: those and the linked weak ones as ``kind:start:end``, in code points,
-    by start. Null and empty texts have none. Existing columns of these names are replaced.
+    by start. Null and empty texts have none, and repeated rows the same ones. Existing columns of these names are
+    replaced. An empty table gives an empty one.
     """
 
     def make():

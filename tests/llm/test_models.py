@@ -64,9 +64,11 @@ def test_quality_of_held_out_texts(spark, labelled, documents, nothing):
 def test_a_rare_label_is_learned_beside_a_common_one(spark):
     texts = F.when(F.col("doc_id") % 200 == 0, "strond ungsch acheit").otherwise("kalomi taru nesipo")
     df = spark.range(6000).withColumnRenamed("id", "doc_id").withColumn("text", texts).withColumn("lang", F.when(F.col("doc_id") % 200 == 0, "bb").otherwise("aa"))
-    sample = samples.labelled_passages(df, "doc_id", "text", "lang", 20, 100)
+    sample = samples.labelled_texts(df, "doc_id", "text", "lang", 20, 100_000)
     assert Counter(r.label for r in sample) == {"aa": 20, "bb": 20}
-    assert sample == samples.labelled_passages(df.repartition(5), "doc_id", "text", "lang", 20, 100)
+    assert sample == samples.labelled_texts(df.repartition(5), "doc_id", "text", "lang", 20, 100_000)
+    few = samples.labelled_texts(df, "doc_id", "text", "lang", 20, 2000)  # room for 8 texts of each label
+    assert Counter(r.label for r in few) == {"aa": 8, "bb": 8} and {r.t for r in few} == {"strond ungsch acheit", "kalomi taru nesipo"}
     assert set(language.train_language_model(df, sample=20).languages) == {"aa", "bb"}
 
 
