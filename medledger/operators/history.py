@@ -200,25 +200,27 @@ def empty_history(batch: DataFrame, spec: HistorySpec) -> DataFrame:
     ).limit(0)
 
 
-def scd2_merge_parts(current: DataFrame | None, batch: DataFrame, spec: HistorySpec, as_of) -> DataFrame:
+def scd2_merge_parts(current: DataFrame | None, batch: DataFrame, spec: HistorySpec, as_of, carried: tuple[str, ...] = ()) -> DataFrame:
     """Apply one load to the current rows.
 
     Returns the new current rows (``is_current`` true) and the versions
     this load closed (false). Earlier closed versions are not touched.
+    ``carried`` columns stay with a key: a new version takes them from the
+    key's current one, and only a new key from the batch.
     """
     key = spec.key
     cols = list(spec.columns)
     stamp = _stamp(as_of, spec.stamp_type)
     if current is None:
-        current = empty_history(batch, spec)
-    batch = batch.select(*cols)
+        current = empty_history(batch, spec).select("*", *[F.lit(None).cast(batch.schema[c].dataType).alias(c) for c in carried])
+    batch = batch.select(*cols, *carried)
 
     cur_keyed = current.filter(F.col(key).isNotNull())
     cur_null = current.filter(F.col(key).isNull())
-    new_keyed = latest_per_key(batch.filter(F.col(key).isNotNull()), [key], spec.order_by, cols)
+    new_keyed = latest_per_key(batch.filter(F.col(key).isNotNull()), [key], spec.order_by, [*cols, *carried])
 
-    h = cur_keyed.select(*[F.col(c).alias(f"h_{c}") for c in spec.output_columns])
-    b = new_keyed.select(*[F.col(c).alias(f"b_{c}") for c in cols])
+    h = cur_keyed.select(*[F.col(c).alias(f"h_{c}") for c in (*spec.output_columns, *carried)])
+    b = new_keyed.select(*[F.col(c).alias(f"b_{c}") for c in (*cols, *carried)])
     j = h.join(b, F.col(f"h_{key}") == F.col(f"b_{key}"), "full_outer")
     has_h = F.col(f"h_{key}").isNotNull()
     has_b = F.col(f"b_{key}").isNotNull()
@@ -230,12 +232,14 @@ def scd2_merge_parts(current: DataFrame | None, batch: DataFrame, spec: HistoryS
         F.col(f"h_{spec.inserted}").alias(spec.inserted),
         F.when(changed, stamp).otherwise(F.col(f"h_{spec.modified}")).alias(spec.modified),
         (~changed).alias(spec.current),
+        *[F.col(f"h_{c}").alias(c) for c in carried],
     )
     new = F.struct(
         *[F.col(f"b_{c}").alias(c) for c in cols],
         stamp.alias(spec.inserted),
         stamp.alias(spec.modified),
         F.lit(True).alias(spec.current),
+        *[F.coalesce(F.col(f"h_{c}"), F.col(f"b_{c}")).alias(c) for c in carried],
     )
     emitted = F.array_compact(F.array(F.when(has_h, old), F.when(has_b & (~has_h | changed), new)))
     merged = j.select(F.inline(emitted))
@@ -249,8 +253,8 @@ def scd2_merge_parts(current: DataFrame | None, batch: DataFrame, spec: HistoryS
     elif spec.null_key_copies > 1:
         null_batch = reduce(DataFrame.unionAll, [null_batch] * spec.null_key_copies)
     null_new = null_batch.select(*cols, stamp.alias(spec.inserted), stamp.alias(spec.modified),
-                                 F.lit(True).alias(spec.current))
-    return merged.unionByName(cur_null.select(*spec.output_columns)).unionByName(null_new)
+                                 F.lit(True).alias(spec.current), *carried)
+    return merged.unionByName(cur_null.select(*spec.output_columns, *carried)).unionByName(null_new)
 
 
 def scd2_merge(history: DataFrame | None, batch: DataFrame, spec: HistorySpec, as_of) -> DataFrame:

@@ -1,7 +1,7 @@
 """Bronze: raw inputs landed as Parquet in their source shape.
 
 Each bronze table is a :class:`VersionedTable`: a run that "overwrites"
-commits a new snapshot, an appending run adds a part, so a stopped run
+commits a new snapshot, an appending run adds a folder, so a stopped run
 never leaves a half-written table behind and nothing is deleted.
 """
 
@@ -15,7 +15,7 @@ from medledger.operators import codesets
 from medledger.operators.conform import normalize_columns
 from medledger.plans.entities import CLAIM_TEXT_COLUMNS
 from medledger.sources.sinks import table_at
-from medledger.sources.state import VersionedTable
+from medledger.sources.state import VersionedTable, iso
 
 ICD_BRONZE_COLUMNS = ("icd_code", "icd_code_type", "code_description", "inserted_date", "updated_date",
                       "is_current_flag")
@@ -54,13 +54,15 @@ def icd_bronze_rows(nodes: DataFrame) -> DataFrame:
 
 
 def bronze_icd_codes(nodes: DataFrame, folder: str) -> DataFrame:
-    """Walk each fetch's tree and append its leaf codes, one committed part per fetch."""
+    """Walk each fetch's tree and append its leaf codes, one run per fetch; a fetch that is stored already is left alone."""
     table = VersionedTable(nodes.sparkSession, f"{folder}/icd_codes")
     rows = icd_bronze_rows(nodes).checkpoint()
     fetches = [r[0] for r in rows.select("fetched_at").distinct().orderBy("fetched_at").collect()]
+    stored = table.applied()
     for f in fetches:
-        table.commit(rows.filter(F.col("fetched_at") == F.lit(f)).select(*ICD_BRONZE_COLUMNS),
-                     as_of=f, mode="append")
+        if iso(f) not in stored:
+            table.commit(rows.filter(F.col("fetched_at") == F.lit(f)).select(*ICD_BRONZE_COLUMNS),
+                         as_of=f, mode="append", applied={iso(f): "fetched"})
     if not fetches:
         return rows.select(*ICD_BRONZE_COLUMNS)
     return table.read()

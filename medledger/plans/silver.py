@@ -8,7 +8,7 @@ micro-batch, a rerun after a failure).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medledger.functions.exprs import source_key
@@ -48,6 +48,41 @@ def current_from_loads(rows: DataFrame, spec: HistorySpec) -> DataFrame:
     return newest.withColumn(spec.current, F.lit(True))
 
 
+# A stored history is laid out by the month in which a key was first seen. A load mostly changes keys of a few
+# months, so only those are read and written again. Rows without a key have a partition of their own.
+FIRST_MONTH = "_first_month"
+
+
+def by_first_month(history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """``history`` with the month of each key's first version; NULL for rows without a key."""
+    first = F.min(spec.inserted).over(Window.partitionBy(spec.key))
+    return history.withColumn(FIRST_MONTH, F.when(F.col(spec.key).isNotNull(), F.date_format(first.cast("timestamp"), "yyyy-MM")))
+
+
+def in_months(months: list) -> Column:
+    """Whether a stored row lies in one of ``months`` or has no key."""
+    return F.col(FIRST_MONTH).isin(months) | F.col(FIRST_MONTH).isNull()
+
+
+def stored_months(stored: DataFrame, keys: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The month under which each of ``keys`` (a column ``_changed_key``) is stored; reads no other column."""
+    places = stored.where(F.col(FIRST_MONTH).isNotNull()).select(F.col(spec.key).alias("_stored_key"), F.col(FIRST_MONTH).alias("_stored_month"))
+    return places.join(keys, F.col("_stored_key") == F.col("_changed_key"), "left_semi").distinct()
+
+
+def months_in(rows: DataFrame, column: str) -> list:
+    return [r[0] for r in rows.select(column).distinct().collect() if r[0] is not None]
+
+
+def changed_keys(rows: DataFrame, spec: HistorySpec) -> DataFrame:
+    return rows.filter(F.col(spec.key).isNotNull()).select(F.col(spec.key).alias("_changed_key")).distinct()
+
+
+def commit_months(store: VersionedTable, rows: DataFrame, as_of, applied: dict | None) -> dict:
+    """Write the months in ``rows``, each in files of a good size; other months stay as they are."""
+    return store.commit(rows.hint("rebalance", FIRST_MONTH), as_of=as_of, mode="partitions", partitioned_by=FIRST_MONTH, applied=applied)
+
+
 def apply_load(store: VersionedTable, batch: DataFrame, spec: HistorySpec, as_of, mark: str | None = None) -> dict | None:
     """Merge one whole load into a stored history and commit it as a new state.
 
@@ -58,14 +93,15 @@ def apply_load(store: VersionedTable, batch: DataFrame, spec: HistorySpec, as_of
     last = store.last_as_of()
     if last is not None and instant(as_of) <= instant(last):
         return None
-    rows = scd2_merge_parts(store.read_current(), batch.select(*spec.columns), spec, as_of)
-    return store.commit(rows.select(*spec.output_columns), as_of=as_of, segment=segment_of(spec), mode="history",
-                        applied={iso(as_of): mark} if mark else None)
-
-
-def segment_of(spec: HistorySpec) -> Column:
-    """Whether a version belongs to the current or the closed rows of a stored history."""
-    return F.when(F.col(spec.current), F.lit("current")).otherwise(F.lit("closed"))
+    month = f"{instant(as_of):%Y-%m}"  # of keys that are new
+    stored, batch = store.read(layout=True), batch.select(*spec.columns).withColumn(FIRST_MONTH, F.when(F.col(spec.key).isNotNull(), F.lit(month)))
+    if stored is None:
+        rows = scd2_merge_parts(None, batch, spec, as_of, carried=(FIRST_MONTH,))
+    else:
+        part = stored.where(in_months([month, *months_in(stored_months(stored, changed_keys(batch, spec), spec), "_stored_month")]))
+        merged = scd2_merge_parts(part.filter(F.col(spec.current)), batch, spec, as_of, carried=(FIRST_MONTH,))
+        rows = part.filter(~F.col(spec.current)).unionByName(merged)
+    return commit_months(store, rows.select(*spec.output_columns, FIRST_MONTH), as_of, {iso(as_of): mark} if mark else None)
 
 
 def load_times(rows: DataFrame) -> list:
@@ -80,10 +116,13 @@ def in_loads(loads: list) -> Column:
 
 
 def load_marks(rows: DataFrame, spec: HistorySpec) -> dict:
-    """Row count and checksum of each load in ``rows``; they differ once a load has gained rows."""
-    checksum = F.sum(F.xxhash64(*spec.columns).cast("decimal(38,0)"))
-    found = rows.groupBy(E.LOAD).agg(F.count(F.lit(1)).alias("n"), checksum.alias("sum")).orderBy(E.LOAD)
-    return {r[0]: f"{r['n']}:{r['sum']}" for r in found.collect()}
+    """Row count and checksum of each load in ``rows``, whatever their order and however often a row repeats.
+
+    They differ once a load has gained rows; rows that were copied again change nothing.
+    """
+    distinct = rows.select(E.LOAD, F.xxhash64(*spec.columns).alias("row")).distinct()
+    found = distinct.groupBy(E.LOAD).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("row").cast("decimal(38,0)")).alias("sum"))
+    return {r[0]: f"{r['n']}:{r['sum']}" for r in found.orderBy(E.LOAD).collect()}
 
 
 def replay_into(store: VersionedTable, landed: DataFrame, spec: HistorySpec, loads: list | None = None) -> VersionedTable:
@@ -91,8 +130,8 @@ def replay_into(store: VersionedTable, landed: DataFrame, spec: HistorySpec, loa
 
     A history that is not stored yet is built in one pass. Loads after the last applied one are merged one by one. If an earlier load is new or has gained
     rows, the keys in it are replayed over all their landed rows, and their versions swapped in.
-    Either way the history equals one pass over ``landed``; the same rows again change nothing.
-    ``loads`` names the only loads that can have changed, which spares a look at the others.
+    Either way the history equals one pass over ``landed``; the same rows again, in part or in
+    whole, change nothing and write no files. ``loads`` names the only loads that can have changed, which spares a look at the others.
     """
     landed = landed.select(*spec.columns, E.LOAD)
     marks = load_marks(landed if loads is None else landed.filter(in_loads(loads)), spec)
@@ -110,29 +149,57 @@ def replay_into(store: VersionedTable, landed: DataFrame, spec: HistorySpec, loa
 def replay_keys(store: VersionedTable, landed: DataFrame, spec: HistorySpec, changed: dict) -> VersionedTable:
     """Replay every key of the ``changed`` loads (load time to mark) and swap in its versions.
 
-    Without a stored history all keys are replayed. Rows without a key are few and have no versions to
-    close, so they are always taken anew.
+    Only the months under which these keys are stored are written again. A key keeps its month even if
+    an earlier version turns up. Without a stored history all keys are replayed. Rows without a key are
+    few and have no versions to close, so they are always taken anew.
     """
-    stored, key = store.read(), F.col(spec.key)
+    stored, key = store.read(layout=True), F.col(spec.key)
     if stored is None:
-        history = history_from_loads(landed, spec)
+        history = by_first_month(history_from_loads(landed, spec), spec)
     else:
-        keys = landed.filter(in_loads(list(changed)) & key.isNotNull()).select(key.alias("_changed_key")).distinct()
+        keys = changed_keys(landed.filter(in_loads(list(changed))), spec).checkpoint()
         hit = key == F.col("_changed_key")
-        touched = landed.join(keys, hit, "left_semi").unionByName(landed.filter(key.isNull()))
-        kept = stored.filter(key.isNotNull()).join(keys, hit, "left_anti")
-        history = kept.unionByName(history_from_loads(touched, spec))
+        places = stored_months(stored, keys, spec).checkpoint()
+        replayed = by_first_month(history_from_loads(landed.join(keys, hit, "left_semi").unionByName(landed.filter(key.isNull())), spec), spec)
+        replayed = (replayed.join(places, key == F.col("_stored_key"), "left")
+                    .withColumn(FIRST_MONTH, F.coalesce("_stored_month", FIRST_MONTH)).drop("_stored_key", "_stored_month").checkpoint())
+        touched = stored.where(in_months(months_in(replayed, FIRST_MONTH)))
+        before = touched.join(keys, hit, "left_semi").unionByName(touched.filter(key.isNull()))
+        same = contents(before, spec) == contents(replayed, spec)
+        history = touched.filter(key.isNotNull()).join(keys, hit, "left_anti").unionByName(replayed)
     times = [instant(t) for t in [*changed, store.last_as_of()] if t is not None]
-    store.commit(history, as_of=max(times, default=None), segment=segment_of(spec),
-                 applied={str(iso(t)): mark for t, mark in changed.items()})
+    as_of, applied = max(times, default=None), {str(iso(t)): mark for t, mark in changed.items()}
+    if stored is not None and same:
+        store.note(as_of, applied)
+    else:
+        commit_months(store, history, as_of, applied)
     return store
 
 
+def contents(history: DataFrame, spec: HistorySpec) -> tuple:
+    """How many versions and current versions a history has, and a checksum that no order changes."""
+    checksum = F.sum(F.xxhash64(*spec.output_columns).cast("decimal(38,0)"))
+    return tuple(history.agg(F.count(F.lit(1)), F.count_if(spec.current), checksum).first())
+
+
+def land_new_rows(landed: VersionedTable, rows: DataFrame) -> list:
+    """Add those of ``rows`` that have not landed yet, each once, and return the loads they belong to.
+
+    Without any nothing is written, so rows may be delivered as often as they like.
+    """
+    known = landed.read()
+    new = (rows.distinct() if known is None else rows.subtract(known.filter(in_loads(load_times(rows))))).checkpoint()
+    loads = load_times(new)
+    if loads or known is None:
+        landed.commit(new, mode="append")
+    return loads
+
+
 def write_history(store: VersionedTable | None, history: DataFrame, spec: HistorySpec) -> DataFrame:
     """Commit a backfilled history as a new state and return it as read back."""
     if store is None:
         return history
-    store.commit(history, segment=segment_of(spec))
+    store.commit(by_first_month(history, spec).hint("rebalance", FIRST_MONTH), partitioned_by=FIRST_MONTH)
     return store.read()
 
 
@@ -194,8 +261,6 @@ def silver_icd_codes(leaves: DataFrame, compat: bool = False) -> DataFrame:
     per_fetch = latest_per_key(leaves.filter(F.col("icd_code").isNotNull()),
                                ["icd_code", "fetched_at"], ("code_description",),
                                ["icd_code", "code_description", "fetched_at"])
-    from pyspark.sql import Window
-
     w = Window.partitionBy("icd_code").orderBy("fetched_at")
     prev = F.lag("code_description").over(w)
     first = F.lag("fetched_at").over(w).isNull()

@@ -95,7 +95,7 @@ def changed_since(df: DataFrame, watermark: str, cutoff) -> DataFrame:
 
 
 def _copy(rows: DataFrame, target: VersionedTable, mode: str):
-    """Write a copy; its row count is observed during the write and kept in the manifest."""
+    """Write a copy; its row count is observed during the write and kept with the state."""
     manifest = target.commit(rows, mode=mode)
     return manifest, int(manifest["rows_written"] or 0)
 
@@ -116,7 +116,7 @@ def ingest_incremental(source: DataFrame, datasource: str, watermark: str, targe
     rows = changed_since(source.filter(F.col("datasource") == F.lit(datasource)), watermark, cutoff)
     manifest, n = _copy(rows, target, "append")
     log.append(datasource, tablename, n, watermark, as_of)
-    return target.read_part(manifest)
+    return target.read_run(manifest)
 
 
 def ingest_from_config(config: DataFrame, readers: Reader, bronze_root: str, log: LoadLog, as_of) -> DataFrame:
@@ -185,7 +185,7 @@ def jdbc_scan(spark: SparkSession, url: str, table: str, partition_column: str |
 
 def partitioned_write(table: VersionedTable, rows: DataFrame, column: str) -> DataFrame:
     """Write rows partitioned by ``column``; only the partitions present are replaced."""
-    table.replace_partitions(rows, column)
+    table.commit(rows, mode="partitions", partitioned_by=column)
     return table.read()
 
 

@@ -55,12 +55,13 @@ def table_at(name: str, table: VersionedTable) -> None:
 
     The state must be one write, as after a replacing commit.
     """
-    spark, (part,) = table.spark, table.latest()["parts"]
+    spark, (run,) = table.spark, table.latest()["runs"]
+    path = table.path_of(run)
     if not spark.catalog.tableExists(name):
         if "." in name:
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name.split('.')[0]}`")
-        spark.catalog.createTable(name, path=part["path"], source="parquet", schema=table.schema())
+        spark.catalog.createTable(name, path=path, source="parquet", schema=table.schema())
         return
-    location = part["path"].replace("\\", "\\\\").replace("'", "\\'")
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
     spark.catalog.refreshTable(name)

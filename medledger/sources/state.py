@@ -1,18 +1,21 @@
-"""Table state on plain Parquet: a new folder per write and one pointer.
+"""Table state on plain Parquet: a new folder per run and one pointer.
 
 Spark has no ``MERGE`` on Parquet, and overwriting a folder that the same
-job reads destroys it. Each write therefore goes to a folder of its own,
-and a small manifest names the folders that make up the table now:
-
-    <root>/data/run=<run>/...
-    <root>/_manifests/<seq>-<run>.json
-
-A write may be split by a column into subfolders. That is how a later write
-replaces single partitions, or the current versions of a history but not
-its closed ones. The manifest is written last (a hidden file renamed into
-place), so readers never see a run that stopped midway: its folder exists
-but nothing names it. Nothing is deleted. However many writes a table has,
-it is read by one scan.
+job reads destroys it. Each run therefore writes to a folder of its own,
+and a pointer, a small JSON file, names the runs that make up the table now:
+
+    <root>/data/_run=<run>/...
+    <root>/pointers/<number>.json
+
+The pointer is written last (a hidden file renamed into place), so readers
+never see a run that stopped midway: its folder exists but nothing names
+it. Nothing is deleted, and earlier states stay readable.
+
+A table may be partitioned by a column. Spark writes and reads the
+partitions, and each is read from the newest run that has it. So a run
+replaces the partitions it writes to and leaves the others as they are.
+A partition column whose name starts with ``_`` only lays the table out and
+is left out when the table is read.
 """
 
 from __future__ import annotations
@@ -21,13 +24,11 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SEGMENT = "segment"
-CURRENT = f"{SEGMENT}=current"
-CLOSED = f"{SEGMENT}=closed"
+RUN = "_run"
 
 
 def instant(value) -> dt.datetime | None:
@@ -58,48 +59,41 @@ def iso(value) -> str | None:
 
 
 class VersionedTable:
-    """A table whose every state is a committed, immutable set of Parquet folders."""
+    """A table whose every state is a set of immutable Parquet folders, one per run."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._known: dict | None = None
 
-    # -- manifests -------------------------------------------------------
+    # -- the pointer -------------------------------------------------------
     def _fs(self, path: str):
         """The Hadoop file system and path object for ``path`` (local, HDFS or object store)."""
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def _exists(self, path: str) -> bool:
-        fs, p = self._fs(path)
-        return fs.exists(p)
-
-    def latest(self) -> dict | None:
-        """The newest committed manifest, or None for a table never written.
-
-        A table has one writer; the manifest this object committed last is
-        remembered, so only a table first opened here is listed from storage.
-        Manifests are small JSON files read straight from the file system.
-        """
-        if self._known is not None:
-            return self._known
-        fs, root = self._fs(self.root)
-        _, folder = self._fs(f"{self.root}/_manifests")
-        if not fs.isDirectory(root) or not fs.exists(folder):
-            return None
-        names = [st.getPath().getName() for st in fs.listStatus(folder)]
-        names = sorted(n for n in names if n.endswith(".json") and not n.startswith("."))
-        if not names:
-            return None
-        _, p = self._fs(f"{self.root}/_manifests/{names[-1]}")
+    def state(self, number: int) -> dict:
+        """The latest or an earlier state, as its pointer describes it."""
+        fs, p = self._fs(f"{self.root}/pointers/{number:08d}.json")
         stream = fs.open(p)
         try:
-            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
             stream.close()
-        self._known = json.loads(text)
+
+    def latest(self) -> dict | None:
+        """The newest state, or None for a table never written.
+
+        A table has one writer; the state this object committed last is
+        remembered, so only a table first opened here is looked up in storage.
+        """
+        if self._known is None:
+            fs, folder = self._fs(f"{self.root}/pointers")
+            if fs.isDirectory(folder.getParent()) and fs.exists(folder):
+                names = [st.getPath().getName() for st in fs.listStatus(folder)]
+                numbers = [int(n[:-5]) for n in names if n.endswith(".json") and not n.startswith(".")]
+                self._known = self.state(max(numbers)) if numbers else None
         return self._known
 
     def last_as_of(self) -> str | None:
@@ -111,121 +105,82 @@ class VersionedTable:
         return None if m is None else T.StructType.fromJson(json.loads(m["schema"]))
 
     def applied(self) -> dict:
-        """The marks of the loads that the latest state holds (see :meth:`commit`)."""
+        """The marks of what the latest state holds (see :meth:`commit`)."""
         m = self.latest()
         return {} if m is None else m["applied"]
 
-    # -- reads -------------------------------------------------------------
-    def _read(self, m: dict, wanted=lambda folder: True) -> DataFrame:
-        schema = T.StructType.fromJson(json.loads(m["schema"]))
-        paths = [f"{part['path']}/{folder}".rstrip("/") for part in m["parts"] for folder in part["folders"] if wanted(folder)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema)
-        if m["partitioned_by"]:
-            # the column's values stand in the folder names
-            reader = reader.option("basePath", f"{self.root}/data")
-        return reader.parquet(*paths).select(*[f"`{c}`" for c in schema.names])
-
-    def read(self) -> DataFrame | None:
-        """Every row of the latest state."""
-        m = self.latest()
-        return None if m is None else self._read(m)
+    def path_of(self, run: str) -> str:
+        return f"{self.root}/data/{RUN}={run}"
 
-    def read_current(self) -> DataFrame | None:
-        """Every row but the closed versions of a history."""
-        m = self.latest()
-        return None if m is None else self._read(m, lambda folder: folder != CLOSED)
-
-    def read_closed(self) -> DataFrame | None:
-        """The closed versions of a history."""
-        m = self.latest()
-        return None if m is None else self._read(m, lambda folder: folder == CLOSED)
+    # -- reads -------------------------------------------------------------
+    def read(self, state: dict | None = None, layout: bool = False) -> DataFrame | None:
+        """Every row of the latest state, or of an earlier one; None for a table never written.
 
-    def read_part(self, manifest: dict) -> DataFrame:
-        """Only the rows written by the run that committed ``manifest``."""
-        return self._read({**manifest, "parts": manifest["parts"][-1:]})
+        Filters on the column that partitions the table limit the folders that are read. ``layout`` keeps
+        that column if it only lays the table out.
+        """
+        m = state or self.latest()
+        if m is None:
+            return None
+        schema = T.StructType.fromJson(json.loads(m["schema"]))
+        columns = [f"`{c}`" for c in schema.names if layout or c != m["partitioned_by"] or not c.startswith("_")]
+        paths = [self.path_of(run) for run in m["runs"]]
+        if not m["partitioned_by"]:
+            return self.spark.read.schema(schema).parquet(*paths).select(*columns)
+        # the values of both columns stand in the folder names
+        rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField(RUN, T.StringType())])).option("basePath", f"{self.root}/data").parquet(*paths)
+        column = F.col(f"`{m['partitioned_by']}`")
+        place = F.concat(F.coalesce(F.concat(F.lit("="), column.cast("string")), F.lit("-")), F.lit("/"), F.col(RUN))
+        if len(paths) > 1:
+            newest = rows.groupBy(column).agg(F.max(RUN).alias(RUN)).select(place)  # a row per partition
+            rows = rows.where(place.isin([r[0] for r in newest.collect()]))
+        return rows.select(*columns)
+
+    def read_run(self, state: dict) -> DataFrame:
+        """Only the rows written by the run that committed ``state``."""
+        return self.read({**state, "runs": state["runs"][-1:]})
 
     # -- writes ------------------------------------------------------------
-    def _write(self, rows: DataFrame, column: str | None) -> tuple[dict, int]:
-        """Write rows to a new folder, split by ``column`` if given; returns the part and its row count."""
-        m = self.latest()
-        run = f"{0 if m is None else m['seq'] + 1:08d}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.root}/data/run={run}"
-        obs = Observation()
-        writer = rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-        if column is None:
-            writer.parquet(path)
-            return {"path": path, "folders": [""]}, obs.get["rows"]
-        writer.partitionBy(column).parquet(path)
-        fs, folder = self._fs(path)
-        names = [st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory()]
-        return {"path": path, "folders": sorted(n for n in names if n.startswith(f"{column}="))}, obs.get["rows"]
-
-    def _parts_without(self, folders) -> list[dict]:
-        """The parts of the latest state, less the named subfolders."""
-        m = self.latest()
-        left = [{**p, "folders": [f for f in p["folders"] if f not in folders]} for p in (m["parts"] if m else [])]
-        return [p for p in left if p["folders"]]
-
-    def commit(self, rows: DataFrame, as_of=None, segment: Column | None = None, mode: str = "replace",
+    def commit(self, rows: DataFrame, as_of=None, mode: str = "replace", partitioned_by: str | None = None,
                applied: dict | None = None) -> dict:
-        """Write a new state in one job and switch to it.
+        """Write ``rows`` to a new run's folder and switch to the new state, which is returned.
 
-        ``mode`` is 'replace' (the rows become the whole table), 'append' (they are added) or
-        'history' (they replace the current versions; closed ones are added). A history gives
-        ``segment``, 'current' or 'closed' per row. ``applied`` adds marks of the loads that the
-        state now holds to those noted before.
+        ``mode`` is 'replace' (the rows become the whole table), 'append' (they are added) or 'partitions' (each value of
+        ``partitioned_by`` present, NULL included, replaces that partition). ``applied`` adds marks of what the
+        state now holds, such as loads, to those noted before.
         """
-        schema = rows.schema
-        part, written = self._write(rows if segment is None else rows.withColumn(SEGMENT, segment),
-                                    None if segment is None else SEGMENT)
-        kept = {"replace": lambda: [], "append": lambda: self._parts_without(()),
-                "history": lambda: self._parts_without((CURRENT,))}[mode]()
-        return self._switch([*kept, part], schema, as_of, written, applied=applied)
-
-    def compact(self) -> dict | None:
-        """Rewrite the latest state into one folder, keeping its current and closed versions apart."""
-        m = self.latest()
-        if m is None:
-            return None
-        if not any(f in (CURRENT, CLOSED) for p in m["parts"] for f in p["folders"]):
-            part, written = self._write(self.read(), m["partitioned_by"])
-        else:
-            part, written = self._write(self.read_current().withColumn(SEGMENT, F.lit("current")).unionByName(
-                self.read_closed().withColumn(SEGMENT, F.lit("closed"))), SEGMENT)
-        return self._switch([part], self.schema(), m["as_of"], written, m["partitioned_by"])
-
-    def replace_partitions(self, rows: DataFrame, column: str, as_of=None) -> dict:
-        """Write ``rows`` partitioned by ``column``; each value present, NULL included, replaces that
-        partition of the table, and every other partition stays as it was."""
-        part, written = self._write(rows, column)
-        return self._switch([*self._parts_without(part["folders"]), part], rows.schema, as_of, written, column)
-
-    def _switch(self, parts: list[dict], schema: T.StructType, as_of, written: int,
-                partitioned_by: str | None = None, applied: dict | None = None) -> dict:
-        """Write the manifest under a hidden name, then rename it into place."""
         m = self.latest()
-        seq = 0 if m is None else m["seq"] + 1
-        manifest = {
-            "seq": seq,
+        number = 0 if m is None else m["seq"] + 1
+        run, observed = f"{number:08d}-{uuid.uuid4().hex[:12]}", Observation()
+        writer = rows.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        (writer.partitionBy(partitioned_by) if partitioned_by else writer).parquet(self.path_of(run))
+        return self._switch({
+            "seq": number,
             "as_of": iso(as_of),
-            "parts": parts,
+            "runs": [*(m["runs"] if m and mode != "replace" else []), run],
             "partitioned_by": partitioned_by,
-            "schema": schema.json(),
+            "schema": rows.schema.json(),
             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
-            "rows_written": int(written),
+            "rows_written": int(observed.get["rows"]),
             "applied": {**self.applied(), **(applied or {})},
-        }
-        name = f"{seq:08d}-{uuid.uuid4().hex[:12]}.json"
-        fs, tmp = self._fs(f"{self.root}/_manifests/.{name}.tmp")
+        })
+
+    def note(self, as_of, applied: dict) -> dict:
+        """Add marks to the latest state; its rows stay as they are."""
+        m = self.latest()
+        return self._switch({**m, "seq": m["seq"] + 1, "as_of": iso(as_of), "rows_written": 0, "applied": {**m["applied"], **applied}})
+
+    def _switch(self, state: dict) -> dict:
+        """Write the pointer under a hidden name, then rename it into place."""
+        name = f"{state['seq']:08d}.json"
+        fs, tmp = self._fs(f"{self.root}/pointers/.{name}.{uuid.uuid4().hex[:12]}")
         out = fs.create(tmp, False)
         try:
-            out.write(bytearray(json.dumps(manifest).encode("utf-8")))
+            out.write(bytearray(json.dumps(state).encode("utf-8")))
         finally:
             out.close()
-        _, final = self._fs(f"{self.root}/_manifests/{name}")
+        _, final = self._fs(f"{self.root}/pointers/{name}")
         if not fs.rename(tmp, final):
             raise IOError(f"could not commit {final}")
-        self._known = manifest
-        return manifest
+        self._known = state
+        return state

@@ -3,7 +3,7 @@
 Each micro-batch is landed and applied as an incremental batch run does
 (:func:`medledger.plans.silver.replay_into`), inside ``foreachBatch``.
 Progress lives in the query's checkpoint; the history lives in a
-:class:`VersionedTable` whose manifest notes the loads it holds. Files of
+:class:`VersionedTable` whose pointer notes the loads it holds. Files of
 one load may come in any order and in several micro-batches, and a stop
 and restart anywhere leaves the same history.
 """
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from medledger.operators.history import latest_per_key
 from medledger.plans import entities as E
-from medledger.plans.silver import in_loads, load_times, replay_into
+from medledger.plans.silver import land_new_rows, load_times, replay_into
 from medledger.sources.state import VersionedTable
 
 
@@ -46,17 +46,15 @@ def _apply_loads(store: VersionedTable, spec, conform):
     def run(batch: DataFrame, batch_id: int) -> None:
         rows = conform(batch).select(*spec.columns, E.LOAD).persist()
         try:
-            loads = load_times(rows)
-            known = landed.read()
-            landed.commit(rows if known is None else rows.subtract(known.filter(in_loads(loads))), mode="append")
-            replay_into(store, landed.read(), spec, loads)
+            land_new_rows(landed, rows)
+            replay_into(store, landed.read(), spec, load_times(rows))
         finally:
             rows.unpersist()
     return run
 
 
-def _start(stream: DataFrame, fn, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).queryName(name)
+def _start(stream: DataFrame, fn, checkpoint: str, name: str, available_now: bool, output: str = "append") -> StreamingQuery:
+    writer = stream.writeStream.outputMode(output).foreachBatch(fn).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -101,26 +99,17 @@ def transactions_latest(changes: DataFrame, store: VersionedTable, checkpoint: s
                         available_now: bool = True) -> StreamingQuery:
     """Maintain the newest version of each transaction as change rows stream in.
 
-    The aggregate runs in update mode; each micro-batch's changed keys
-    replace their rows in ``store`` (an anti-join plus a union), and a new
-    state is committed.
+    The aggregate runs in update mode; each micro-batch adds the rows of the keys it changed to ``store``,
+    and :func:`read_latest` picks the newest of each. A repeated micro-batch adds nothing.
     """
-    latest = latest_transactions(changes)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        prev = store.read()
-        if prev is None:
-            store.commit(batch, as_of=str(batch_id), mode="replace")
-            return
-        m = store.latest()
-        if m is not None and m["as_of"] is not None and int(m["as_of"]) >= batch_id:
-            return
-        changed = batch.select(F.col("transactionid").alias("_t"), F.col("datasource").alias("_d"))
-        kept = prev.join(changed, (prev["transactionid"] == changed["_t"]) & (prev["datasource"] == changed["_d"]),
-                         "left_anti")
-        store.commit(kept.unionByName(batch), as_of=str(batch_id), mode="replace")
-
-    writer = (latest.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint).queryName("transactions_latest"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    def add(batch: DataFrame, batch_id: int) -> None:
+        last = store.last_as_of()
+        if last is None or int(last) < batch_id:
+            store.commit(batch.withColumn("micro_batch", F.lit(batch_id)), as_of=str(batch_id), mode="append")
+
+    return _start(latest_transactions(changes), add, checkpoint, "transactions_latest", available_now, "update")
+
+
+def read_latest(store: VersionedTable) -> DataFrame:
+    """The newest version of each transaction that :func:`transactions_latest` has stored."""
+    return latest_per_key(store.read(), ["transactionid", "datasource"], ["micro_batch"]).select(*LATEST_COLUMNS)

@@ -156,8 +156,7 @@ def test_backfill_then_incremental_equals_replay(spark, request, which, tmp_path
     loads = silver.load_times(conformed)
     early = conformed.filter(F.col("as_of") < loads[-1])
     store = VersionedTable(spark, str(tmp_path / "claims"))
-    segment = F.when(F.col("is_current"), F.lit("current")).otherwise(F.lit("closed"))
-    store.commit(silver.history_from_loads(early, E.CLAIMS_SPEC), as_of=loads[-2], segment=segment)
+    silver.commit_months(store, silver.by_first_month(silver.history_from_loads(early, E.CLAIMS_SPEC), E.CLAIMS_SPEC), loads[-2], None)
     silver.replay_into(store, conformed.filter(F.col("as_of") > loads[-2]), E.CLAIMS_SPEC)
     got = store.read().select(*E.CLAIMS_SPEC.output_columns)
     want = silver.history_from_loads(conformed, E.CLAIMS_SPEC)

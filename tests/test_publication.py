@@ -7,13 +7,15 @@ import uuid
 from pyspark.sql import functions as F
 
 from medledger.operators.history import HistorySpec
+from medledger.plans import entities as E
 from medledger.plans import jobs
 from medledger.plans.audits import changed_histories
-from medledger.plans.publication import table_changes
+from medledger.plans.publication import publish_loads, table_changes, work_delivery
+from medledger.plans.silver import load_times
 from medledger.session import work_root
 from medledger.sources.sinks import table_at
 from medledger.sources.state import VersionedTable
-from medledger.sources.tables import csv_scan
+from medledger.sources.tables import RawTables, csv_scan
 
 
 def test_publications_add_up_and_repeat_changes_nothing(spark, sf001):
@@ -31,6 +33,35 @@ def test_publications_add_up_and_repeat_changes_nothing(spark, sf001):
     assert sorted(again.collect()) == sorted(log)
 
 
+def test_a_load_that_comes_in_two_parts_reaches_gold(spark, sf001):
+    """One hospital's rows of the last load arrive later: the load is published anew and logged once."""
+    raw, folder = RawTables(spark, sf001), jobs.run_folder(spark, "publication")
+    whole = {"patients": E.conform_patients(raw.emr_patients_a, raw.emr_patients_b), "transactions": E.conform_transactions(raw.emr_transactions)}
+    last = max(load_times(whole["transactions"]))
+    late = (F.col(E.LOAD) == F.lit(last)) & (F.col("datasource") == "hos-b")
+    publish_loads(spark, folder, {name: rows.filter(~late) for name, rows in whole.items()})
+    partial = VersionedTable(spark, f"{folder}/gold/fact_transactions").read().count()
+    log = publish_loads(spark, folder, whole)
+    published = VersionedTable(spark, f"{folder}/gold/fact_transactions").read()
+    want = jobs.gold_fact_transactions(spark, sf001)
+    assert partial < want.count() and published.drop("refreshed_at").exceptAll(want.drop("refreshed_at")).count() == 0 == want.count() - published.count()
+    assert sorted(log.collect()) == sorted(jobs.publish_after_each_load(spark, sf001).collect())
+
+
+def test_deliveries_count_once_and_write_only_changes(spark, sf001, tmp_path):
+    raw = RawTables(spark, sf001)
+    landed = {"patients": E.conform_patients(raw.emr_patients_a, raw.emr_patients_b), "transactions": E.conform_transactions(raw.emr_transactions)}
+    first = {name: rows.filter("datasource = 'hos-a'") for name, rows in landed.items()}
+    assert [r["changed"] for r in work_delivery(spark, str(tmp_path), first)] == [True, True]
+    assert [r["changed"] for r in work_delivery(spark, str(tmp_path), landed)] == [True, True]
+    tables = [VersionedTable(spark, f"{tmp_path}/{name}") for name in ("silver/patients", "silver/transactions", "gold/dim_patients", "gold/fact_transactions")]
+    states = [t.latest() for t in tables]
+    assert [r["changed"] for r in work_delivery(spark, str(tmp_path), first)] == [False, False]
+    assert [VersionedTable(spark, t.root).latest() for t in tables] == states
+    for table, want in zip(tables, (jobs.silver_patients(spark, sf001), jobs.silver_transactions(spark, sf001), jobs.gold_dim_patients(spark, sf001))):
+        assert table.read().exceptAll(want).count() == 0 == want.exceptAll(table.read()).count()
+
+
 def test_table_changes_counts_each_kind(spark):
     schema = "k string, v string, refreshed_at string"
     before = spark.createDataFrame([("same", None, "1"), ("changed", None, "1"), ("gone", "x", "1")], schema)

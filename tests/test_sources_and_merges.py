@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from medledger.operators.history import (
     scd2_merge,
     upsert,
 )
+from medledger.sources.ingest import partitioned_write
 from medledger.sources.sinks import parquet_append, parquet_overwrite, table_create, table_refresh
 from medledger.sources.state import VersionedTable
 from medledger.sources.tables import csv_scan, parquet_scan
@@ -118,23 +120,44 @@ def test_full_refresh_publishes_what_the_jobs_compute(spark, sf001):
     assert report["gold.fact_transactions"].rows_written == want.count()
 
 
-def test_compact_keeps_rows_and_history_split(spark, sf001, tmp_path):
+def test_late_rows_rewrite_only_the_months_of_their_keys(spark, sf001, tmp_path):
+    """A late claim file swaps in the versions of its claims; files of other months stay, and are not read for it."""
     from medledger.plans import entities as E
     from medledger.plans import silver
     from medledger.sources.tables import RawTables
 
-    conformed = E.conform_claims(RawTables(spark, sf001).claim_files)
+    rows = E.conform_claims(RawTables(spark, sf001).claim_files)
+    times = silver.load_times(rows)
+    late = (F.col(E.LOAD) == F.lit(times[-4])) & (F.col("datasource") == "hos-b")
     store = VersionedTable(spark, str(tmp_path / "history"))
-    for t in silver.load_times(conformed):
-        silver.apply_load(store, conformed.filter(conformed[E.LOAD] == t), E.CLAIMS_SPEC, t)
-    before = store.read()
-    assert len(store.latest()["parts"]) > 1
-    store.compact()
-    assert len(store.latest()["parts"]) == 1
+    silver.replay_into(store, rows.filter(~late), E.CLAIMS_SPEC)
+    stored = store.read(layout=True)
+    touched = stored.where(silver.in_months(["2024-01"]))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\n]*_first_month#\d+ = 2024-01", touched)
+    silver.replay_into(store, rows, E.CLAIMS_SPEC)
+    months = {r[0] for r in stored.select(silver.FIRST_MONTH).distinct().collect()}
+    written = {r[0] for r in spark.read.parquet(store.path_of(store.latest()["runs"][-1])).select(silver.FIRST_MONTH).distinct().collect()}
+    assert written < months and len(written) < len(months) - 1
+    want = silver.history_from_loads(rows, E.CLAIMS_SPEC)
     after = VersionedTable(spark, store.root).read()
-    assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0
-    assert store.read_current().filter(~F.col("is_current")).count() == 0
-    assert store.read_closed().filter(F.col("is_current")).count() == 0
+    assert after.exceptAll(want).count() == 0 and want.exceptAll(after).count() == 0
+
+
+def test_loads_in_any_order_and_copied_overlap_give_one_history(spark, sf001, tmp_path):
+    from medledger.plans import entities as E
+    from medledger.plans import silver
+    from medledger.sources.tables import RawTables
+
+    rows = E.conform_transactions(RawTables(spark, sf001).emr_transactions)
+    t1, t2, t3, t4 = silver.load_times(rows)
+    store = VersionedTable(spark, str(tmp_path / "history"))
+    for loads in ([t2], [t2, t3], [t2, t3, t1], [t1, t2, t3, t4]):
+        silver.replay_into(store, rows.filter(silver.in_loads(loads)), E.TRANSACTIONS_SPEC)
+        want = silver.history_from_loads(rows.filter(silver.in_loads(loads)), E.TRANSACTIONS_SPEC)
+        assert store.read().exceptAll(want).count() == 0 and want.exceptAll(store.read()).count() == 0
+    state = store.latest()
+    silver.replay_into(store, rows.unionByName(rows.filter(F.col(E.LOAD) >= F.lit(t3))), E.TRANSACTIONS_SPEC)
+    assert store.latest() == state
 
 
 def test_load_log_cutoff_and_reset(spark, tmp_path):
@@ -175,7 +198,13 @@ def test_two_refresh_runs_on_one_folder_publish_the_same_fact(spark, sf001, tmp_
     raw = RawTables(spark, sf001)
     folder = str(tmp_path / "refresh")
     first = {r.step: r for r in full_refresh(spark, raw, folder, jobs.emr_reader, "2024-04-01 02:00:00").collect()}
+    histories = [VersionedTable(spark, f"{folder}/silver/{name}") for name in ("patients", "encounters", "transactions", "claims")]
+    states = [h.latest() for h in histories]
+    codes = VersionedTable(spark, f"{folder}/bronze/icd_codes").read().count()
     second = {r.step: r for r in full_refresh(spark, raw, folder, jobs.emr_reader, "2024-04-02 02:00:00").collect()}
+    # the copied overlap is known, so no history is written again; nor are code trees that were fetched before
+    assert [VersionedTable(spark, h.root).latest() for h in histories] == states
+    assert VersionedTable(spark, f"{folder}/bronze/icd_codes").read().count() == codes
     assert all(r.status == "ok" for r in list(first.values()) + list(second.values()))
     log = VersionedTable(spark, f"{folder}/audit/load_logs").read()
     assert log.count() == 2 * jobs.active_load_plan(spark, sf001).count()
@@ -208,8 +237,10 @@ def test_upsert_keeps_target_rows_without_a_key(spark):
 def test_partitions_are_replaced_by_value(spark, tmp_path):
     """NULL and values with commas are partitions like any other."""
     table = VersionedTable(spark, str(tmp_path / "t"))
-    table.replace_partitions(batch(spark, [("1", "x,y"), ("2", None), ("3", "z"), ("4", "{a}*")]), "a")
-    table.replace_partitions(batch(spark, [("5", "x,y"), ("6", None)]), "a")
+    partitioned_write(table, batch(spark, [("1", "x,y"), ("2", None), ("3", "z"), ("4", "{a}*")]), "a")
+    first = table.latest()
+    partitioned_write(table, batch(spark, [("5", "x,y"), ("6", None)]), "a")
+    assert table.read(first).count() == 4  # an earlier state stays readable
     got = parquet_scan(spark, str(tmp_path / "t"))
     assert sorted((r.k, r.a) for r in got.collect()) == [("3", "z"), ("4", "{a}*"), ("5", "x,y"), ("6", None)]
 
