@@ -55,17 +55,17 @@ def icd_bronze_rows(nodes: DataFrame) -> DataFrame:
 
 def bronze_icd_codes(nodes: DataFrame, folder: str) -> DataFrame:
     """Walk each fetch's tree and append its leaf codes, one run per fetch; a fetch that is stored already is left alone."""
-    table = VersionedTable(nodes.sparkSession, f"{folder}/icd_codes")
-    rows = icd_bronze_rows(nodes).checkpoint()
-    fetches = [r[0] for r in rows.select("fetched_at").distinct().orderBy("fetched_at").collect()]
-    stored = table.applied()
-    for f in fetches:
+    table, rows = VersionedTable(nodes.sparkSession, f"{folder}/icd_codes"), icd_bronze_rows(nodes)
+    append_fetches(table, rows, ICD_BRONZE_COLUMNS)
+    return rows.select(*ICD_BRONZE_COLUMNS) if table.latest() is None else table.read()
+
+
+def append_fetches(table: VersionedTable, rows: DataFrame, columns=("*",)) -> None:
+    """Add the ``rows`` of every ``fetched_at`` that the table does not hold yet."""
+    rows, stored = rows.checkpoint(), table.applied()
+    for f in [r[0] for r in rows.select("fetched_at").distinct().orderBy("fetched_at").collect()]:
         if iso(f) not in stored:
-            table.commit(rows.filter(F.col("fetched_at") == F.lit(f)).select(*ICD_BRONZE_COLUMNS),
-                         as_of=f, mode="append", applied={iso(f): "fetched"})
-    if not fetches:
-        return rows.select(*ICD_BRONZE_COLUMNS)
-    return table.read()
+            table.commit(rows.filter(F.col("fetched_at") == F.lit(f)).select(*columns), as_of=f, mode="append", applied={iso(f): "fetched"})
 
 
 def npi_bronze_rows(index: DataFrame, details: DataFrame) -> DataFrame:

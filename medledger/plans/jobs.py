@@ -9,16 +9,16 @@ state write it under the session's shared working folder
 from __future__ import annotations
 
 import functools
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql import types as T
 
 from medledger.operators import codesets, quality
 from medledger.operators.conform import normalize_columns
-from medledger.plans import audits, bronze, gold, mart, publication, silver
+from medledger.plans import audits, bronze, catalog, gold, mart, publication, release, silver, summaries
 from medledger.plans import entities as E
 from medledger.session import pin_utc, work_root
 from medledger.sources import ingest
@@ -683,3 +683,74 @@ def silver_load_report(spark: SparkSession, root: str) -> DataFrame:
         "cpt_codes": (silver_cpt_df(raw), E.CPT_SPEC),
         "npi": (silver_npi_df(raw), E.NPI_SPEC),
     })
+
+
+@job
+def gold_catalog_profile(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publish the seven gold tables under their catalog names and profile every column, read by name."""
+    raw = RawTables(spark, root)
+    dims = dims_df(raw)
+    tables = {f"dim_{name}": dims[short] for name, short in (("patients", "patients"), ("providers", "providers"), ("departments", "departments"), ("cpt_codes", "cpt"), ("icd_codes", "icd"), ("npi", "npi"))}
+    tables["fact_transactions"] = fact_df(raw)
+    catalog.publish_by_name(spark, target or run_folder(spark, "gold_by_name"), tables)
+    return catalog.catalog_profile(spark, list(tables))
+
+
+# Years, a winter across two of them, and everything.
+ACTIVITY_PERIODS = [("2021-01-01", "2021-12-31"), ("2022-01-01", "2022-12-31"), ("2023-01-01", "2023-12-31"), ("2023-11-01", "2024-02-29"), ("2021-01-01", "2024-03-31")]
+
+
+@job
+def provider_activity_any_period(spark: SparkSession, root: str, periods=None) -> DataFrame:
+    """Providers' transactions, money and distinct patients in any periods of whole months, from stored monthly summaries."""
+    summary = summaries.keep_monthly_activity(store_for(spark, "provider_months"), fact_df(RawTables(spark, root)))
+    return summaries.activity_in_periods(summary, periods or ACTIVITY_PERIODS)
+
+
+@job
+def receivables_rollforward(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Close the receivables after each load: what new charges, corrections and payments did to each hospital's open balance.
+
+    With the ``target`` folder of an earlier run only loads that are new are closed.
+    """
+    rows, folder = E.conform_transactions(RawTables(spark, root).emr_transactions), target or run_folder(spark, "closes")
+    balances, closes = VersionedTable(spark, f"{folder}/balances"), VersionedTable(spark, f"{folder}/closes")
+    for t in silver.load_times(rows):
+        fact = gold.fact_transactions(silver.current_from_loads(rows.filter(F.col(E.LOAD) <= F.lit(t)), E.TRANSACTIONS_SPEC), t)
+        summaries.close_books(balances, closes, fact, t)
+    return closes.read()
+
+
+@job
+def episodes_of_care(spark: SparkSession, root: str, gap: int = 30) -> DataFrame:
+    """Patients' visits grouped into episodes of care, with visits, billed and paid of each."""
+    raw = RawTables(spark, root)
+    return mart.episodes_of_care(silver_encounters_df(raw), fact_df(raw), gap)
+
+
+@job
+def quarantine_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined transactions whose encounter supplies what they lack; the recovered ones are published in the fact's form."""
+    raw = RawTables(spark, root)
+    repaired = mart.repaired_transactions(silver_transactions_df(raw), silver_encounters_df(raw))
+    gold.publish(store_for(spark, "recovered_transactions"), gold.fact_transactions(repaired.where("recovered").withColumn("is_quarantined", F.lit(False)), PUBLISH_AS_OF))
+    return repaired.select("transactionid_key", "encounterid", "patientid", "visitdate", "filled_columns", "recovered", "amount")
+
+
+@job
+def deidentified_release(spark: SparkSession, root: str, secret: bytes | None = None) -> DataFrame:
+    """The fact for research, without anything that identifies a patient.
+
+    The same ``secret`` gives the same pseudonyms; without one they hold for this run only.
+    """
+    raw = RawTables(spark, root)
+    rows = release.release_transactions(fact_df(raw), dim_patients_df(raw), secret or os.urandom(32))
+    return gold.publish(store_for(spark, "research_release"), rows)
+
+
+def silver_from_batches(spark: SparkSession, landed: list[str], folder: str) -> DataFrame:
+    """Silver transactions from landed batches whose columns and types drift; bronze keeps each batch as it came."""
+    bronzed = [f"{folder}/bronze/transactions/{i}" for i in range(len(landed))]
+    for source, path in zip(landed, bronzed):
+        spark.read.parquet(source).write.parquet(path)
+    return silver.silver_transactions(ingest.read_batches(spark, bronzed), VersionedTable(spark, f"{folder}/silver/transactions"))

@@ -373,3 +373,38 @@ def payor_first_pass_yield(silver_claims: DataFrame) -> DataFrame:
         F.count_if(first_pass).alias("first_pass_claims"),
     )
     return out.withColumn("first_pass_rate", F.col("first_pass_claims").cast("double") / F.col("claims"))
+
+
+def episodes_of_care(encounters: DataFrame, fact: DataFrame, gap: int = 30) -> DataFrame:
+    """Each patient's visits in episodes: a visit more than ``gap`` days after the one before starts a new one.
+
+    Transactions are summed per visit before they meet the visits, and count for the visit they name, whichever patient they name.
+    """
+    visits = current_valid(encounters).where(F.col("encounterdate").isNotNull()).select(source_key("patientid").alias("patient_key"), "encounterdate", "src_encounterid", "datasource")
+    billed = fact.where(F.col("encounterid").isNotNull()).groupBy(F.col("encounterid").alias("of_visit"), F.col("datasource").alias("of_site")).agg(
+        F.count(F.lit(1)).alias("transactions"), money_sum("amount").alias("visit_billed"), money_sum("paidamount").alias("visit_paid"))
+    with_money = visits.join(billed, (F.col("src_encounterid") == F.col("of_visit")) & (F.col("datasource") == F.col("of_site")), "left")
+    # one row per patient and day is enough to find where episodes start
+    days = with_money.groupBy("patient_key", "encounterdate").agg(F.count(F.lit(1)).alias("visits"), F.sum("transactions").alias("transactions"), F.sum("visit_billed").alias("billed"), F.sum("visit_paid").alias("paid"))
+    in_order = Window.partitionBy("patient_key").orderBy("encounterdate")
+    starts = F.coalesce(F.date_diff("encounterdate", F.lag("encounterdate").over(in_order)) > gap, F.lit(True)).cast("int")
+    episodes = days.withColumn("starts", starts).withColumn("episode", F.sum("starts").over(in_order)).groupBy("patient_key", "episode")
+    zero = F.lit(0)
+    return episodes.agg(F.min("encounterdate").alias("episode_start"), F.max("encounterdate").alias("episode_end"), F.sum("visits").alias("visit_count"),
+                        F.coalesce(F.sum("transactions"), zero).cast("long").alias("transaction_count"), F.coalesce(F.sum("billed"), zero).cast("decimal(18,2)").alias("billed"),
+                        F.coalesce(F.sum("paid"), zero).cast("decimal(18,2)").alias("paid")).drop("episode")
+
+
+def repaired_transactions(transactions: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Current quarantined transactions, with a missing patient or visit date taken from their encounter.
+
+    All silver columns stay; ``filled_columns`` names what was filled in, and ``recovered`` tells whether nothing that the
+    quarantine asks for is missing any more. Values that are there stay, even if the encounter disagrees.
+    """
+    held = transactions.where(F.col("is_current") & F.col("is_quarantined") & F.col("transactionid_key").isNotNull())
+    known = current_valid(encounters).select(F.col("src_encounterid").alias("of_visit"), F.col("datasource").alias("of_site"), F.col("patientid").alias("visit_patient"), F.col("encounterdate").alias("visit_day"))
+    found = held.join(known, (F.col("encounterid") == F.col("of_visit")) & (F.col("datasource") == F.col("of_site")), "left")
+    missing = {"patientid": "visit_patient", "visitdate": "visit_day"}
+    filled = F.array_compact(F.array(*[F.when(F.col(c).isNull() & F.col(v).isNotNull(), F.lit(c)) for c, v in missing.items()]))
+    found = found.withColumn("filled_columns", filled).withColumns({c: F.coalesce(c, v) for c, v in missing.items()})
+    return found.withColumn("recovered", F.col("encounterid").isNotNull() & F.col("patientid").isNotNull() & F.col("visitdate").isNotNull()).drop("of_visit", "of_site", "visit_patient", "visit_day")

@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.ansi.enabled": "true",
+    "spark.scheduler.mode": "FAIR",
     "spark.ui.enabled": "false",
 }
 

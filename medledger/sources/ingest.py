@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from medledger.sources.state import VersionedTable
+from medledger.sources.tables import union_by_name
+from medledger.steps import Step, run_steps
 
 LOAD_LOG_SCHEMA = T.StructType([
     T.StructField("data_source", T.StringType()),
@@ -56,15 +58,21 @@ class LoadLog:
         return self.spark.createDataFrame([], LOAD_LOG_SCHEMA) if df is None else df
 
     def append(self, data_source: str, tablename: str, rows: int, watermark: str | None, loaddate) -> None:
-        entry = self.spark.createDataFrame(
-            [(data_source, tablename, int(rows), watermark)],
-            "data_source string, tablename string, numberofrowscopied bigint, watermarkcolumnname string",
-        ).withColumn("loaddate", F.lit(loaddate).cast("timestamp"))
-        self.table.commit(entry, mode="append")
+        self.append_all([(data_source, tablename, int(rows), watermark)], loaddate)
+
+    def append_all(self, copies: list[tuple], loaddate) -> None:
+        """Log copies that ended together: site, table, rows copied and watermark column of each."""
+        entries = self.spark.createDataFrame(copies, "data_source string, tablename string, numberofrowscopied bigint, watermarkcolumnname string")
+        self.table.commit(entries.withColumn("loaddate", F.lit(loaddate).cast("timestamp")), mode="append")
 
     def reset(self) -> None:
         self.table.commit(self.spark.createDataFrame([], LOAD_LOG_SCHEMA), mode="replace")
 
+    def cutoffs(self) -> dict:
+        """The last logged load time of every (site, table)."""
+        last = self.read().groupBy("data_source", "tablename").agg(F.max("loaddate").alias("c"))
+        return {(r["data_source"], r["tablename"]): r["c"] for r in last.collect()}
+
     def cutoff(self, data_source: str, tablename: str):
         """The last logged load time of (site, table), or None."""
         row = (self.read().filter((F.col("data_source") == data_source) & (F.col("tablename") == tablename))
@@ -123,19 +131,27 @@ def ingest_from_config(config: DataFrame, readers: Reader, bronze_root: str, log
     """Load every active configured table by its load type; returns the load log.
 
     The plan is a handful of configuration rows, so it is read on the
-    driver; each copy is a distributed job.
+    driver; each copy is a distributed job, and copies run at the same time.
+    The copies that succeeded are logged even if another one fails.
     """
-    spark = config.sparkSession
+    spark, cutoffs, steps, logged = config.sparkSession, log.cutoffs(), [], {}
     for p in active_load_plan(config, True).orderBy("datasource", "source_table").collect():
         source = readers(p["datasource"], p["source_table"])
         if source is None:
             continue
-        table = p["tablename"]
-        target = VersionedTable(spark, f"{bronze_root}/{p['target']}")
-        if (p["loadtype"] or "").lower() == "full":
-            ingest_full(source, p["datasource"], target, log, table, as_of)
-        else:
-            ingest_incremental(source, p["datasource"], p["watermark"], target, log, table, as_of)
+        site, full = p["datasource"], (p["loadtype"] or "").lower() == "full"
+        rows = source.filter(F.col("datasource") == F.lit(site))
+        if not full:
+            rows = changed_since(rows, p["watermark"], cutoffs.get((site, p["tablename"])))
+        target, name = VersionedTable(spark, f"{bronze_root}/{p['target']}"), f"{site} {p['tablename']} {len(steps)}"
+        logged[name] = (site, p["tablename"], None if full else p["watermark"])
+        steps.append(Step(name, lambda rows=rows, target=target, mode="replace" if full else "append": _copy(rows, target, mode)[1]))
+    copied = run_steps(spark, steps)
+    done = {name: n for name, n in copied.items() if not isinstance(n, Exception)}
+    log.append_all([(site, table, done[name], watermark) for name, (site, table, watermark) in logged.items() if name in done], as_of)
+    for error in copied.values():
+        if isinstance(error, Exception):
+            raise error
     return log.read()
 
 
@@ -189,6 +205,40 @@ def partitioned_write(table: VersionedTable, rows: DataFrame, column: str) -> Da
     return table.read()
 
 
+def common_type(types: list[T.DataType]) -> T.DataType:
+    """The narrowest type that holds the values of all ``types``: the widest number, or text if they have nothing else in common."""
+    kinds = list(dict.fromkeys(t.simpleString() for t in types if not isinstance(t, T.NullType))) or ["void"]
+    whole, real = ["tinyint", "smallint", "int", "bigint"], ["float", "double"]
+    if len(kinds) == 1:
+        return next(t for t in types if t.simpleString() == kinds[0])
+    for numbers in (whole, ["tinyint", "smallint", "int", *real], real):  # a bigint does not fit into a double
+        if set(kinds) <= set(numbers):
+            widest = max(kinds, key=numbers.index)
+            return T.DoubleType() if widest in real else next(t for t in types if t.simpleString() == widest)
+    if set(kinds) == {"date", "timestamp"}:
+        return T.TimestampType()
+    return T.StringType()
+
+
+def read_batches(spark: SparkSession, batches: list[str]) -> DataFrame:
+    """Parquet batches written in schemas of their own as one table.
+
+    It has every column of any batch, NULL where a batch lacks it, in a type that holds the values of all. Batches with
+    the same schema are read by one scan; the order of ``batches`` makes no difference but to that of the columns.
+    """
+    groups: dict[str, tuple[T.StructType, list[str]]] = {}
+    for path in batches:
+        schema = spark.read.parquet(path).schema
+        groups.setdefault(schema.simpleString(), (schema, []))[1].append(path)
+    types: dict[str, list[T.DataType]] = {}
+    for schema, _ in groups.values():
+        for field in schema:
+            types.setdefault(field.name, []).append(field.dataType)
+    common = {name: common_type(found) for name, found in types.items()}
+    frames = [spark.read.schema(schema).parquet(*paths).select(*[F.col(f"`{f.name}`").cast(common[f.name]).alias(f.name) for f in schema]) for schema, paths in groups.values()]
+    return union_by_name(frames, allow_missing=True)
+
+
 def schema_evolve(spark: SparkSession, *paths: str) -> DataFrame:
     """Read Parquet batches whose later files gained columns; older rows get NULL there."""
     return spark.read.option("mergeSchema", True).parquet(*paths)
