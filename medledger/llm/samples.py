@@ -8,17 +8,6 @@ from pyspark.sql import functions as F
 HASH_RANGE = 1 << 40
 
 
-def hashed_sample(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
-    """At most ``rows`` rows of ``df``, those whose ``keys`` hash lowest; the same rows in every run.
-
-    The table is counted first, so that each task sends on only about its share of the sample.
-    """
-    total = df.count()
-    share = min(1.0, (1.2 * rows + 50) / max(total, 1))
-    place = F.pmod(F.xxhash64(*keys), F.lit(HASH_RANGE).cast("long"))
-    return df.where(place < int(share * HASH_RANGE)).orderBy(place, *keys).limit(rows)
-
-
 def labelled_texts(df: DataFrame, key: str, text: str, label: str, rows: int, chars: int) -> list[Row]:
     """A sample of whole labelled texts as rows (``t``, ``label``), with at most ``rows`` of each label.
 

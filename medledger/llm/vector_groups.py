@@ -1,6 +1,7 @@
 """Near-duplicate vectors: spherical k-means cells, blocked cosine products, one representative per group.
 
-Every vector belongs to the cell of its nearest centroid. A vector that lies so close to the border of
+Only vectors with equal labels can be similar, so each label has cells of its own, and a label that fits into one cell
+needs no centroids. In the others every vector belongs to the cell of its nearest centroid. A vector that lies so close to the border of
 another cell that it could be similar to one in there visits that cell too, so no similar pair
 is missed. Cells are compared in blocks of bounded size, and each block reports how many links a
 vector has and a spanning tree of them, not all pairs.
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from medledger.llm.batches import share_package
 from medledger.llm.components import connected_components
-from medledger.llm.samples import hashed_sample
+from medledger.llm.samples import HASH_RANGE
 from medledger.llm.vectors import is_usable, matrix
 from medledger.session import work_root
 
@@ -42,31 +43,46 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _fit_cells(vectors: DataFrame) -> dict[int, np.ndarray]:
-    """Centroids for each vector length, fitted on the rows whose keys hash lowest.
+def _fit_cells(vectors: DataFrame) -> dict[tuple[str, int], np.ndarray]:
+    """Centroids for each label and vector length with more rows than a cell, fitted on the rows whose keys hash lowest.
 
-    There is one cell for ``CELL_ROWS`` rows, at most ``MOST_CELLS``, and the sample has ``SAMPLE_PER_CELL`` rows for each.
+    There is one cell for ``CELL_ROWS`` rows, or for more if there would be over ``MOST_CELLS`` in all, and the sample has
+    ``SAMPLE_PER_CELL`` rows for each.
     """
-    cells = {}
-    for size in vectors.groupBy("length").count().collect():
-        k = min(MOST_CELLS, -(-size["count"] // CELL_ROWS))
-        sample = hashed_sample(vectors.where(F.col("length") == size.length).select("node", "vector"), ["node"], k * SAMPLE_PER_CELL).toArrow()
-        cells[size.length] = spherical_kmeans(_unit(matrix(sample["vector"])), k)
-    return cells
-
-
-def _assigned(vectors: DataFrame, cells: dict[int, np.ndarray], least: float) -> DataFrame:
+    total = vectors.count()
+    rows = max(CELL_ROWS, -(-2 * total // MOST_CELLS))
+    sizes = vectors.groupBy("label", "length").agg(F.count("*").alias("n")).where(F.col("n") > rows)
+    cells = sizes.withColumn("cells", F.ceil(F.col("n") / rows).cast("int"))
+    place = F.pmod(F.xxhash64("node"), F.lit(HASH_RANGE).cast("long"))
+    wanted = F.least(F.lit(1.0), (1.2 * SAMPLE_PER_CELL * F.col("cells") + 50) / F.col("n"))
+    few = vectors.join(F.broadcast(cells), ["label", "length"]).where(place < wanted * HASH_RANGE)  # at most MOST_CELLS rows are broadcast
+    sample = few.select("label", "length", "cells", place.alias("place"), "node", F.col("vector").cast("array<double>").alias("vector")).toArrow().sort_by([("place", "ascending"), ("node", "ascending")])
+    groups: dict[tuple[str, int], list[int]] = {}
+    for row, group in enumerate(zip(sample["label"].to_pylist(), sample["length"].to_pylist())):
+        groups.setdefault(group, []).append(row)
+    fitted = {}
+    for group, members in groups.items():
+        k = sample["cells"][members[0]].as_py()
+        fitted[group] = spherical_kmeans(_unit(matrix(sample["vector"].take(pa.array(members[: k * SAMPLE_PER_CELL])))), k)
+    return fitted
+
+
+def _assigned(vectors: DataFrame, cells: dict[tuple[str, int], np.ndarray], least: float) -> DataFrame:
     """Each vector in its own cell (``home``), and as a visitor in every earlier cell that may hold a similar one."""
     shared = vectors.sparkSession.sparkContext.broadcast(cells)
     reach = float(np.sqrt(2 - 2 * least)) + 1e-9
 
     def assign(batches):
         for batch in batches:
-            lengths = batch.column("length").to_numpy()
-            for length in np.unique(lengths).tolist():
-                rows = np.flatnonzero(lengths == length)
+            groups: dict[tuple[str, int], list[int]] = {}
+            for row, group in enumerate(zip(batch.column("label").to_pylist(), batch.column("length").to_pylist())):
+                groups.setdefault(group if group in shared.value else ("", 0), []).append(row)
+            for group, rows in groups.items():
                 own = batch.take(pa.array(rows))
-                centroids = shared.value[length]
+                if group not in shared.value:  # one cell holds all of its label
+                    yield pa.RecordBatch.from_arrays([*own.columns, pa.array(np.zeros(len(rows), np.int32)), pa.array(np.ones(len(rows), bool))], names=[*own.schema.names, "cell", "home"])
+                    continue
+                centroids = shared.value[group]
                 apart = np.sqrt(np.maximum(2 - 2 * centroids @ centroids.T, 0))
                 near = _unit(matrix(own.column("vector"))) @ centroids.T
                 home = near.argmax(1)

@@ -59,6 +59,7 @@ def test_cells_and_blocks_lose_no_link(vectors, monkeypatch):
     whole = Counter(tuple(r) for r in group_similar_vectors(vectors, 0.9).collect())
     monkeypatch.setattr("medledger.llm.vector_groups.CELL_ROWS", 20)
     monkeypatch.setattr("medledger.llm.vector_groups.BLOCK", 16)
+    monkeypatch.setattr("medledger.llm.vector_groups.SAMPLE_PER_CELL", 8)
     assert Counter(tuple(r) for r in group_similar_vectors(vectors, 0.9).collect()) == whole
 
 
