@@ -8,6 +8,6 @@ WITH joined AS (
 )
 SELECT transactionid_key, encounterid, patientid, visitdate,
        list_filter([CASE WHEN own_patient IS NULL AND patientid IS NOT NULL THEN 'patientid' END,
-                    CASE WHEN own_date IS NULL AND visitdate IS NOT NULL THEN 'visitdate' END], x -> x IS NOT NULL) AS filled_columns,
+                    CASE WHEN own_date IS NULL AND visitdate IS NOT NULL THEN 'visitdate' END], lambda x: x IS NOT NULL) AS filled_columns,
        encounterid IS NOT NULL AND patientid IS NOT NULL AND visitdate IS NOT NULL AS recovered, amount
 FROM joined
