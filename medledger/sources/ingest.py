@@ -104,15 +104,15 @@ def changed_since(df: DataFrame, watermark: str, cutoff) -> DataFrame:
 
 def _copy(rows: DataFrame, target: VersionedTable, mode: str):
     """Write a copy; its row count is observed during the write and kept with the state."""
-    manifest = target.commit(rows, mode=mode)
-    return manifest, int(manifest["rows_written"] or 0)
+    state = target.commit(rows, mode=mode)
+    return state, int(state["rows_written"] or 0)
 
 
 def ingest_full(source: DataFrame, datasource: str, target: VersionedTable, log: LoadLog,
                 tablename: str, as_of) -> DataFrame:
     """Copy a site's whole table to bronze, replacing what was there, and log the count."""
     rows = source.filter(F.col("datasource") == F.lit(datasource))
-    manifest, n = _copy(rows, target, "replace")
+    state, n = _copy(rows, target, "replace")
     log.append(datasource, tablename, n, None, as_of)
     return target.read()
 
@@ -122,9 +122,9 @@ def ingest_incremental(source: DataFrame, datasource: str, watermark: str, targe
     """Append a site's rows changed since the last logged load; returns the rows copied."""
     cutoff = log.cutoff(datasource, tablename)
     rows = changed_since(source.filter(F.col("datasource") == F.lit(datasource)), watermark, cutoff)
-    manifest, n = _copy(rows, target, "append")
+    state, n = _copy(rows, target, "append")
     log.append(datasource, tablename, n, watermark, as_of)
-    return target.read_run(manifest)
+    return target.read_run(state)
 
 
 def ingest_from_config(config: DataFrame, readers: Reader, bronze_root: str, log: LoadLog, as_of) -> DataFrame:
