@@ -78,17 +78,17 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     return vector_groups.group_similar_vectors(parquet_scan(spark, f"{root}/embeddings.parquet"))
 
 
-def document_proofs(spark: SparkSession, root: str) -> DataFrame:
-    """The manifest of all documents, one tree per language, and which documents still fit it after a made-up change.
+def document_proofs(documents: DataFrame) -> DataFrame:
+    """The manifest of all documents, one tree per language, and which documents still fit it.
 
-    The change adds 1 to ``n_chars`` of about a seventh of the documents, chosen by the CRC-32 of their ids.
+    ``documents`` also has ``found_n_chars``, the value found now in the place of ``n_chars``. A document is verified
+    if its leaf as found leads to the root through the siblings of its proof.
     """
-    documents = parquet_scan(spark, f"{root}/documents.parquet")
-    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
-    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
-    values_after = [c + 1 if i == 3 else c for i, c in enumerate(values)]
-    row = F.struct("doc_id", F.when(changed, merkle.leaf_digest(*values_after)).alias("changed_leaf"))
-    manifest = merkle.build_manifest(documents.select(F.col("lang").alias("group"), F.col("doc_id").alias("key"), merkle.leaf_digest(*values).alias("leaf"), row.alias("row")))
+    values = {c: F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")}
+    found = values | {"n_chars": F.col("found_n_chars")}
+    changed = ~F.col("found_n_chars").eqNullSafe(F.col("n_chars"))
+    row = F.struct("doc_id", F.when(changed, merkle.leaf_digest(*found.values())).alias("changed_leaf"))
+    manifest = merkle.build_manifest(documents.select(F.col("lang").alias("group"), F.col("doc_id").alias("key"), merkle.leaf_digest(*values.values()).alias("leaf"), row.alias("row")))
     folded = merkle.folded_root(F.coalesce("row.changed_leaf", "leaf"), F.col("proof"))
     checked = manifest.select("row.doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root"))
     return checked.withColumn("verified", F.col("folded_root") == F.col("root"))

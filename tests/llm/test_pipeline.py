@@ -63,9 +63,8 @@ def test_models_hold_out_their_folds(spark, odd):
 
 def test_whitening_and_manifest_jobs_cover_their_tables(spark, odd):
     documents = spark.read.parquet(f"{odd}/documents.parquet")
-    proofs = queries.document_proofs(spark, odd).collect()
-    changed = {r.doc_id for r in documents.collect() if r.doc_id is not None and r.n_chars is not None and zlib.crc32(str(r.doc_id).encode()) % 7 == 0}
-    assert len(proofs) == documents.count() and {r.doc_id for r in proofs if not r.verified} == changed
+    proofs = queries.document_proofs(documents.withColumn("found_n_chars", F.when(F.col("doc_id") == 7, -1).otherwise(F.col("n_chars")))).collect()
+    assert len(proofs) == documents.count() and {r.doc_id for r in proofs if not r.verified} == {7}
     whitened = queries.whitened_vectors(spark, odd)
     assert whitened.groupBy("component").count().select("count").distinct().count() == 1
 
