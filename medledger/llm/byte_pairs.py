@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 CHARS_AT_ONCE = 1_500_000
 KNOWN_PIECES = 500_000
+KNOWN_CHARS = 20_000_000
+# A pre-token never holds a blank that follows a word, so texts can be cut before one.
+BREAK = re.compile(r"(?<=\S) ")
 WORD_BITS = 256
 NONE = np.int32(2**31 - 1)
 
@@ -39,6 +44,15 @@ def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return flat[np.repeat(starts - ends + lengths, lengths) + np.arange(total)]
 
 
+def parts_of(text: str) -> list[str]:
+    """A text cut into parts of about ``CHARS_AT_ONCE`` characters, with the pre-tokens of the whole text."""
+    parts, start = [], 0
+    while cut := BREAK.search(text, start + CHARS_AT_ONCE):
+        parts.append(text[start : cut.start()])
+        start = cut.start()
+    return [*parts, text[start:]]
+
+
 class Splitter:
     """Finds the starts of pre-tokens in arrays of code points."""
 
@@ -237,42 +251,56 @@ class ByteBpe:
         self.forget()
 
     def forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.slots: dict[str, int] = {}
+        self.chars = 0
         self.ids, self.starts, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def _slot(self, piece: str, missing: list[bytes]) -> int:
+        slot = self.slots.get(piece)
+        if slot is None:
+            slot = self.slots[piece] = len(self.slots)
+            self.chars += len(piece)
+            missing.append(piece.encode("utf-8", "replace"))
+        return slot
+
     def _pieces(self, texts: list[str], missing: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The slot of every piece, and the number of pieces of each text; new pieces join ``missing``."""
+        """The slot of every piece, and the number of pieces of each text; new pieces join ``missing``.
+
+        Pieces are grouped by a hash. Each is then compared with the first of its group, and looked up by itself
+        if it differs.
+        """
         lengths = np.array([len(t) for t in texts])
         joined = "".join(texts)
         codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
         text_starts = (np.cumsum(lengths) - lengths)[lengths > 0]
         begins = np.flatnonzero(self.splitter.starts(codes, text_starts))
         sizes = np.diff(begins, append=len(codes))
-        place = np.arange(len(codes)) - np.repeat(begins, sizes)
-        mixed = (codes.astype(np.uint64) + np.uint64(1)) * self.weights[np.minimum(place, 64)]
+        at = np.arange(len(codes))
+        mixed = (codes.astype(np.uint64) + np.uint64(1)) * self.weights[(at - np.repeat(begins, sizes)) % len(self.weights)]
         mixed ^= mixed >> np.uint64(29)
         keys = np.add.reduceat(mixed * self.weights[0], begins)
-        for i in np.flatnonzero(sizes > 64).tolist():  # the weights cover 64 places; longer pieces are hashed whole
-            piece = joined[begins[i] : begins[i] + sizes[i]].encode("utf-8", "replace")
-            keys[i] = int.from_bytes(hashlib.blake2b(piece, digest_size=8).digest(), "little")
-        distinct, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
-        slots = np.empty(len(distinct), np.int32)
-        for i, (key, at) in enumerate(zip(distinct.tolist(), first.tolist())):
-            slot = self.slots.get(key)
-            if slot is None:
-                slot = self.slots[key] = len(self.slots)
-                missing.append(joined[begins[at] : begins[at] + sizes[at]].encode("utf-8", "replace"))
-            slots[i] = slot
+        del mixed
+        _, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
+        at += np.repeat(begins[first][inverse] - begins, sizes)
+        alike = np.logical_and.reduceat(codes == codes[np.minimum(at, len(codes) - 1)], begins) & (sizes == sizes[first][inverse])
+
+        def slot(i: int) -> int:
+            return self._slot(joined[begins[i] : begins[i] + sizes[i]], missing)
+
+        slots = np.array([slot(i) for i in first.tolist()], np.int32)[inverse]
+        for i in np.flatnonzero(~alike).tolist():
+            slots[i] = slot(i)
         owner = np.searchsorted(np.cumsum(lengths), begins, "right")
-        return slots[inverse], np.bincount(owner, minlength=len(texts))
+        return slots, np.bincount(owner, minlength=len(texts))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, one after another, and their number in each text."""
-        if len(self.slots) > KNOWN_PIECES:
+        if len(self.slots) > KNOWN_PIECES or self.chars > KNOWN_CHARS:
             self.forget()
         missing: list[bytes] = []
         parts, part, chars = [], [], 0
-        for text in texts:
+        cut = [parts_of(text) for text in texts]
+        for text in chain.from_iterable(cut):
             part.append(text)
             chars += len(text)
             if chars >= CHARS_AT_ONCE:
@@ -293,7 +321,8 @@ class ByteBpe:
             ids.append(gather(self.ids, self.starts[slots], sizes))
             total = np.append(0, np.cumsum(sizes))
             counts.append(np.diff(total[np.append(0, np.cumsum(pieces))]))
-        return np.concatenate(ids), np.concatenate(counts)
+        owner = np.repeat(np.arange(len(texts)), [len(c) for c in cut])
+        return np.concatenate(ids), np.bincount(owner, np.concatenate(counts), len(texts)).astype(np.int64)
 
     def decode(self, ids: np.ndarray) -> bytes:
         return gather(self.bytes, self.offsets[ids], self.lengths[ids]).tobytes()

@@ -17,18 +17,25 @@ HELD_OUT = 4  # every fourth sampled text of a language measures its floors
 LOW_QUANTILE = 0.05
 
 
-def ngram_counts(text: str, buckets: int) -> np.ndarray:
-    """Hashed counts of the text's letter 1- to 3-grams, over lower-case letters and word borders."""
-    lowered = text.lower()
-    codes = np.frombuffer(lowered.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
-    # everything that is neither an ASCII letter nor beyond ASCII is one word border
-    codes = np.where((codes > 127) | ((codes > 96) & (codes < 123)), codes, 32)
-    codes = np.concatenate([[32], codes, [32]])
-    codes = codes[np.append(True, (codes[1:] != 32) | (codes[:-1] != 32))]
-    two = codes[:-1] * 8191 + codes[1:]
-    three = two[:-1] * 8191 + codes[2:] if len(codes) > 2 else two[:0]
-    keys = np.concatenate([codes, two + 7, three + 13])
-    return np.bincount(((keys * 0x9E3779B1) >> 15) % buckets, minlength=buckets)[:buckets]
+def ngram_counts(text: str, buckets: int, chars_at_once: int = 1_000_000) -> np.ndarray:
+    """Hashed counts of the text's letter 1- to 3-grams, over lower-case letters and word borders.
+
+    A long text is counted part by part; each part also completes the n-grams that the one before it began.
+    """
+    lowered = f" {text.lower()} "
+    counts, tail = np.zeros(buckets, np.int64), np.zeros(0, np.int64)
+    for start in range(0, len(lowered), chars_at_once):
+        codes = np.frombuffer(lowered[start : start + chars_at_once].encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        # everything that is neither an ASCII letter nor beyond ASCII is one word border
+        codes = np.append(tail, np.where((codes > 127) | ((codes > 96) & (codes < 123)), codes, 32))
+        codes = codes[np.append(True, (codes[1:] != 32) | (codes[:-1] != 32))]
+        two = codes[:-1] * 8191 + codes[1:]
+        three = two[:-1] * 8191 + codes[2:]
+        known = len(tail)
+        keys = np.concatenate([codes[known:], two[max(known - 1, 0) :] + 7, three[max(known - 2, 0) :] + 13])
+        counts += np.bincount(((keys * 0x9E3779B1) >> 15) % buckets, minlength=buckets)
+        tail = codes[-2:]
+    return counts
 
 
 def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:

@@ -26,6 +26,12 @@ def labelled(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int").cache()
 
 
+def test_language_counts_do_not_depend_on_the_parts():
+    text = "Ab, c\u03a3  d\u00e9f... ghi " * 9
+    whole = language.ngram_counts(text, 512).tolist()
+    assert all(language.ngram_counts(text, 512, size).tolist() == whole for size in (1, 2, 3, 50))
+
+
 def test_language_of_held_out_texts(spark, labelled, documents, nothing):
     held_out = language.is_held_out("doc_id", 3, 1)
     model = language.train_language_model(labelled.where(~held_out))
