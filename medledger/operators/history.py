@@ -174,17 +174,21 @@ def scd2_replay(rows: DataFrame, spec: HistorySpec, load_col: str = "as_of", nul
 
 def scd2_replay_loop(rows: DataFrame, spec: HistorySpec, loads, load_col: str = "as_of",
                      history: DataFrame | None = None, checkpoint: bool = True) -> DataFrame:
-    """Apply loads one at a time with :func:`scd2_merge` (for compatibility modes).
+    """Apply loads one at a time, each to the current rows alone (for compatibility modes).
 
-    ``loads`` is the ordered list of load values. Lineage is cut after each
-    load with a reliable checkpoint so plans do not grow with the count.
+    ``loads`` is the ordered list of load values. The current rows and the versions that a load closes are
+    checkpointed after it, so plans do not grow with the count and a closed version is written once.
     """
+    current = None if history is None else history.filter(F.col(spec.current))
+    closed = [] if history is None else [history.filter(~F.col(spec.current)).select(*spec.output_columns)]
     for value in loads:
         batch = rows.filter(F.col(load_col) == F.lit(value)).drop(load_col)
-        history = scd2_merge(history, batch, spec, value)
+        merged = scd2_merge_parts(current, batch, spec, value)
         if checkpoint:
-            history = history.checkpoint()
-    return history
+            merged = merged.checkpoint()
+        current = merged.filter(F.col(spec.current))
+        closed.append(merged.filter(~F.col(spec.current)))
+    return history if current is None else reduce(DataFrame.unionByName, closed, current)
 
 
 # --------------------------------------------------------------------------

@@ -3,7 +3,8 @@
 Every job takes the session and the folder holding the raw tables
 (``<root>/<table>.parquet``) and returns a DataFrame. Jobs that persist
 state write it under the session's shared working folder
-(``spark.checkpoint.dir``) in a fresh run folder.
+(``spark.checkpoint.dir``) in a fresh run folder, or below ``target``, a
+lasting folder whose tables each run reloads.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from medledger.plans import audits, bronze, catalog, gold, mart, publication, re
 from medledger.plans import entities as E
 from medledger.session import pin_utc, work_root
 from medledger.sources import ingest
+from medledger.sources.sinks import bucketed_save
 from medledger.sources.state import VersionedTable
 from medledger.sources.tables import RawTables
 
@@ -55,9 +57,9 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/medledger/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def store_for(spark: SparkSession, job: str) -> VersionedTable:
-    """A fresh versioned table for one run of ``job``."""
-    return VersionedTable(spark, run_folder(spark, job))
+def store_for(spark: SparkSession, job: str, target: str | None = None) -> VersionedTable:
+    """The table ``job`` below the lasting folder ``target``, or else a fresh one for this run."""
+    return VersionedTable(spark, f"{target.rstrip('/')}/{job}" if target else run_folder(spark, job))
 
 
 # --------------------------------------------------------------------------
@@ -111,67 +113,67 @@ def silver_departments_df(raw: RawTables) -> DataFrame:
 
 
 @job
-def silver_patients(spark: SparkSession, root: str) -> DataFrame:
+def silver_patients(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Conform both sites' patients, flag invalid rows, keep type-2 history; writes a new state."""
     raw = RawTables(spark, root)
     return silver.silver_patients(raw.emr_patients_a, raw.emr_patients_b,
-                                  store_for(spark, "silver_patients"))
+                                  store_for(spark, "silver_patients", target))
 
 
 @job
-def silver_encounters(spark: SparkSession, root: str) -> DataFrame:
+def silver_encounters(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Conform encounters, flag invalid rows, keep type-2 history; writes a new state."""
     raw = RawTables(spark, root)
-    return silver.silver_encounters(raw.emr_encounters, store_for(spark, "silver_encounters"))
+    return silver.silver_encounters(raw.emr_encounters, store_for(spark, "silver_encounters", target))
 
 
 @job
-def silver_transactions(spark: SparkSession, root: str) -> DataFrame:
+def silver_transactions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Conform financial transactions, flag invalid rows, keep type-2 history; writes a new state."""
     raw = RawTables(spark, root)
-    return silver.silver_transactions(raw.emr_transactions, store_for(spark, "silver_transactions"))
+    return silver.silver_transactions(raw.emr_transactions, store_for(spark, "silver_transactions", target))
 
 
 @job
-def silver_claims(spark: SparkSession, root: str) -> DataFrame:
+def silver_claims(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Type, key and flag claim lines and keep their history month by month; writes a new state."""
     raw = RawTables(spark, root)
-    return silver.silver_claims(raw.claim_files, store_for(spark, "silver_claims"))
+    return silver.silver_claims(raw.claim_files, store_for(spark, "silver_claims", target))
 
 
 @job
-def silver_cpt_codes(spark: SparkSession, root: str) -> DataFrame:
+def silver_cpt_codes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Keep the history of the procedure code list across its dated files; writes a new state."""
     raw = RawTables(spark, root)
-    return silver.silver_cpt_codes(raw.cpt_files, store_for(spark, "silver_cpt_codes"))
+    return silver.silver_cpt_codes(raw.cpt_files, store_for(spark, "silver_cpt_codes", target))
 
 
 @job
-def silver_npi(spark: SparkSession, root: str) -> DataFrame:
+def silver_npi(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Keep the history of flattened registry records across fetches; writes a new state."""
     raw = RawTables(spark, root)
-    return silver.silver_npi(raw.npi_index, raw.npi_details, store_for(spark, "silver_npi"))
+    return silver.silver_npi(raw.npi_index, raw.npi_details, store_for(spark, "silver_npi", target))
 
 
 @job
-def silver_icd_codes(spark: SparkSession, root: str) -> DataFrame:
+def silver_icd_codes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Upsert diagnosis leaf codes from every fetch (new codes added, changes in place)."""
     raw = RawTables(spark, root)
-    return gold.publish(store_for(spark, "silver_icd_codes"), silver_icd_df(raw))
+    return gold.publish(store_for(spark, "silver_icd_codes", target), silver_icd_df(raw))
 
 
 @job
-def silver_providers(spark: SparkSession, root: str) -> DataFrame:
+def silver_providers(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Reload providers of all sites with snake-case names, flagged, exact repeats removed."""
     raw = RawTables(spark, root)
-    return gold.publish(store_for(spark, "silver_providers"), silver_providers_df(raw))
+    return gold.publish(store_for(spark, "silver_providers", target), silver_providers_df(raw))
 
 
 @job
-def silver_departments(spark: SparkSession, root: str) -> DataFrame:
+def silver_departments(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Reload departments of all sites with site-qualified keys, flagged."""
     raw = RawTables(spark, root)
-    return gold.publish(store_for(spark, "silver_departments"), silver_departments_df(raw))
+    return gold.publish(store_for(spark, "silver_departments", target), silver_departments_df(raw))
 
 
 # --------------------------------------------------------------------------
@@ -213,54 +215,54 @@ def dims_df(raw: RawTables, as_of=PUBLISH_AS_OF) -> dict:
 
 
 @job
-def gold_fact_transactions(spark: SparkSession, root: str) -> DataFrame:
+def gold_fact_transactions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Publish the fact: current, valid transactions with derived foreign keys."""
-    return gold.publish(store_for(spark, "gold_fact_transactions"), fact_df(RawTables(spark, root)))
+    return gold.publish(store_for(spark, "gold_fact_transactions", target), fact_df(RawTables(spark, root)))
 
 
 @job
-def gold_dim_patients(spark: SparkSession, root: str) -> DataFrame:
+def gold_dim_patients(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Publish the patient dimension: current, valid patient versions."""
     raw = RawTables(spark, root)
-    return gold.publish(store_for(spark, "gold_dim_patients"), dim_patients_df(raw))
+    return gold.publish(store_for(spark, "gold_dim_patients", target), dim_patients_df(raw))
 
 
 @job
-def gold_dim_providers(spark: SparkSession, root: str) -> DataFrame:
+def gold_dim_providers(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Publish the provider dimension with site-qualified department keys."""
     raw = RawTables(spark, root)
-    return gold.publish(store_for(spark, "gold_dim_providers"), gold.dim_providers(silver_providers_df(raw)))
+    return gold.publish(store_for(spark, "gold_dim_providers", target), gold.dim_providers(silver_providers_df(raw)))
 
 
 @job
-def gold_dim_departments(spark: SparkSession, root: str) -> DataFrame:
+def gold_dim_departments(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Publish the department dimension: distinct valid departments."""
     raw = RawTables(spark, root)
-    return gold.publish(store_for(spark, "gold_dim_departments"),
+    return gold.publish(store_for(spark, "gold_dim_departments", target),
                         gold.dim_departments(silver_departments_df(raw)))
 
 
 @job
-def gold_dim_cpt_codes(spark: SparkSession, root: str) -> DataFrame:
+def gold_dim_cpt_codes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Publish the procedure code dimension: current, valid codes of any status."""
     raw = RawTables(spark, root)
-    return gold.publish(store_for(spark, "gold_dim_cpt_codes"),
+    return gold.publish(store_for(spark, "gold_dim_cpt_codes", target),
                         dim_cpt_df(raw))
 
 
 @job
-def gold_dim_icd_codes(spark: SparkSession, root: str) -> DataFrame:
+def gold_dim_icd_codes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Publish the diagnosis code dimension: distinct current codes."""
     raw = RawTables(spark, root)
-    return gold.publish(store_for(spark, "gold_dim_icd_codes"),
+    return gold.publish(store_for(spark, "gold_dim_icd_codes", target),
                         gold.dim_icd_codes(silver_icd_df(raw), PUBLISH_AS_OF))
 
 
 @job
-def gold_dim_npi(spark: SparkSession, root: str) -> DataFrame:
+def gold_dim_npi(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Publish the registry dimension: current registry rows."""
     raw = RawTables(spark, root)
-    return gold.publish(store_for(spark, "gold_dim_npi"), gold.dim_npi(silver_npi_df(raw), PUBLISH_AS_OF))
+    return gold.publish(store_for(spark, "gold_dim_npi", target), gold.dim_npi(silver_npi_df(raw), PUBLISH_AS_OF))
 
 
 # --------------------------------------------------------------------------
@@ -427,6 +429,19 @@ def payment_fact(spark: SparkSession, root: str) -> DataFrame:
     return mart.payment_fact(fact_df(raw), silver_claims_df(raw))
 
 
+@job
+def payments_from_saved_tables(spark: SparkSession, root: str, schema: str = "mart", buckets: int | None = None) -> DataFrame:
+    """Save the fact and its claims side by side in buckets of transactions, and split each charge from there.
+
+    Afterwards ``<schema>.fact_transactions`` and ``<schema>.fact_claims`` can be joined by transaction without a
+    shuffle, as often as needed. ``buckets`` is the session's number of shuffle partitions if not given.
+    """
+    raw, buckets = RawTables(spark, root), buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fact = bucketed_save(fact_df(raw), f"{schema}.fact_transactions", "transactionid_key", buckets)
+    claims = bucketed_save(mart.claims_by_fact_key(silver_claims_df(raw)), f"{schema}.fact_claims", "fact_key", buckets)
+    return mart.payment_fact_by_key(fact, claims)
+
+
 @job
 def patient_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Per patient: transactions, billed, paid, balance, first and last service date."""

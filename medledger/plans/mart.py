@@ -37,14 +37,15 @@ def valid_claims(silver_claims: DataFrame) -> DataFrame:
         "emr_datasource", claim_site_to_datasource("datasource"))
 
 
-def matches_fact(fact: DataFrame, tx: str, ds: str) -> Column:
+def matches_fact(fact: DataFrame, tx: str, ds: str, key: Column | None = None) -> Column:
     """A claim side (columns ``tx``, ``ds``) matches a fact row when both parts are equal.
 
     The equality on the fact's own key (``<id>-<site>``) is the join key, so
     the fact keeps its partitioning by that key; the exact pair test is a
     further join condition, since different pairs can spell the same key.
+    ``key`` is a column that holds the claim side's key already.
     """
-    key = F.concat(F.col(tx), F.lit("-"), F.col(ds))
+    key = F.concat(F.col(tx), F.lit("-"), F.col(ds)) if key is None else key
     pair = F.coalesce((fact["src_transactionid"] == F.col(tx)) & (fact["datasource"] == F.col(ds)), F.lit(False))
     return (fact["transactionid_key"] == key) & pair
 
@@ -88,19 +89,41 @@ def star_join(fact: DataFrame, dims: dict) -> DataFrame:
 def claims_per_transaction(claims: DataFrame) -> DataFrame:
     """Current valid claims summed per (transaction, EMR site): partial aggregation first."""
     c = valid_claims(claims).filter(F.col("emr_datasource").isNotNull())
-    return c.groupBy(F.col("transactionid").alias("_tx"), F.col("emr_datasource").alias("_ds")).agg(
+    return c.groupBy(F.col("transactionid").alias("_tx"), F.col("emr_datasource").alias("_ds")).agg(*_claim_sums())
+
+
+def _claim_sums() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("claim_count"),
         money_sum("paidamount").alias("payor_paid"),
         F.sum(money("deductible") + money("coinsurance") + money("copay")).cast("decimal(18,2)")
         .alias("patient_paid"),
         F.min("claimdate").alias("claim_date"),
-    )
+    ]
 
 
 def payment_fact(fact: DataFrame, claims: DataFrame) -> DataFrame:
     """Each transaction's charge split into payor paid, patient paid and adjustment."""
     per_tx = claims_per_transaction(claims)
-    j = fact.join(per_tx, matches_fact(fact, "_tx", "_ds"), "left")
+    return _payments(fact.join(per_tx, matches_fact(fact, "_tx", "_ds"), "left"))
+
+
+def claims_by_fact_key(claims: DataFrame) -> DataFrame:
+    """Current valid claims of known sites with ``fact_key``, the key of the fact row they belong to."""
+    key = F.concat_ws("-", "transactionid", "emr_datasource")
+    return valid_claims(claims).filter("transactionid IS NOT NULL AND emr_datasource IS NOT NULL").select(key.alias("fact_key"), "*")
+
+
+def payment_fact_by_key(fact: DataFrame, claims: DataFrame) -> DataFrame:
+    """:func:`payment_fact` with claims that carry their ``fact_key``.
+
+    Where both tables are stored by these keys nothing is shuffled: claims are summed and joined in place.
+    """
+    c = claims.groupBy("fact_key", F.col("transactionid").alias("_tx"), F.col("emr_datasource").alias("_ds")).agg(*_claim_sums())
+    return _payments(fact.join(c, matches_fact(fact, "_tx", "_ds", c["fact_key"]), "left"))
+
+
+def _payments(j: DataFrame) -> DataFrame:
     charge = money("amount")
     return j.select(
         "transactionid_key", "datasource",

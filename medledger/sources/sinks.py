@@ -8,6 +8,8 @@ that publish through a metastore.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -44,6 +46,23 @@ def table_save(df: DataFrame, name: str) -> None:
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
 
 
+def bucketed_save(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Save ``df`` in ``buckets`` files by the hash of ``key``, each sorted by it; returns it as read by ``name``.
+
+    Two tables saved with one number of buckets join on their keys, or are grouped by them, without a shuffle.
+    Each run makes a table of its own and then points the view ``name`` to it. So a query that still reads the
+    rows of an earlier run can finish, and a run that stops midway changes nothing.
+    """
+    spark = df.sparkSession
+    if "." in name:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name.split('.')[0]}`")
+    stored = f"{name}_{uuid.uuid4().hex[:12]}"
+    # dealt out by the same hash, so that each bucket is one file
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).format("parquet").saveAsTable(stored)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {stored}")
+    return spark.table(name)
+
+
 def table_refresh(df: DataFrame, name: str) -> None:
     """Truncate and reload a named table in one statement, columns matched by name."""
     target = df.sparkSession.table(name)

@@ -44,18 +44,39 @@ def csv_scan(spark: SparkSession, glob: str, schema: T.StructType | None = None,
     """Headered CSV files below a path as text; an empty field is NULL.
 
     Quotes within a value are doubled. ``with_path`` adds ``file_path``, the file of each row.
-    ``multiline`` allows line breaks within values; each file is then read by one task.
+    ``multiline`` allows line breaks within values. A file that has any is read by one task; a first scan finds
+    those files, and all others are still read in parts.
 
     Without a schema every column is a string and each file's header is
     checked against the first one, so files whose columns differ fail
     instead of being matched by position.
     """
-    options = {"header": True, "escape": '"', "multiLine": multiline, "recursiveFileLookup": True}
+    options = {"header": True, "escape": '"', "recursiveFileLookup": True}
     if schema is None:
-        first = spark.read.options(**options).csv(glob).schema
+        first = spark.read.options(**options, multiLine=multiline).csv(glob).schema
         schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in first.fields])
-    rows = spark.read.options(**options, enforceSchema=False).schema(schema).csv(glob)
-    return rows.select("*", F.col("_metadata.file_path").alias("file_path")) if with_path else rows
+    path = F.col("_metadata.file_path")
+
+    def read(whole: bool) -> DataFrame:
+        return spark.read.options(**options, enforceSchema=False, multiLine=whole).schema(schema).csv(glob)
+
+    def named(rows: DataFrame) -> DataFrame:
+        return rows.select("*", path.alias("file_path")) if with_path else rows
+
+    broken = files_with_open_quotes(spark, glob) if multiline else []
+    if not broken:
+        return named(read(False))
+    return named(read(False).filter(~path.isin(broken))).unionByName(named(read(True).filter(path.isin(broken))))
+
+
+def files_with_open_quotes(spark: SparkSession, glob: str) -> list[str]:
+    """The text files below a path in which a line has an odd number of double quotes.
+
+    A value with a line break opens its quotes on one line and closes them on another.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(glob)
+    odd = F.length(F.regexp_replace("value", '[^"]', "")) % 2 == 1
+    return [r.file_path for r in lines.filter(odd).select("_metadata.file_path").distinct().collect()]
 
 
 def json_scan(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

@@ -182,3 +182,18 @@ def test_late_and_split_loads_equal_replay(spark, request, which, tmp_path):
     before = store.latest()["seq"]
     silver.replay_into(store, conformed, spec)
     assert store.latest()["seq"] == before
+
+
+def test_loads_applied_to_current_rows_alone_give_the_whole_history(spark):
+    """With and without checkpoints, from nothing or from a stored history."""
+    rows = spark.createDataFrame([("x", "A", 1), ("x", "B", 2), ("y", "A", 2), (None, "A", 1), (None, "A", 2), ("x", "A", 3)], "k string, v string, as_of int")
+    spec = HistorySpec(key="k", columns=("k", "v"), order_by=("v",), stamp_type="int", null_safe=False, dedupe_null_keys=False)
+    merged = None
+    for load in (1, 2, 3):
+        merged = scd2_merge(merged, rows.where(f"as_of = {load}").drop("as_of"), spec, load)
+    want = sorted(map(str, merged.collect()))
+    assert len(want) == 6
+    for checkpoint in (False, True):
+        assert sorted(map(str, scd2_replay_loop(rows, spec, [1, 2, 3], checkpoint=checkpoint).collect())) == want
+        first = scd2_replay_loop(rows, spec, [1], checkpoint=checkpoint)
+        assert sorted(map(str, scd2_replay_loop(rows, spec, [2, 3], history=first, checkpoint=checkpoint).collect())) == want

@@ -87,3 +87,13 @@ def test_claim_join_reuses_fact_partitioning(spark, sf001):
     newest = text.find("SortAggregate", join)
     assert join >= 0 and newest > join
     assert "Exchange" not in text[join:newest], "the fact side of the claim join must not be re-shuffled"
+
+
+def test_saved_tables_join_without_a_shuffle(spark, sf001):
+    """The fact and its claims, stored in buckets of one key, are summed and joined in place."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(jobs.payments_from_saved_tables(spark, sf001, buckets=4))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in text and "Exchange" not in text

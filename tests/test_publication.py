@@ -15,7 +15,7 @@ from medledger.plans.silver import load_times
 from medledger.session import work_root
 from medledger.sources.sinks import table_at
 from medledger.sources.state import VersionedTable
-from medledger.sources.tables import RawTables, csv_scan
+from medledger.sources.tables import RawTables, csv_scan, files_with_open_quotes
 
 
 def test_publications_add_up_and_repeat_changes_nothing(spark, sf001):
@@ -89,6 +89,25 @@ def test_csv_scan_keeps_text_and_names_files(spark, tmp_path):
     assert all(r.file_path.endswith("/hospital1/claims_2024_01.csv") for r in rows)
 
 
+def test_only_files_with_line_breaks_are_read_whole(spark, tmp_path):
+    # lines made up for the test
+    (tmp_path / "plain one.csv").write_text('id,note\n' + "".join(f'{i},"a ""b"", c"\n' for i in range(50)))
+    (tmp_path / "broken.csv").write_text('id,note\n50,"a\n\n""b"""\n51,c\n')
+    assert [p.rsplit("/", 1)[1] for p in files_with_open_quotes(spark, str(tmp_path))] == ["broken.csv"]
+    rows = {r.id: (r.note, r.file_path.rsplit("/", 1)[1]) for r in csv_scan(spark, str(tmp_path), with_path=True, multiline=True).collect()}
+    assert len(rows) == 52 and rows["50"] == ('a\n\n"b"', "broken.csv") and rows["51"][0] == "c"
+    assert rows["7"][0] == 'a "b", c' and "plain" in rows["7"][1]
+
+
+def test_jobs_reload_the_tables_of_a_lasting_folder(spark, sf001):
+    """A second run replaces the rows of the first in the same place."""
+    target = f"{work_root(spark)}/lasting-{uuid.uuid4().hex}"
+    for job in (jobs.silver_patients, jobs.silver_departments, jobs.gold_dim_patients):
+        counts = [job(spark, sf001, target=target).count() for _ in range(2)]
+        table = VersionedTable(spark, f"{target}/{job.__name__}")
+        assert counts[0] == counts[1] == table.read().count() and len(table.latest()["runs"]) == 1
+
+
 def test_catalog_table_follows_its_table(spark):
     name = f"shown_{uuid.uuid4().hex}"
     table = VersionedTable(spark, f"{work_root(spark)}/{name}")
