@@ -24,7 +24,8 @@ from medledger.llm.batches import with_batch_columns
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 CHARS_AT_ONCE = 1_500_000
-KNOWN_PIECES = 500_000
+CHARS_TO_MERGE = 8_000_000  # new pre-tokens of so much text are merged together
+KNOWN_PIECES = 100_000
 KNOWN_CHARS = 20_000_000
 # A pre-token never holds a blank that follows a word, so texts can be cut before one.
 BREAK = re.compile(r"(?<=\S) ")
@@ -294,7 +295,19 @@ class ByteBpe:
         return slots, np.bincount(owner, minlength=len(texts))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts, one after another, and their number in each text."""
+        """Token ids of all texts, one after another, and their number in each text.
+
+        Memory beside the texts and ids is bounded by ``CHARS_TO_MERGE`` and the longest text.
+        """
+        done, begin, chars = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            chars += len(text)
+            if chars >= CHARS_TO_MERGE or end == len(texts):
+                done.append(self._encode_some(texts[begin:end]))
+                begin, chars = end, 0
+        return tuple(map(np.concatenate, zip(*done))) if done else (np.zeros(0, np.int32), np.zeros(0, np.int64))
+
+    def _encode_some(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.slots) > KNOWN_PIECES or self.chars > KNOWN_CHARS:
             self.forget()
         missing: list[bytes] = []
