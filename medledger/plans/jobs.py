@@ -463,6 +463,21 @@ def claim_payments(spark: SparkSession, root: str) -> DataFrame:
     return mart.claim_payments(silver_claims_df(RawTables(spark, root)))
 
 
+@job
+def claim_payments_by_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The same totals as :func:`claim_payments`, kept in one place and corrected by what each load of claim files changed.
+
+    With the ``target`` folder of an earlier run only loads that are new, or have gained rows, are worked in.
+    """
+    rows, folder = E.conform_claims(RawTables(spark, root).claim_files), target or run_folder(spark, "claim_totals")
+    history, totals = VersionedTable(spark, f"{folder}/silver/claims"), VersionedTable(spark, f"{folder}/totals/claim_payments")
+    loads = silver.load_times(rows)
+    for n in range(1, len(loads) + 1) or [0]:
+        silver.replay_into(history, rows.filter(silver.in_loads(loads[:n])), E.CLAIMS_SPEC, loads[:n][-1:])
+        found = summaries.correct_totals(totals, history, list(mart.CLAIM_GROUP), "claim_count", mart.claim_values())
+    return mart.with_paid_ratio(found)
+
+
 @job
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Per site and service month: transactions, billed and paid."""

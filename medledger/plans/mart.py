@@ -135,17 +135,24 @@ def _payments(j: DataFrame) -> DataFrame:
     )
 
 
+CLAIM_GROUP = ("datasource", "payorid", "claimstatus")
+
+
+def claim_values() -> dict[str, Column]:
+    """The amounts of a claim that payment totals add up."""
+    return {"claimed": money("claimamount"), "paid": money("paidamount"), "patient_share": money("deductible") + money("coinsurance") + money("copay")}
+
+
 def claim_payments(claims: DataFrame) -> DataFrame:
     """Per site, payor and status: counts, amounts, patient share and paid share."""
-    c = current_valid(claims)
-    out = c.groupBy("datasource", "payorid", "claimstatus").agg(
-        F.count(F.lit(1)).alias("claim_count"),
-        money_sum("claimamount").alias("claimed"),
-        money_sum("paidamount").alias("paid"),
-        F.sum(money("deductible") + money("coinsurance") + money("copay")).cast("decimal(18,2)")
-        .alias("patient_share"),
-    )
-    return out.withColumn("paid_ratio", ratio("paid", "claimed"))
+    sums = [F.sum(value).alias(name) for name, value in claim_values().items()]
+    return with_paid_ratio(current_valid(claims).groupBy(*CLAIM_GROUP).agg(F.count(F.lit(1)).alias("claim_count"), *sums))
+
+
+def with_paid_ratio(totals: DataFrame) -> DataFrame:
+    """Claim totals as reported: amounts in cents, and the share of the claimed amount that was paid."""
+    amounts = [F.col(name).cast("decimal(18,2)").alias(name) for name in claim_values()]
+    return totals.select(*CLAIM_GROUP, "claim_count", *amounts).withColumn("paid_ratio", ratio("paid", "claimed"))
 
 
 def payor_denial_rates(claims: DataFrame) -> DataFrame:

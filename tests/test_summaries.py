@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from medledger.plans import jobs, release, summaries
+from medledger.plans import entities as E
+from medledger.plans import jobs, mart, release, silver, summaries
 from medledger.plans.pipeline import RefreshFailed, full_refresh
 from medledger.sources.ingest import common_type, read_batches
 from medledger.sources.sinks import table_save
@@ -78,6 +79,23 @@ def test_withdrawn_transactions_leave_the_balance(spark, tmp_path):
     assert money == {"x": [11.0, 0.0, 2.0, 1.0, 5.0, 7.0], "y": [1.0, 0.0, 0.0, 0.0, 1.0, 0.0]}
 
 
+def test_totals_corrected_by_each_load_equal_a_new_sum(spark, sf001, tmp_path):
+    """Loads come in order, then rows of the first load that were held back: only their months are read again."""
+    rows = E.conform_claims(RawTables(spark, sf001).claim_files)
+    loads, late = silver.load_times(rows), F.crc32(F.col("claimid_key").cast("binary")) % 50 == 0
+    history, totals = VersionedTable(spark, str(tmp_path / "claims")), VersionedTable(spark, str(tmp_path / "totals"))
+    held_back = rows.filter(~((F.col(E.LOAD) == F.lit(loads[0])) & F.coalesce(late, F.lit(False))))
+    steps = [(held_back.filter(F.col(E.LOAD) <= F.lit(t)), [t]) for t in loads] + [(rows, loads[:1])]
+    for landed, changed in steps:
+        silver.replay_into(history, landed, E.CLAIMS_SPEC, changed)
+        found = summaries.correct_totals(totals, history, list(mart.CLAIM_GROUP), "claim_count", mart.claim_values())
+        want = mart.claim_payments(silver.history_from_loads(landed, E.CLAIMS_SPEC))
+        assert sorted(mart.with_paid_ratio(found).collect(), key=repr) == sorted(want.collect(), key=repr)
+    state = totals.latest()
+    summaries.correct_totals(totals, history, list(mart.CLAIM_GROUP), "claim_count", mart.claim_values())
+    assert totals.latest() == state and len(state["runs"]) == len(steps)
+
+
 def test_gold_tables_are_profiled_by_name(spark, odd):
     found = {(r.table_name, r.column_name): tuple(r[2:]) for r in jobs.gold_catalog_profile(spark, odd).collect()}
     names = {name for name, _ in found}
