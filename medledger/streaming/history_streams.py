@@ -44,12 +44,9 @@ def _apply_loads(store: VersionedTable, spec, conform):
     landed = VersionedTable(store.spark, f"{store.root}/landed")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        rows = conform(batch).select(*spec.columns, E.LOAD).persist()
-        try:
-            land_new_rows(landed, rows)
-            replay_into(store, landed.read(), spec, load_times(rows))
-        finally:
-            rows.unpersist()
+        rows = conform(batch).select(*spec.columns, E.LOAD)
+        land_new_rows(landed, rows)
+        replay_into(store, landed.read(), spec, load_times(rows))
     return run
 
 
