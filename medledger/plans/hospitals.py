@@ -21,8 +21,7 @@ def publish_hospitals(folder: str, patients, transactions: DataFrame, providers:
         return VersionedTable(spark, f"{folder}/{name}")
 
     prefixes = [(h.datasource, h.provider_prefix) for h, _ in patients]
-    history = silver.history_from_loads(E.conform_patient_extracts(patients), E.PATIENTS_SPEC)
-    people = silver.write_history(table("silver/patients"), history, E.PATIENTS_SPEC)
+    people = silver.write_history(table("silver/patients"), E.conform_patient_extracts(patients), E.PATIENTS_SPEC)
     moves = silver.silver_transactions(transactions, table("silver/transactions"))
     staff = gold.publish(table("silver/providers"), silver.silver_providers(providers))
     wards = gold.publish(table("silver/departments"), silver.silver_departments(departments))

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from medledger.operators.history import HistorySpec
+from medledger.plans import silver
+from medledger.sources.state import VersionedTable
 from medledger.sources.tables import RawTables
 from medledger.streaming.history_streams import LATEST_COLUMNS, latest_transactions
 
@@ -31,3 +36,14 @@ def test_latest_matches_brute_force(spark, request, which):
     want = sorted((v[1] for v in best.values()), key=repr)
     got = sorted((tuple(r) for r in latest_transactions(raw).collect()), key=repr)
     assert got == want
+
+
+def test_a_value_in_another_column_makes_a_new_row(spark, tmp_path):
+    """Rows that differ only in which column is NULL are told apart when they land and when their load is known."""
+    spec = HistorySpec(key="k", columns=("k", "v", "w"))
+    schema = "k string, v string, w string, as_of timestamp"
+    first = spark.createDataFrame([("a", "x", None, dt.datetime(2024, 1, 1))], schema)
+    second = spark.createDataFrame([("a", None, "x", dt.datetime(2024, 1, 1))], schema)
+    assert silver.load_marks(first, spec) != silver.load_marks(second, spec)
+    landed = VersionedTable(spark, str(tmp_path / "landed"))
+    assert [len(silver.land_new_rows(landed, rows)) for rows in (first, first, second, second)] == [1, 0, 1, 0]
