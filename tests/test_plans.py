@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from medledger.operators.history import scd2_merge_parts
 from medledger.plans import entities as E
-from medledger.plans import jobs
+from medledger.plans import jobs, silver
+from medledger.plans.publication import table_changes
 from medledger.sources.ingest import changed_since
 from medledger.sources.tables import RawTables
 
@@ -97,3 +98,16 @@ def test_saved_tables_join_without_a_shuffle(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in text and "Exchange" not in text
+
+
+def test_months_of_a_history_take_no_shuffle(spark, sf001):
+    """Versions are shuffled once by their key, and their months are found where they lie."""
+    rows = E.conform_transactions(RawTables(spark, sf001).emr_transactions)
+    text = plan(silver.history_by_month(rows, E.TRANSACTIONS_SPEC))
+    assert len(re.findall(r"Exchange hashpartitioning\(transactionid_key#\d+, \d+\)", text)) == 1
+
+
+def test_changes_are_counted_without_shuffling_whole_rows(spark):
+    rows = spark.createDataFrame([("a", "x", None)], "k string, v string, w string")
+    text = plan(table_changes(rows, rows.select("k", F.col("w").alias("v"), F.col("v").alias("w")), "k"))
+    assert "struct(" not in text and table_changes(rows, rows.select("k", F.col("w").alias("v"), F.col("v").alias("w")), "k").first().changed_keys == 1
