@@ -111,3 +111,8 @@ def test_changes_are_counted_without_shuffling_whole_rows(spark):
     rows = spark.createDataFrame([("a", "x", None)], "k string, v string, w string")
     text = plan(table_changes(rows, rows.select("k", F.col("w").alias("v"), F.col("v").alias("w")), "k"))
     assert "struct(" not in text and table_changes(rows, rows.select("k", F.col("w").alias("v"), F.col("v").alias("w")), "k").first().changed_keys == 1
+
+
+def test_repaired_transactions_are_found_once(spark, sf001):
+    """The result is read from where it was written, not worked out again."""
+    assert "Exchange" not in plan(jobs.quarantine_repair(spark, sf001))
