@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medledger.functions.exprs import parse_iso_date, site_from_path
+from medledger.functions.exprs import parse_iso_date, row_hash, site_from_path
 from medledger.operators.history import HistorySpec
 from medledger.operators.quality import missing_columns, quarantine_flag
 from medledger.plans.entities import PATIENT_SITE_B_NAMES, rename_columns
@@ -149,17 +149,18 @@ def changed_histories(before: DataFrame, after: DataFrame, spec: HistorySpec, sh
     were inserted. Rows without a key are left out.
     """
     def side(history: DataFrame, name: str) -> DataFrame:
+        # hashes stand for the rows, so that whole rows are not shuffled
         return history.filter(F.col(spec.key).isNotNull()).select(
             F.col(spec.key).alias(f"{name}_key"), F.col(spec.inserted).alias(f"{name}_at"),
-            F.struct(*spec.output_columns).alias(name))
+            *[row_hash(spec.output_columns, seed).alias(f"{name}_row{seed}") for seed in (0, 1)],
+            *[F.when(F.col(spec.current), F.col(column)).alias(f"{what}_{name}") for what, column in shown.items()])
 
     paired = side(before, "before").join(side(after, "after"), (F.col("before_key") == F.col("after_key")) & (F.col("before_at") == F.col("after_at")), "full_outer")
-    now = {f"{name}_{when}": F.max(F.when(F.col(when)[spec.current], F.col(when)[column]))
-           for name, column in shown.items() for when in ("before", "after")}
+    same = F.col("before_row0").eqNullSafe(F.col("after_row0")) & F.col("before_row1").eqNullSafe(F.col("after_row1"))
     return (paired.groupBy(F.coalesce("before_key", "after_key").alias(spec.key))
             .agg(F.count("before_key").alias("versions_before"), F.count("after_key").alias("versions_after"),
-                 *[value.alias(name) for name, value in now.items()],
-                 F.max(~F.col("before").eqNullSafe(F.col("after"))).alias("_differs"))
+                 *[F.max(name).alias(name) for name in (f"{what}_{when}" for what in shown for when in ("before", "after"))],
+                 F.max(~same).alias("_differs"))
             .filter("_differs").drop("_differs"))
 
 

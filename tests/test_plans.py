@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from medledger.operators.history import scd2_merge_parts
 from medledger.plans import entities as E
 from medledger.plans import jobs, silver
+from medledger.plans.audits import changed_histories
 from medledger.plans.publication import table_changes
 from medledger.sources.ingest import changed_since
 from medledger.sources.tables import RawTables
@@ -116,3 +117,26 @@ def test_changes_are_counted_without_shuffling_whole_rows(spark):
 def test_repaired_transactions_are_found_once(spark, sf001):
     """The result is read from where it was written, not worked out again."""
     assert "Exchange" not in plan(jobs.quarantine_repair(spark, sf001))
+
+
+def test_histories_are_compared_without_shuffling_whole_rows(spark, sf001):
+    history = jobs.silver_claims_df(RawTables(spark, sf001)).limit(0)
+    text = plan(changed_histories(history, history, E.CLAIMS_SPEC, {"paid": "paidamount"}))
+    assert "struct(" not in text[:text.index("FullOuter")]
+    assert "struct(claimid_key" not in text and "named_struct" not in text
+
+
+def test_rows_that_a_load_leaves_alone_are_not_shuffled(spark, sf001):
+    """They are told apart by the load's keys, which go to every task; the merge gives the same rows either way."""
+    rows = E.conform_transactions(RawTables(spark, sf001).emr_transactions)
+    t0, t1, spec = dt.datetime(2024, 1, 1, 2), dt.datetime(2024, 2, 1, 2), E.TRANSACTIONS_SPEC
+    first, second = (rows.filter(F.col("as_of") == t).drop("as_of").withColumn(silver.FIRST_MONTH, F.lit("2024-01")) for t in (t0, t1))
+    part = scd2_merge_parts(None, first, spec, t0, carried=(silver.FIRST_MONTH,)).checkpoint()
+    hashes = silver.key_hashes(second, spec)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        some, every = (silver.merge_into_part(part, second, spec, t1, h) for h in (hashes, None))
+        assert "BroadcastHashJoin" in plan(some) and "BroadcastHashJoin" not in plan(every)
+        assert some.exceptAll(every).isEmpty() and every.exceptAll(some).isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
