@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from medledger.operators.history import latest_per_key
 from medledger.plans import entities as E
-from medledger.plans.silver import land_new_rows, load_times, replay_into
+from medledger.plans.silver import land_new_rows, load_times, replay_into, sent_hashes
 from medledger.sources.state import VersionedTable
 
 
@@ -50,8 +50,8 @@ def _apply_loads(store: VersionedTable, spec, conform):
     return run
 
 
-def _start(stream: DataFrame, fn, checkpoint: str, name: str, available_now: bool, output: str = "append") -> StreamingQuery:
-    writer = stream.writeStream.outputMode(output).foreachBatch(fn).option("checkpointLocation", checkpoint).queryName(name)
+def _start(stream: DataFrame, fn, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -74,39 +74,57 @@ def patients_to_silver(site_a: DataFrame, site_b: DataFrame, store: VersionedTab
                   "patients_to_silver", available_now)
 
 
-# Output of the latest-version stream and the order that picks the newest row.
+# Output of the latest-version stream, the key of a transaction, and the order that picks its newest row.
 LATEST_COLUMNS = ("transactionid", "datasource", "modifieddate", "paidamount", "paiddate", "loaded_at")
+LATEST_KEYS = ("transactionid", "datasource")
+LATEST_ORDER = ("modifieddate", "loaded_at")
 
 
-def latest_transactions(changes: DataFrame) -> DataFrame:
-    """Newest version per (transaction, site): latest modified date (NULL lowest),
+def newest_changes(changes: DataFrame) -> DataFrame:
+    """The newest row per (transaction, site), whole: latest modified date (NULL lowest),
     then latest load, then the largest remaining values in column order.
 
-    As a streaming aggregate this keeps one struct per key in the
-    checkpointed state store; as a batch it is a map-side combined aggregate.
+    It is a map-side combined aggregate.
     """
-    keys = ["transactionid", "datasource"]
     keyed = changes.filter(F.col("transactionid").isNotNull() & F.col("datasource").isNotNull())
-    order = ["modifieddate", "loaded_at"]
-    picked = latest_per_key(keyed, keys, order, changes.columns)
-    return picked.select(*LATEST_COLUMNS)
+    return latest_per_key(keyed, LATEST_KEYS, LATEST_ORDER, changes.columns)
+
+
+def latest_transactions(changes: DataFrame) -> DataFrame:
+    """Newest version per (transaction, site), as :func:`newest_changes` picks it."""
+    return newest_changes(changes).select(*LATEST_COLUMNS)
+
+
+def news(changes: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The newest rows in ``changes`` that are newer than what is ``stored`` of their transactions.
+
+    Only stored rows of these transactions are compared; the others are passed over where they lie.
+    """
+    if stored is None:
+        return newest_changes(changes)
+    hashes = sent_hashes(changes, *LATEST_KEYS)
+    rivals = stored if hashes is None else stored.join(hashes, F.xxhash64(*LATEST_KEYS) == F.col("_changed"), "left_semi")
+    both = changes.withColumn("_stored", F.lit(False)).unionByName(rivals.select(*changes.columns, F.lit(True).alias("_stored")))
+    return newest_changes(both).filter(~F.col("_stored")).drop("_stored")
 
 
 def transactions_latest(changes: DataFrame, store: VersionedTable, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Maintain the newest version of each transaction as change rows stream in.
 
-    The aggregate runs in update mode; each micro-batch adds the rows of the keys it changed to ``store``,
-    and :func:`read_latest` picks the newest of each. A repeated micro-batch adds nothing.
+    Each micro-batch adds to ``store`` the rows that are newer than those it has, and :func:`read_latest` picks the newest
+    of each transaction. So the stream itself keeps no state, however many transactions there are. A repeated
+    micro-batch adds nothing.
     """
     def add(batch: DataFrame, batch_id: int) -> None:
         last = store.last_as_of()
         if last is None or int(last) < batch_id:
-            store.commit(batch.withColumn("micro_batch", F.lit(batch_id)), as_of=str(batch_id), mode="append")
+            store.commit(news(batch, store.read()).withColumn("micro_batch", F.lit(batch_id)), as_of=str(batch_id), mode="append")
 
-    return _start(latest_transactions(changes), add, checkpoint, "transactions_latest", available_now, "update")
+    return _start(changes, add, checkpoint, "transactions_latest", available_now)
 
 
 def read_latest(store: VersionedTable) -> DataFrame:
     """The newest version of each transaction that :func:`transactions_latest` has stored."""
-    return latest_per_key(store.read(), ["transactionid", "datasource"], ["micro_batch"]).select(*LATEST_COLUMNS)
+    rows = store.read().select(*LATEST_COLUMNS, "micro_batch")
+    return latest_per_key(rows, LATEST_KEYS, ["micro_batch"]).select(*LATEST_COLUMNS)
