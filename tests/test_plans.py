@@ -101,6 +101,13 @@ def test_saved_tables_join_without_a_shuffle(spark, sf001):
     assert "SortMergeJoin" in text and "Exchange" not in text
 
 
+def test_versions_are_found_without_shuffling_whole_rows(spark, sf001):
+    """What lies by key to be compared from load to load are hashes of the rows."""
+    text = plan(jobs.silver_transactions_df(RawTables(spark, sf001)))
+    below = re.split(r"Exchange hashpartitioning\(transactionid_key#\d+, \d+\)[^\n]*\n", text)[1:]
+    assert below and all("xxhash64" in part.split("\n")[0] for part in below)
+
+
 def test_months_of_a_history_take_no_shuffle(spark, sf001):
     """Versions are shuffled once by their key, and their months are found where they lie."""
     rows = E.conform_transactions(RawTables(spark, sf001).emr_transactions)
